@@ -1,0 +1,79 @@
+"""Least squares and logistic regression over numeric inputs and indicator slots.
+
+MLlib sends all weights to every task in every iteration, so it fits only models whose width passes
+a check. Wider ones go to ``formline.models.wide``, which keeps the weights in a table.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formline.models import wide
+from formline.models.weights import LinearModel
+from formline.operators.encoding import NUMERIC_INPUTS, SLOT_COLUMNS, input_vector
+from formline.sources.scratch import materialize
+
+MAX_SHARED_WEIGHTS_SETTING = "spark.formline.maxSharedWeights"
+MAX_ITERATIONS = 10_000
+
+# Every iteration is a Spark job, so a task should have enough rows to be worth starting.
+_ROWS_PER_TASK = 40_000
+
+
+def fit_least_squares(
+    rows: DataFrame,
+    width: int,
+    label: str = "position_race",
+    numeric: Sequence[str] = NUMERIC_INPUTS,
+    slots: Sequence[str] = SLOT_COLUMNS,
+    repeats: str = "1",
+    intercept: bool = True,
+    tolerance: float = 1e-6,
+) -> LinearModel | None:
+    """Minimise the squared error without a penalty; a row counts ``repeats`` times. None without rows."""
+    count = rows.count()
+    if not count:
+        return None
+    examples = rows.selectExpr(f"double({label}) AS label", f"double({repeats}) AS repeats", *numeric, *slots)
+    if not _can_share(rows, width):
+        return wide.fit(examples, numeric, slots, wide.squared_error, 0.0, intercept, MAX_ITERATIONS)
+    solver = LinearRegression(solver="l-bfgs", fitIntercept=intercept, tol=tolerance)
+    return _fit_shared(solver, examples, count, width, numeric, slots)
+
+
+def fit_logistic(rows: DataFrame, width: int, c: float = 1.0, tolerance: float = 1e-7) -> LinearModel | None:
+    """Minimise ``c`` times the summed log loss of ``win`` plus half the sum of squared weights.
+
+    The intercept is free and the inputs are penalised as they are. None unless both outcomes occur.
+    """
+    count, wins = rows.agg(F.count("*"), F.sum("win")).first()
+    if not wins or wins == count:
+        return None
+    examples = rows.selectExpr("double(win) AS label", "1D AS repeats", *NUMERIC_INPUTS, *SLOT_COLUMNS)
+    if not _can_share(rows, width):
+        return wide.fit(examples, NUMERIC_INPUTS, SLOT_COLUMNS, wide.logistic_error, 1 / c, True, MAX_ITERATIONS)
+    solver = LogisticRegression(family="binomial", regParam=1 / (c * count), standardization=False, tol=tolerance)
+    return _fit_shared(solver, examples, count, width, NUMERIC_INPUTS, SLOT_COLUMNS)
+
+
+def _can_share(rows: DataFrame, width: int) -> bool:
+    return width <= int(rows.sparkSession.conf.get(MAX_SHARED_WEIGHTS_SETTING, "2000000"))
+
+
+def _fit_shared(
+    solver: Estimator, examples: DataFrame, count: int, width: int, numeric: Sequence[str], slots: Sequence[str]
+) -> LinearModel:
+    vectors = materialize(examples.select("label", "repeats", input_vector(width, numeric, slots).alias("features")))
+    # Each task returns a gradient of the full width, which should not outweigh its rows.
+    tasks = math.ceil(count / max(_ROWS_PER_TASK, width))
+    fitted = solver.setMaxIter(MAX_ITERATIONS).setWeightCol("repeats").fit(vectors.coalesce(tasks))
+    weights = fitted.coefficients.toArray()
+    table = pa.table({"slot": np.arange(width, dtype=np.int32), "weight": weights})
+    return LinearModel(fitted.intercept, dict(zip(numeric, weights.tolist())), examples.sparkSession.createDataFrame(table))

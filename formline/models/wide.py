@@ -1,0 +1,130 @@
+"""Fitting a linear model that has too many weights for any one process.
+
+This is preconditioned conjugate gradients in which every vector is a column of a table keyed by
+slot: the gradient is a grouped sum, and a direction reaches the rows through joins. Only a few
+sums leave the executors. Both tables are stored in each iteration, which cuts their lineage.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from formline.models.weights import LinearModel, chance
+from formline.sources.scratch import materialize
+
+# From a row's fitted value and its label to the first two derivatives of its loss.
+type Loss = Callable[[Column, Column], tuple[Column, Column]]
+
+_INTERCEPT_SLOT = -1
+_GRADIENT_REDUCTION = 1e-6
+_SLOPE_REDUCTION = 0.01
+_MAX_STEP_TRIALS = 40
+
+
+def squared_error(fitted: Column, label: Column) -> tuple[Column, Column]:
+    return fitted - label, F.lit(1.0)
+
+
+def logistic_error(fitted: Column, label: Column) -> tuple[Column, Column]:
+    return chance(fitted) - label, chance(fitted) * chance(-fitted)
+
+
+def fit(
+    examples: DataFrame,
+    numeric: Sequence[str],
+    slots: Sequence[str],
+    loss: Loss,
+    penalty: float,
+    intercept: bool,
+    max_iterations: int,
+) -> LinearModel:
+    """Minimise the rows' summed loss plus ``penalty`` times half the squared weights.
+
+    ``examples`` has a ``label``, a number of ``repeats`` and the input columns.
+    """
+    # Centred inputs do not compete with the intercept, which makes the descent far shorter.
+    centres = examples.agg(F.array(*map(F.avg, numeric))).first()[0] if intercept else [0.0] * len(numeric)
+    centred = {name: F.col(name) - centre for name, centre in zip(numeric, centres)}
+    rows = examples.withColumns({"fitted": F.lit(0.0), **centred})
+    terms = _terms(rows, numeric, slots, intercept)
+    state = terms.select("slot").distinct().withColumns(dict.fromkeys(["weight", "direction", "scaled"], F.lit(0.0)))
+
+    first_size, last_size = None, math.inf
+    for _ in range(max_iterations):
+        state = materialize(_with_gradient(state, _terms(rows, numeric, slots, intercept), loss, penalty))
+        size, overlap, drift = _dot_products(state, "gradient", ["scaled", "last_scaled", "direction"])
+        first_size = first_size or size
+        if size <= first_size * _GRADIENT_REDUCTION**2:
+            break
+        carry = max((size - overlap) / last_size, 0.0)
+        carry, last_size = carry if carry * drift < size else 0.0, size
+        state = state.withColumn("direction", F.col("direction") * carry - F.col("scaled"))
+        rows = materialize(_as_model(state, "direction", numeric).with_margin(rows, slots))
+        step = _step_length(rows, state, loss, penalty)
+        rows = rows.withColumn("fitted", F.col("fitted") + F.col("margin") * step)
+        state = state.withColumn("weight", F.col("weight") + F.col("direction") * step)
+
+    model = _as_model(state, "weight", numeric)
+    shift = sum(weight * centre for weight, centre in zip(model.numeric.values(), centres))
+    return LinearModel(model.intercept - shift, model.numeric, model.weights)
+
+
+def _terms(rows: DataFrame, numeric: Sequence[str], slots: Sequence[str], intercept: bool) -> DataFrame:
+    """One row per example and input that it sets, with that input's ``slot`` and ``value``."""
+    pairs = [f"{slot}, double({name})" for slot, name in enumerate(numeric)] + [f"{name}, 1D" for name in slots]
+    pairs += [f"{_INTERCEPT_SLOT}, 1D"] * intercept
+    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (slot, value)"
+    return rows.selectExpr("label", "repeats", "fitted", stacked).where(F.col("slot").isNotNull())
+
+
+def _derivatives(loss: Loss, fitted: Column, along: Column) -> list[Column]:
+    """Aggregates: the summed loss's ``slope`` and ``curvature`` as the fitted values move ``along``."""
+    slope, curvature = (part * F.col("repeats") for part in loss(fitted, F.col("label")))
+    return [F.sum(slope * along).alias("slope"), F.sum(curvature * along * along).alias("curvature")]
+
+
+def _with_gradient(state: DataFrame, terms: DataFrame, loss: Loss, penalty: float) -> DataFrame:
+    sums = terms.groupBy("slot").agg(*_derivatives(loss, F.col("fitted"), F.col("value")))
+    pull = F.when(F.col("slot") == _INTERCEPT_SLOT, 0.0).otherwise(penalty)
+    gradient = F.col("slope") + pull * F.col("weight")
+    return state.join(sums, "slot").select(
+        "slot",
+        "weight",
+        "direction",
+        gradient.alias("gradient"),
+        F.col("scaled").alias("last_scaled"),
+        F.coalesce(F.try_divide(gradient, F.col("curvature") + pull), F.lit(0.0)).alias("scaled"),
+    )
+
+
+def _dot_products(state: DataFrame, left: str, rights: list[str]) -> list[float]:
+    return list(state.agg(*(F.sum(F.col(left) * F.col(right)) for right in rights)).first())
+
+
+def _as_model(state: DataFrame, column: str, numeric: Sequence[str]) -> LinearModel:
+    weights = state.select("slot", F.col(column).alias("weight"))
+    dense = dict(weights.where(F.col("slot") < len(numeric)).collect())
+    return LinearModel(
+        dense.get(_INTERCEPT_SLOT, 0.0),
+        {name: dense[slot] for slot, name in enumerate(numeric)},
+        weights.where(F.col("slot") != _INTERCEPT_SLOT),
+    )
+
+
+def _step_length(rows: DataFrame, state: DataFrame, loss: Loss, penalty: float) -> float:
+    """How far to follow the direction: Newton's method, with bisection where that overshoots."""
+    along_weights, length = _dot_products(state, "direction", ["weight", "direction"]) if penalty else (0.0, 0.0)
+    step, low, high, first_slope = 0.0, 0.0, math.inf, None
+    for _ in range(_MAX_STEP_TRIALS):
+        moved = F.col("fitted") + F.col("margin") * step
+        slope, curvature = rows.agg(*_derivatives(loss, moved, F.col("margin"))).first()
+        slope, curvature = slope + penalty * (along_weights + step * length), curvature + penalty * length
+        first_slope = first_slope or slope
+        if abs(slope) <= _SLOPE_REDUCTION * abs(first_slope) or not curvature:
+            break
+        low, high = (step, high) if slope < 0 else (low, step)
+        newton = step - slope / curvature
+        step = newton if low < newton < high else (low + high) / 2
+    return step
