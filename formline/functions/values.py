@@ -33,6 +33,10 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def win_flag(place: Column) -> Column:
+    return flag(place == 1)
+
+
 def retirement_flag(race_time: Column) -> Column:
     """1 for a car that did not finish or start. A disqualification is no retirement."""
     return flag(race_time.isin(*rules.RETIREMENT_CODES))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.models.weights import LinearModel, chance
-from formline.sources.scratch import materialize
+from formline.sources.scratch import write_and_reread
 
 # From a row's fitted value and its label to the first two derivatives of its loss.
 type Loss = Callable[[Column, Column], tuple[Column, Column]]
@@ -53,7 +53,7 @@ def fit(
 
     first_size, last_size = None, math.inf
     for _ in range(max_iterations):
-        state = materialize(_with_gradient(state, _terms(rows, numeric, slots, intercept), loss, penalty))
+        state = write_and_reread(_with_gradient(state, _terms(rows, numeric, slots, intercept), loss, penalty))
         size, overlap, drift = _dot_products(state, "gradient", ["scaled", "last_scaled", "direction"])
         first_size = first_size or size
         if size <= first_size * _GRADIENT_REDUCTION**2:
@@ -61,7 +61,7 @@ def fit(
         carry = max((size - overlap) / last_size, 0.0)
         carry, last_size = carry if carry * drift < size else 0.0, size
         state = state.withColumn("direction", F.col("direction") * carry - F.col("scaled"))
-        rows = materialize(_as_model(state, "direction", numeric).with_margin(rows, slots))
+        rows = write_and_reread(_as_model(state, "direction", numeric).with_margin(rows, slots))
         step = _step_length(rows, state, loss, penalty)
         rows = rows.withColumn("fitted", F.col("fitted") + F.col("margin") * step)
         state = state.withColumn("weight", F.col("weight") + F.col("direction") * step)
@@ -115,7 +115,8 @@ def _as_model(state: DataFrame, column: str, numeric: Sequence[str]) -> LinearMo
 
 def _step_length(rows: DataFrame, state: DataFrame, loss: Loss, penalty: float) -> float:
     """How far to follow the direction: Newton's method, with bisection where that overshoots."""
-    along_weights, length = _dot_products(state, "direction", ["weight", "direction"]) if penalty else (0.0, 0.0)
+    penalised = state.where(F.col("slot") != _INTERCEPT_SLOT)
+    along_weights, length = _dot_products(penalised, "direction", ["weight", "direction"]) if penalty else (0.0, 0.0)
     step, low, high, first_slope = 0.0, 0.0, math.inf, None
     for _ in range(_MAX_STEP_TRIALS):
         moved = F.col("fitted") + F.col("margin") * step

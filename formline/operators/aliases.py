@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.sources.scratch import materialize
+from formline.sources.scratch import write_and_reread
 
 
 def with_standard_team(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def lineages(aliases: DataFrame) -> DataFrame:
     is_open = F.col("loops").isNull()
     finished, going = walks.where(~is_open), walks.where(is_open)
     while not going.isEmpty():
-        walks = materialize(_doubled(going, finished.unionByName(going)))
+        walks = write_and_reread(_doubled(going, finished.unionByName(going)))
         finished, going = finished.unionByName(walks.where(~is_open)), walks.where(is_open)
     hops = F.when(~F.col("loops"), F.col("hops").cast("int"))
     return finished.select("raw_name", F.col("reached").alias("final_name"), hops.alias("hops"), "loops")

@@ -73,7 +73,7 @@ def pair_starts(quali: DataFrame, race: DataFrame, amended: bool = True) -> Data
     placed = F.col("position_quali").isNotNull() & F.col("position_race").isNotNull()
     return starts.withColumns(
         {
-            "win": values.flag(F.col("position_race") == 1),
+            "win": values.win_flag(F.col("position_race")),
             "is_entry": F.col("same_car") & placed & has_readable_sessions(),
         }
     ).drop("same_car")

@@ -127,9 +127,8 @@ class Groups:
         if self.hot_keys is None:
             return ordinary(rows)
         rows, counted = materialize(rows), self.hot_keys.columns
-        return ordinary(rows.join(self.hot_keys, counted, "left_anti")).unionByName(
-            hot(rows.join(self.hot_keys, counted, "left_semi"))
-        )
+        cool, heated = (rows.join(self.hot_keys, counted, how).select(*rows.columns) for how in ("anti", "semi"))
+        return ordinary(cool).unionByName(hot(heated))
 
     def _sliced_prior_sums(self, rows: DataFrame, order: Sequence[str], names: list[str]) -> DataFrame:
         """Replace the ``names`` columns by their prior sums: earlier slices plus the own slice."""

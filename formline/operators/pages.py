@@ -25,7 +25,7 @@ CELLS = ("cells",)
 LINKS = ("link_texts", "hrefs")
 ROW_WIDTHS = ("row_widths",)
 
-_NAME_CELL = RESULT_FIELDS[RACE].index("driver")
+NAME_CELL = RESULT_FIELDS[RACE].index("driver")
 
 
 @dataclass(frozen=True)
@@ -159,7 +159,7 @@ def fold_cells(pages: DataFrame, cells: str, width: Column | int, keep: list[str
 
 def tidy_cell(cell: Column, place: Column) -> Column:
     """A cell with ordinary spaces and, at the name's ``place`` in the row, without the name code."""
-    return text.plain_spaces(F.when(place == _NAME_CELL, text.without_name_code(cell)).otherwise(cell))
+    return text.plain_spaces(F.when(place == NAME_CELL, text.without_name_code(cell)).otherwise(cell))
 
 
 def tidy_cells(cells: Column, width: Column | int) -> Column:

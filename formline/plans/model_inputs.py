@@ -62,8 +62,8 @@ class Design:
         return self.rows.where(~is_training(self.first_test_season))
 
 
-def design_of(spark: SparkSession, tables_dir: str) -> Design:
-    return Design.of(unscaled_features(Tables(spark, tables_dir)))
+def design_of(tables: Tables) -> Design:
+    return Design.of(unscaled_features(tables))
 
 
 def run_design_export(design: Design, store: Store) -> Snapshot:
@@ -78,7 +78,7 @@ def run_design_export(design: Design, store: Store) -> Snapshot:
 
 def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry's labels, numeric inputs and indicator slots, read back from the exported sets."""
-    design = design_of(spark, tables_dir)
+    design = design_of(Tables(spark, tables_dir))
     exported = run_design_export(design, Store.fresh(spark, "design"))
     return (
         exported.read("train")

@@ -150,19 +150,19 @@ def files_to_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest's predicted position of every test entry, and its pick in each race."""
-    design = design_of(spark, tables_dir)
+    design = design_of(Tables(spark, tables_dir))
     return _with_picks(score_by_forest(design, design.test))
 
 
 def linear_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The least-squares position of every entry of both splits, and the pick in each race."""
-    design = design_of(spark, tables_dir)
+    design = design_of(Tables(spark, tables_dir))
     return _with_picks(score_by_least_squares(design, design.rows).withColumn("split", split_name()), "split")
 
 
 def logistic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every test entry's chance of not winning, and the pick in each race."""
-    design = design_of(spark, tables_dir)
+    design = design_of(Tables(spark, tables_dir))
     return _with_picks(score_by_logistic(design, design.test))
 
 

@@ -29,3 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Partitions and row order are kept."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_reread(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops, but through a Parquet table whose size Spark then measures.
+
+    A checkpoint keeps the size that Spark estimated. Joins multiply estimates, so in a loop they
+    soon have millions of digits and planning stalls.
+    """
+    folder = work_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formline.session import in_parallel
+from formline.sources.filesystem import FileSystem
 from formline.sources.scratch import work_folder
 
 # CSV as in RFC 4180, so that commas, quotes, line breaks and outer white space survive.
@@ -46,36 +47,6 @@ _PARTITION = "part"
 _UNPARTITIONED = "all"
 
 
-class _Files:
-    """The few file operations that manifests need, on any file system that Spark can use."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self, folder: str) -> list[str]:
-        if not self._system.exists(self._path(folder)):
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
-
-    def read(self, file: str) -> bytes:
-        stream = self._system.open(self._path(file))
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def publish(self, file: str, content: bytes) -> None:
-        draft, target = self._path(f"{file}.{uuid.uuid4().hex}.draft"), self._path(file)
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"Another job has published {file} in the meantime.")
-
-
 class Snapshot:
     """The tables of a store at one moment. Later loads do not change what it reads."""
 
@@ -143,7 +114,7 @@ class Load(Snapshot):
         # Rebalancing gives few files to a small partition and many tasks to a large one.
         rows = rows.withColumn(_PARTITION, F.expr(layout["partition_by"])).hint("rebalance", _PARTITION)
         rows.write.save(path, partitionBy=_PARTITION, **options)
-        for child in _Files(self._spark, path).names(path):
+        for child in FileSystem(self._spark, path).names(path):
             column, _, value = child.partition("=")
             if column == _PARTITION:
                 layout["parts"].setdefault(value, []).append(f"{name}/{child}")
@@ -160,7 +131,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
-        self._files = _Files(spark, self.folder)
+        self._files = FileSystem(spark, self.folder)
         self._manifests = f"{self.folder}/_manifests"
 
     @classmethod
