@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from formline.models import wide
 from formline.models.weights import LinearModel
 from formline.operators.encoding import NUMERIC_INPUTS, SLOT_COLUMNS, input_vector
-from formline.sources.scratch import materialize
+from formline.sources.scratch import checkpoint
 
 MAX_SHARED_WEIGHTS_SETTING = "spark.formline.maxSharedWeights"
 MAX_ITERATIONS = 10_000
@@ -70,7 +70,7 @@ def _can_share(rows: DataFrame, width: int) -> bool:
 def _fit_shared(
     solver: Estimator, examples: DataFrame, count: int, width: int, numeric: Sequence[str], slots: Sequence[str]
 ) -> LinearModel:
-    vectors = materialize(examples.select("label", "repeats", input_vector(width, numeric, slots).alias("features")))
+    vectors = checkpoint(examples.select("label", "repeats", input_vector(width, numeric, slots).alias("features")))
     # Each task returns a gradient of the full width, which should not outweigh its rows.
     tasks = math.ceil(count / max(_ROWS_PER_TASK, width))
     fitted = solver.setMaxIter(MAX_ITERATIONS).setWeightCol("repeats").fit(vectors.coalesce(tasks))

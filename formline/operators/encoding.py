@@ -4,6 +4,7 @@ The vocabulary grows with the data, so it is a table that is joined, not a list
 as in MLlib's indexer. A row carries the three slots that it sets instead of a wide vector.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formline.functions.values import flag
+from formline.operators.aliases import with_standard_team
 from formline.operators.ordering import with_row_number
-from formline.rules import FIRST_TEST_SEASON
+from formline.rules import EVENT_KEY, FIRST_TEST_SEASON
 from formline.session import in_parallel
 from formline.sources.store import Load, Snapshot
 
@@ -35,16 +37,25 @@ def split_name(first_test_season: int = FIRST_TEST_SEASON) -> Column:
 
 @dataclass(frozen=True)
 class Scaling:
-    """The z-score of ``quali_delta`` by population deviation. A constant gap is only centred."""
+    """The z-score of ``quali_delta`` by population deviation. If all gaps were 0, gaps stay as they are."""
 
     mean: float
     deviation: float
 
     @classmethod
-    def fit(cls, features: DataFrame) -> "Scaling":
-        gap = F.col("quali_delta")
-        low, high, mean, deviation = features.agg(F.min(gap), F.max(gap), F.avg(gap), F.stddev_pop(gap)).first()
-        return cls(low or 0.0, 1.0) if low == high else cls(mean, deviation)
+    def fit(cls, entries: DataFrame) -> "Scaling":
+        """Fit on the ``best_time`` of whole events. Their moments give those of the gaps without a join."""
+        time = F.col("best_time")
+        events = entries.groupBy(*EVENT_KEY).agg(
+            F.count("*").alias("size"),
+            (F.avg(time) - F.min(time)).alias("mean"),
+            F.var_pop(time).alias("variance"),
+            (F.min(time) < F.max(time)).alias("varies"),
+        )
+        varies, mean, mean_square = events.selectExpr(
+            "any(varies)", "sum(size * mean) / sum(size)", "sum(size * (variance + mean * mean)) / sum(size)"
+        ).first()
+        return cls(mean, math.sqrt(mean_square - mean**2)) if varies else cls(0.0, 1.0)
 
     def apply(self, features: DataFrame) -> DataFrame:
         return features.withColumn("quali_delta_z", (F.col("quali_delta") - self.mean) / self.deviation)
@@ -58,9 +69,9 @@ class Vocabulary:
     indicators: dict[str, int]
 
     @classmethod
-    def fit(cls, features: DataFrame, *aggregates: Column) -> "Vocabulary":
-        """Give slots to the names in ``features``, by code point. ``levels`` gets the ``aggregates`` too."""
-        names = features.select("*", F.posexplode(F.array(*NAME_FIELDS)).alias("field_no", "level"))
+    def fit(cls, entries: DataFrame, *aggregates: Column) -> "Vocabulary":
+        """Give slots to the names in ``entries``, by code point. ``levels`` gets the ``aggregates`` too."""
+        names = entries.select("*", F.posexplode(F.array(*NAME_FIELDS)).alias("field_no", "level"))
         counted = names.groupBy("field_no", "level").agg(F.count("*").alias("rows"), *aggregates)
         numbered = with_row_number(counted, ["field_no", "level"], "number")
         sizes = dict(numbered.groupBy("field_no").count().collect())
@@ -99,15 +110,16 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Encoding:
-    """Everything that is learned from one set of features in order to encode any other."""
+    """Everything that is learned from one set of entries in order to encode any features."""
 
     scaling: Scaling
     vocabulary: Vocabulary
 
     @classmethod
-    def fit(cls, features: DataFrame) -> "Encoding":
-        steps = [lambda: Scaling.fit(features), lambda: Vocabulary.fit(features)]
-        return cls(*in_parallel(features.sparkSession, steps))
+    def fit(cls, entries: DataFrame, aliases: DataFrame) -> "Encoding":
+        """Fit on ``timed_entries``; no history feature is needed for it."""
+        steps = [lambda: Scaling.fit(entries), lambda: Vocabulary.fit(with_standard_team(entries, aliases))]
+        return cls(*in_parallel(entries.sparkSession, steps))
 
     def apply(self, features: DataFrame) -> DataFrame:
         return self.vocabulary.apply(self.scaling.apply(features))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from formline.functions import values
 from formline.operators.groups import first_per_key, last_per_key, reduce_by_key
 from formline.rules import QUALI, RACE, START_KEY
+from formline.sources.scratch import materialize
 
 SESSIONS = ["q1", "q2", "q3"]
 OUTCOME_COLUMNS = ["position_quali", "position_race", "win", "race_dnf", "points"]
@@ -57,6 +58,7 @@ def pair_starts(quali: DataFrame, race: DataFrame, amended: bool = True) -> Data
         START_KEY,
         F.min("grid").alias("grid"),
         (F.max if amended else F.min)("finish").alias("finish"),
+        F.count("*").alias("raw_rows"),
     )
     starts = paired.select(
         "grid.row_id",
@@ -69,6 +71,7 @@ def pair_starts(quali: DataFrame, race: DataFrame, amended: bool = True) -> Data
         "finish.points",
         *(f"grid.{name}" for name in SESSIONS),
         F.expr("grid.team <=> finish.team AND grid.car_number <=> finish.car_number").alias("same_car"),
+        "raw_rows",
     )
     placed = F.col("position_quali").isNotNull() & F.col("position_race").isNotNull()
     return starts.withColumns(
@@ -80,7 +83,7 @@ def pair_starts(quali: DataFrame, race: DataFrame, amended: bool = True) -> Data
 
 
 def only_entries(starts: DataFrame) -> DataFrame:
-    return starts.where("is_entry").drop("is_entry")
+    return starts.where("is_entry").drop("is_entry", "raw_rows")
 
 
 def entries_of(quali: DataFrame, race: DataFrame, amended: bool = True) -> DataFrame:
@@ -96,23 +99,20 @@ def stack_kinds(quali: DataFrame, race: DataFrame) -> DataFrame:
 
 def refused_rows(quali: DataFrame, race: DataFrame, starts: DataFrame) -> DataFrame:
     """Every raw row that is part of no entry, with its ``kind`` and the first ``reason`` that holds."""
-    counting = starts.selectExpr(
-        f"stack(2, '{QUALI}', row_id, '{RACE}', race_row_id) AS (kind, row_id)", "is_entry"
+    # Nearly all starts are an entry of exactly two rows, so only the few others are looked up.
+    troubled = starts.where("NOT is_entry OR raw_rows > 2").selectExpr(
+        *START_KEY, "row_id AS quali_row_id", "race_row_id", "is_entry"
     )
-    reason = (
-        F.when(~has_names(), "null_key")
-        .when(F.col("is_entry").isNull(), "repeat")
-        .when(values.position(F.col("pos")).isNull(), "bad_position")
+    counting_row = F.when(F.col("kind") == QUALI, F.col("quali_row_id")).otherwise(F.col("race_row_id"))
+    fault = (
+        F.when(values.position(F.col("pos")).isNull(), "bad_position")
         .when(~has_readable_sessions(), "bad_time")
         .otherwise("no_partner")
     )
-    return (
-        stack_kinds(quali, race)
-        .join(counting, ["row_id", "kind"], "left")
-        .where("is_entry IS NOT TRUE")
-        .withColumn("reason", reason)
-        .drop("is_entry")
-    )
+    reason = F.when(~has_names(), "null_key").when(F.col("row_id") != counting_row, "repeat").when(~F.col("is_entry"), fault)
+    rows = stack_kinds(quali, race)
+    judged = rows.join(materialize(troubled), START_KEY, "left").select(*rows.columns, reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def require_valid(refused: DataFrame) -> None:

@@ -23,10 +23,9 @@ CAREER_ORDER = ["season", "race_number"]
 def with_lap_times(rows: DataFrame) -> DataFrame:
     """Replace the session texts by ``q3``, the last session reached, and ``best_time``, in seconds."""
     q1, q2, q3 = (F.col(name) for name in SESSIONS)
-    timed = rows.withColumn("q3", values.session_seconds(values.carried_forward(q1, q2, q3)[-1]))
-    return timed.withColumn("best_time", F.least(values.session_seconds(q1), values.session_seconds(q2), q3)).drop(
-        "q1", "q2"
-    )
+    last_time = values.session_seconds(values.carried_forward(q1, q2, q3)[-1])
+    best_time = F.least(values.session_seconds(q1), values.session_seconds(q2), q3)
+    return rows.withColumn("q3", last_time).withColumn("best_time", best_time).drop("q1", "q2")
 
 
 def timed_entries(quali: DataFrame, race: DataFrame, amended: bool = True) -> DataFrame:
@@ -101,13 +100,10 @@ def entry_features(entries: DataFrame, aliases: DataFrame, earlier_finishes: Dat
             lambda: Groups.of(entries, "team", "season"),
         ],
     )
+    rows = with_standard_team(with_team_retirements(paced, team_seasons), aliases)
     if earlier_finishes is not None:
-        paced = paced.unionByName(earlier_finishes, allowMissingColumns=True)
-    return (
-        with_recent_form(paced, careers)
-        .where(F.col("row_id").isNotNull())
-        .transform(with_season_points, careers)
-        .transform(with_team_retirements, team_seasons)
-        .transform(with_standard_team, aliases)
-        .select(*ENTRY_COLUMNS, *HISTORY_COLUMNS, *PACE_COLUMNS)
-    )
+        rows = rows.unionByName(earlier_finishes, allowMissingColumns=True)
+    # Both career windows share one shuffle and one sort.
+    for with_feature in (with_recent_form, with_season_points):
+        rows = with_feature(careers.settled(rows), careers)
+    return rows.where(F.col("row_id").isNotNull()).select(*ENTRY_COLUMNS, *HISTORY_COLUMNS, *PACE_COLUMNS)

@@ -70,22 +70,23 @@ class Groups:
         """Finer groups, without counting again: only parts of a hot group can be hot."""
         return Groups([*self.keys, *more_keys], self.limit, self.hot_keys)
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Store costly ``rows`` if there are hot groups, as the methods below then read them twice."""
+        return rows if self.hot_keys is None else materialize(rows)
+
     def prior_sums(
         self, rows: DataFrame, order: Sequence[str], sums: dict[str, Column], tied: bool = False
     ) -> DataFrame:
         """Add each of ``sums``, taken over the rows of the group that come strictly earlier.
 
-        Nulls are skipped and an empty sum is 0. Pass ``tied`` if rows can share a place in
-        ``order``; none of them then counts for the others.
+        Nulls are skipped and an empty sum is 0. Pass ``tied``, for sums of whole numbers, if rows
+        can share a place in ``order``; none of them then counts for the others.
         """
 
         def ordinary(part: DataFrame) -> DataFrame:
             window = Window.partitionBy(*self.keys).orderBy(*order)
-            part = part.withColumns({name: _sum_before(value, window) for name, value in sums.items()})
-            if not tied:
-                return part
-            peers = window.rangeBetween(Window.currentRow, Window.currentRow)
-            return part.withColumns({name: F.first(name).over(peers) for name in sums})
+            before = _sum_before_peers if tied else _sum_before
+            return part.withColumns({name: before(value, window) for name, value in sums.items()})
 
         def hot(part: DataFrame) -> DataFrame:
             if not tied:
@@ -126,7 +127,7 @@ class Groups:
     def _apply(self, rows: DataFrame, ordinary: Callable, hot: Callable) -> DataFrame:
         if self.hot_keys is None:
             return ordinary(rows)
-        rows, counted = materialize(rows), self.hot_keys.columns
+        counted = self.hot_keys.columns
         cool, heated = (rows.join(self.hot_keys, counted, how).select(*rows.columns) for how in ("anti", "semi"))
         return ordinary(cool).unionByName(hot(heated))
 
@@ -151,3 +152,9 @@ class Groups:
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def _sum_before_peers(value: Column, window: WindowSpec) -> Column:
+    peers = window.rangeBetween(Window.currentRow, Window.currentRow)
+    total = F.sum(F.coalesce(value, F.lit(0)))
+    return total.over(window) - total.over(peers)

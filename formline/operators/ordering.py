@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.sources.scratch import materialize
+from formline.sources.scratch import checkpoint
 
 SLICE = "_slice"
 PLACE = "_place"
@@ -22,7 +22,7 @@ def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)
-    return materialize(ranged.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
+    return checkpoint(ranged.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -132,12 +132,12 @@ def with_page_cells(events: DataFrame, pages: DataFrame, kind: str) -> DataFrame
     """The events whose page of this kind has a results table, with ``<kind>_cells``."""
     url = f"{kind}_url"
     usable = pages.where("has_table").select(F.col("url").alias(url), F.col("cells").alias(f"{kind}_cells"))
-    return events.join(usable, url).drop(url)
+    # Pages compress so well that Spark would otherwise be tempted to broadcast them.
+    return events.join(usable.hint("merge"), url).drop(url)
 
 
-def complete_events(sites: DataFrame, pages: DataFrame, seasons: Sequence[int]) -> DataFrame:
-    """The events that have both of their tables, so that none ends up in just one result table."""
-    events = calendar(sites, pages, seasons)
+def complete_events(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """The calendar's events that have both of their tables, so that none ends up in just one result table."""
     return with_page_cells(with_page_cells(events, pages, QUALI), pages, RACE)
 
 
@@ -182,11 +182,11 @@ def event_rows(events: DataFrame, kind: str) -> DataFrame:
     return result_rows(events, f"{kind}_cells", kind, CALENDAR_COLUMNS)
 
 
-def unusable_pages(sites: DataFrame, fetches: DataFrame, pages: DataFrame, seasons: Sequence[int]) -> DataFrame:
-    """Every index or event page that is needed but cannot be used, with the reason."""
+def unusable_pages(indexes: DataFrame, events: DataFrame, fetches: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every page of the ``season_indexes`` and their ``calendar`` that cannot be used, with the reason."""
     place = ["site_id", "season", "kind", "url"]
-    indexes = season_indexes(sites, seasons).withColumns({"kind": F.lit("index"), "url": F.col("index_url")})
-    needed = indexes.select(*place).unionByName(event_urls(calendar(sites, pages, seasons)).select(*place).distinct())
+    indexes = indexes.withColumns({"kind": F.lit("index"), "url": F.col("index_url")})
+    needed = indexes.select(*place).unionByName(event_urls(events).select(*place).distinct())
     attempts = (
         fetches.select("url", *FETCH_ORDER, "http_status")
         .distinct()

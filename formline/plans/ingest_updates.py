@@ -43,8 +43,9 @@ def run_backfill(
     missing = [season for season in seasons if season not in marks.get("loaded_seasons", [])]
     if not set(missing) <= set(marks.get("parsed_seasons", [])):
         pages = page_ops.current_pages(fetches, CELLS + LINKS, markup)
+        complete = page_ops.complete_events(page_ops.calendar(sites, pages, missing), pages)
         with store.load() as load:
-            load.replace("pending_events", page_ops.complete_events(sites, pages, missing), partition_by="season")
+            load.replace("pending_events", complete, partition_by="season")
             load.marks["parsed_seasons"] = missing
             for kind in KINDS:
                 if not load.has(kind):
@@ -74,7 +75,8 @@ def run_crawl_merge(
     parsed = page_ops.parse_fetches(new_fetches.where(page_ops.is_accepted()), CELLS + LINKS, markup)
     with store.load() as load:
         load.replace("pages", page_ops.latest_accepted(stored_or_empty(load, "pages", parsed).unionByName(parsed)))
-        events = materialize(_with_digest(page_ops.complete_events(sites, load.read("pages"), seasons)))
+        pages = load.read("pages")
+        events = materialize(_with_digest(page_ops.complete_events(page_ops.calendar(sites, pages, seasons), pages)))
         summary = events.select(*SITE_EVENT_KEY, "event_seq", "rows", "digest")
         changes = materialize(_compare_events(stored_or_empty(load, "events", summary), summary))
         outdated = changes.where("outdated").select(*SITE_EVENT_KEY)

@@ -18,8 +18,9 @@ from formline.operators.encoding import (
     split_name,
 )
 from formline.operators.entries import entries_of
-from formline.plans.features import unscaled_features
+from formline.operators.features import entry_features, timed_entries, with_event_best_time, with_quali_delta
 from formline.rules import FIRST_TEST_SEASON
+from formline.session import in_parallel
 from formline.sources.scratch import materialize
 from formline.sources.store import Snapshot, Store
 from formline.sources.tables import Tables
@@ -40,14 +41,12 @@ class Design:
     first_test_season: int
 
     @classmethod
-    def of(cls, features: DataFrame, first_test_season: int = FIRST_TEST_SEASON) -> "Design":
-        """Scale and encode unscaled features, learning from the rows of all seasons."""
-        kept = ["row_id", "season", "race_number", *LABELS]
-        unscaled = [name.removesuffix("_z") for name in NUMERIC_INPUTS]
-        features = materialize(features.select(*kept, *unscaled, *NAME_FIELDS))
-        encoding = Encoding.fit(features)
-        rows = materialize(encoding.apply(features).select(*kept, *NUMERIC_INPUTS, *SLOT_COLUMNS))
-        return cls(rows, encoding, first_test_season)
+    def of(cls, entries: DataFrame, aliases: DataFrame, first_test_season: int = FIRST_TEST_SEASON) -> "Design":
+        """The features of ``timed_entries``, under an encoding that is learned from all seasons."""
+        steps = [lambda: Encoding.fit(entries, aliases), lambda: entry_features(entries, aliases)]
+        encoding, features = in_parallel(entries.sparkSession, steps)
+        kept = ["row_id", "season", "race_number", *LABELS, *NUMERIC_INPUTS, *SLOT_COLUMNS]
+        return cls(materialize(encoding.apply(features).select(*kept)), encoding, first_test_season)
 
     @property
     def width(self) -> int:
@@ -63,7 +62,7 @@ class Design:
 
 
 def design_of(tables: Tables) -> Design:
-    return Design.of(unscaled_features(tables))
+    return Design.of(timed_entries(tables.quali, tables.race), tables.aliases)
 
 
 def run_design_export(design: Design, store: Store) -> Snapshot:
@@ -90,13 +89,14 @@ def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_fitted_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test inputs under a saved encoding that was learned from the training seasons alone."""
-    features = unscaled_features(Tables(spark, tables_dir)).select("row_id", "season", "quali_delta", *NAME_FIELDS)
-    features, store = materialize(features), Store.fresh(spark, "encoding")
-    training = features.where(is_training())
+    tables, store = Tables(spark, tables_dir), Store.fresh(spark, "encoding")
+    entries = timed_entries(tables.quali, tables.race)
+    training = entries.where(is_training())
     with store.load() as load:
-        Encoding.fit(training).save(load)
+        Encoding.fit(training, tables.aliases).save(load)
     encoding = Encoding.load(store.snapshot())
-    test = features.limit(0) if training.isEmpty() else features.where(~is_training())
+    test = entries.limit(0) if training.isEmpty() else entries.where(~is_training())
+    test = with_standard_team(with_quali_delta(with_event_best_time(test)), tables.aliases)
     return encoding.apply(test).select(
         "row_id", "quali_delta_z", *SLOT_COLUMNS, "unseen", F.lit(encoding.vocabulary.width).alias("width")
     )

@@ -69,7 +69,7 @@ def page_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda window: {"is_new": values.flag(~F.lag("digest").over(window).eqNullSafe(F.col("digest")))},
     )
     versions = (
-        by_url.prior_sums(flagged, FETCH_ORDER, {"earlier_versions": F.col("is_new")})
+        by_url.prior_sums(by_url.settled(flagged), FETCH_ORDER, {"earlier_versions": F.col("is_new")})
         .groupBy("url", (F.col("earlier_versions") + F.col("is_new")).cast("int").alias("version_no"))
         .agg(
             F.min("fetched_at").alias("valid_from"),
@@ -78,7 +78,10 @@ def page_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     closed = by_url.look_back(
-        versions, [F.desc("version_no")], 1, lambda window: {"valid_to": F.lag("valid_from").over(window)}
+        by_url.settled(versions),
+        [F.desc("version_no")],
+        1,
+        lambda newest_first: {"valid_to": F.lag("valid_from").over(newest_first)},
     )
     return closed.select("url", "version_no", "valid_from", "valid_to", "fetches", "cell_count")
 

@@ -10,11 +10,11 @@ from formline.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from formline.models.linear import fit_least_squares, fit_logistic
 from formline.models.weights import LinearModel, chance
 from formline.operators.encoding import Encoding, split_name
-from formline.operators.features import entry_features, timed_entries
+from formline.operators.features import timed_entries
 from formline.operators.lines import LINE_KEY
 from formline.operators.picks import hit_rates, top_picks, with_pick_flag
 from formline.operators.upcoming import finished_events, upcoming_features, waiting_grid
-from formline.plans.features import features_and_quarantine
+from formline.plans.features import with_quarantine
 from formline.plans.files import run_file_load, unpack_files
 from formline.plans.model_inputs import Design, design_of
 from formline.rules import EVENT_KEY, FIRST_TEST_SEASON, KINDS, START_KEY
@@ -83,8 +83,13 @@ def run_training(
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> Snapshot:
     """Publish each model's ``hit_rates``, and in ``quarantine`` the rows that no model saw."""
-    features, refused = features_and_quarantine(quali, race, aliases)
-    return store.publish(hit_rates=model_hit_rates(Design.of(features, first_test_season), forest), quarantine=refused)
+
+    def compare(entries: DataFrame) -> None:
+        load.replace(HIT_RATES, model_hit_rates(Design.of(entries, aliases, first_test_season), forest))
+
+    with store.load() as load:
+        with_quarantine(quali, race, load, compare)
+    return store.snapshot()
 
 
 def run_file_analysis(
@@ -105,7 +110,7 @@ def run_winner_model(entries: DataFrame, aliases: DataFrame, store: Store) -> Sn
 
     Nothing is saved unless there are both winners and others to learn from.
     """
-    design = Design.of(entry_features(entries, aliases))
+    design = Design.of(entries, aliases)
     model = fit_logistic(design.rows, design.width)
     if model:
         with store.load() as load:

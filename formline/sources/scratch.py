@@ -26,17 +26,19 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. Partitions and row order are kept."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
+    """Compute ``rows`` once and cut their lineage, through a Parquet table.
 
-def write_and_reread(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for loops, but through a Parquet table whose size Spark then measures.
-
-    A checkpoint keeps the size that Spark estimated. Joins multiply estimates, so in a loop they
-    soon have millions of digits and planning stalls.
+    Later readers scan only the columns that they need, and Spark plans joins by the measured size.
     """
     folder = work_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, where partitions and row order must stay as they are.
+
+    Do not use it in a loop of joins: it keeps Spark's estimated size, which each join multiplies.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -8,6 +8,7 @@ from formline.operators import picks
 from formline.operators.aliases import with_standard_team
 from formline.operators.encoding import NAME_FIELDS, SLOT_COLUMNS, Scaling, Vocabulary, input_vector, split_name
 from formline.operators.entries import entries_of
+from formline.operators.features import with_quali_delta
 from formline.operators.tips import standing_tips
 from formline.plans.entries import numbered_entries
 from formline.plans.model_inputs import design_of
@@ -15,13 +16,13 @@ from formline.plans.training import Scorer, score_by_forest, score_by_least_squa
 from formline.rules import START_KEY
 from formline.sources.scratch import materialize
 from formline.sources.tables import Tables
-from formline.stages.history import event_ordinal, gap_to_best
+from formline.stages.history import event_best, event_ordinal
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry's qualifying gap and its z-score."""
-    gaps = gap_to_best(spark, tables_dir).select("row_id", "quali_delta")
-    return Scaling.fit(gaps).apply(gaps)
+    gaps = with_quali_delta(event_best(spark, tables_dir))
+    return Scaling.fit(gaps).apply(gaps).select("row_id", "quali_delta", "quali_delta_z")
 
 
 def _names(tables: Tables) -> DataFrame:

@@ -19,7 +19,8 @@ from formline.streaming.runner import changes_into_store, into_store, replay
 
 def entries_job(quali: DataFrame, race: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``entries`` equal to the batch job's. A row waits in Spark's state until its partner comes."""
-    starts = pair_starts(quali, race).select("row_id", "race_row_id", *START_KEY, "team", *OUTCOME_COLUMNS, "is_entry")
+    kept = ["row_id", "race_row_id", *START_KEY, "team", *OUTCOME_COLUMNS]
+    starts = pair_starts(quali, race).select(*kept, "is_entry")
 
     def apply(changed: DataFrame, load: Load) -> None:
         replace_keys(load, "entries", changed.select(*START_KEY), only_entries(changed), "season")
@@ -36,9 +37,8 @@ def driver_form_job(race: DataFrame, store: Store, buckets: int = 8) -> DataStre
     placed = race.where(has_names()).select(*START_KEY, "row_id", values.position(F.col("pos")).alias("place"), "points")
 
     def apply(batch: DataFrame, load: Load) -> None:
-        touched, names = merge_results(load, batch, by_name), batch.select("driver").distinct()
-        careers = load.read(CURRENT_RESULTS, touched).join(names, "driver", "left_semi")
-        replace_keys(load, "driver_form", names, next_race_form(careers), by_name, touched)
+        touched = merge_results(load, batch, by_name)
+        rewrite_partitions(load, "driver_form", next_race_form(load.read(CURRENT_RESULTS, touched)), by_name, touched)
 
     return into_store(placed.where(F.col("place").isNotNull()), store, apply)
 

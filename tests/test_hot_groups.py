@@ -12,7 +12,7 @@ from formline.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from formline.operators.ordering import in_batches, with_row_number
 from formline.plans.standings import duels_of
 from formline.plans.standings_sql import TEAMMATE_DUELS
-from formline.sources.scratch import materialize
+from formline.sources.scratch import checkpoint
 from formline.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_queries import assert_exact
@@ -38,7 +38,7 @@ def skewed(spark):
 
 def largest_task_share(result) -> float:
     """The result is stored first, as Spark would otherwise skip all work that a count does not need."""
-    return materialize(result).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] / ROWS
+    return checkpoint(result).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] / ROWS
 
 
 def test_prior_sums(skewed):
