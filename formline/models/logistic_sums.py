@@ -1,0 +1,49 @@
+"""What the tasks of ``formline.models.logistic`` add up. Weight 0 is the intercept; slot k has weight k + 1."""
+
+import pickle
+import sys
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class Sums(NamedTuple):
+    """The log loss, its gradient, and the Hessian's rows of the intercept and the numeric inputs."""
+
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+    def plus(self, other: "Sums") -> "Sums":
+        return Sums(self.loss + other.loss, self.gradient + other.gradient, self.curvature + other.curvature)
+
+
+def pack(numeric: list[str], slots: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of rows as one ``block`` of ready-made arrays, so that a pass converts no rows."""
+    for batch in batches:
+        dense = np.array([np.ones(len(batch)), *(batch[name].to_numpy() for name in numeric)])
+        # A row without a slot points at place 0, which ``evaluate`` ignores.
+        places = np.array([batch[name].fill_null(-1).to_numpy() for name in slots]) + 1
+        used, index = np.unique(places, return_inverse=True)
+        block = batch["label"].to_numpy(), dense, used, index.astype(np.int32)
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+def evaluate(weights: np.ndarray, dense_count: int, blocks: Iterable[bytes]) -> Iterator[Sums]:
+    loss, sums = 0.0, np.zeros((1 + dense_count, len(weights)))
+    for label, dense, used, index in map(pickle.loads, blocks):
+        margin = weights[:dense_count] @ dense + np.where(used > 0, weights[used], 0)[index].sum(axis=0)
+        odds = np.exp(-np.abs(margin))
+        loss += np.sum(np.maximum(margin, 0) - margin * label + np.log1p(odds))
+        slope, curvature = np.where(margin > 0, 1, odds) / (1 + odds) - label, odds / (1 + odds) ** 2
+        amounts = np.vstack([slope, dense * curvature])
+        by_slot = np.array([sum(np.bincount(each, amount, len(used)) for each in index) for amount in amounts])
+        sums[:, used] += by_slot * (used > 0)
+        sums[:, :dense_count] += amounts @ dense.T
+    yield Sums(loss, sums[0], sums[1:])

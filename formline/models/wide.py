@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.models.weights import LinearModel, chance
+from formline.models.weights import MAX_ITERATIONS, LinearModel, chance
 from formline.sources.scratch import materialize
 
 # From a row's fitted value and its label to the first two derivatives of its loss.
@@ -38,7 +38,6 @@ def fit(
     loss: Loss,
     penalty: float,
     intercept: bool,
-    max_iterations: int,
 ) -> LinearModel:
     """Minimise the rows' summed loss plus ``penalty`` times half the squared weights.
 
@@ -52,7 +51,7 @@ def fit(
     state = terms.select("slot").distinct().withColumns(dict.fromkeys(["weight", "direction", "scaled"], F.lit(0.0)))
 
     first_size, last_size = None, math.inf
-    for _ in range(max_iterations):
+    for _ in range(MAX_ITERATIONS):
         state = materialize(_with_gradient(state, _terms(rows, numeric, slots, intercept), loss, penalty))
         size, overlap, drift = _dot_products(state, "gradient", ["scaled", "last_scaled", "direction"])
         first_size = first_size or size

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions import values
-from formline.models.linear import fit_least_squares
+from formline.models.least_squares import fit_least_squares
 from formline.operators.aliases import with_standard_team
 from formline.operators.entries import current_race_rows, entries_of
 from formline.operators.groups import Groups

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
-from formline.models.linear import fit_least_squares, fit_logistic
+from formline.models.least_squares import fit_least_squares
+from formline.models.logistic import fit_logistic
 from formline.models.weights import LinearModel, chance
 from formline.operators.encoding import Encoding, split_name
 from formline.operators.features import timed_entries

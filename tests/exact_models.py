@@ -28,14 +28,14 @@ def dense(rows: pd.DataFrame) -> np.ndarray:
 
 
 def win_chances(rows: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-dense(rows) @ weights))
+    return (1 + np.tanh(dense(rows) @ weights / 2)) / 2
 
 
 def logistic_weights(rows: pd.DataFrame, c: float = 1.0) -> np.ndarray:
     matrix = dense(rows)
     weights, penalty = np.zeros(matrix.shape[1]), np.r_[np.full(matrix.shape[1] - 1, 1 / c), 0]
-    for _ in range(50):
-        chances = 1 / (1 + np.exp(-matrix @ weights))
+    for _ in range(100):
+        chances = win_chances(rows, weights)
         gradient = matrix.T @ (chances - rows.win.to_numpy()) + penalty * weights
         if np.abs(gradient).max() < 1e-7:
             return weights
