@@ -89,8 +89,8 @@ def append_seasons(spark: SparkSession, args: Namespace) -> None:
 
 def pages_to_features(spark: SparkSession, args: Namespace) -> None:
     """Build the feature table from stored pages."""
-    tables = Tables(spark, args.tables)
-    run_pages_to_features(tables.sites, tables.fetches, tables.aliases, Store(spark, args.output), *_page_settings(args))
+    tables, store = Tables(spark, args.tables), Store(spark, args.output)
+    run_pages_to_features(tables.sites, tables.fetches, tables.aliases, store, *_page_settings(args))
 
 
 def train(spark: SparkSession, args: Namespace) -> None:

@@ -20,13 +20,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CLOSES_NOTHING = "/"
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (script|style) (?=[\s/>]) {_INSIDE_TAG} > .*? (?: </\1\s*> | \Z )
-            | (/?[a-z][^\s/>]*+) ({_INSIDE_TAG}) (?: > | \Z )
-            | !-- .*? (?: --> | \Z )
-            | [!?/] [^>]*+ (?: > | \Z ) )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"""<(?: (?i: (script|style) (?=[\s/>]) {_INSIDE_TAG} > .*? (?: </\1\s*> | \Z ) )  # hidden element
+            | (/?[a-zA-Z][^\s/>]*+) (?: > | ({_INSIDE_TAG}) (?: > | \Z ) )              # tag, attributes
+            | !-- .*? (?: --> | \Z )                                                    # comment
+            | [!?/] [^>]*+ (?: > | \Z ) )                                               # declaration
+    """,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
@@ -46,35 +48,42 @@ class Each(NamedTuple):
     count: str | None = None
 
 
+def _element_ends(tags: list[str]) -> list[int]:
+    """For the place of each start tag, the place of the tag that closes its element."""
+    ends, open_names, open_places = [len(tags)] * len(tags), [], []
+    for place, tag in enumerate(tags):
+        if tag in _VOID_TAGS:
+            ends[place] = place
+        elif tag[0] != "/":
+            open_names.append(tag)
+            open_places.append(place)
+        elif open_names and ((name := tag[1:]) == open_names[-1] or name in open_names):
+            ends[open_places.pop()] = place
+            while open_names.pop() != name:
+                ends[open_places.pop()] = place
+    return ends
+
+
 class _Page:
     """A page as a sequence of tags. An element is known by the place of its start tag."""
 
     def __init__(self, html: str):
+        # Splitting gives the pattern's three groups and then the text that follows, match after match.
         pieces = _MARKUP.split(html)
-        self.tags = [tag.lower() if tag else "/" for tag in pieces[2::4]]
+        self.tags = [tag.lower() if tag else _CLOSES_NOTHING for tag in pieces[2::4]]
         self.attributes = pieces[3::4]
         self.texts = [unescape(text) if "&" in text else text for text in pieces[4::4]]
-        self.ends = [len(self.tags)] * len(self.tags)
-        names, places = [], []
-        for place, tag in enumerate(self.tags):
-            if tag[0] != "/":
-                if tag not in _VOID_TAGS:
-                    names.append(tag)
-                    places.append(place)
-            elif names and ((name := tag[1:]) == names[-1] or name in names):
-                self.ends[places.pop()] = place
-                while names.pop() != name:
-                    self.ends[places.pop()] = place
+        self.ends = _element_ends(self.tags)
 
     def find(self, selector: Selector, start: int, end: int) -> list[int]:
-        wanted, css_class = selector
-        places = [place for place, tag in enumerate(self.tags[start:end], start) if tag == wanted]
+        tags, (wanted, css_class) = self.tags[start:end], selector
+        places = [place for place, tag in enumerate(tags, start) if tag == wanted] if wanted in tags else []
         if css_class is None:
             return places
         return [place for place in places if self.attribute(place, "class") == css_class]
 
     def attribute(self, place: int, wanted: str) -> str | None:
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(self.attributes[place])}
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(self.attributes[place] or "")}
         return unescape(values[wanted]) if wanted in values else None
 
     def values(self, each: Each, parent: int) -> list:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.models.weights import MAX_ITERATIONS, LinearModel, chance
-from formline.sources.scratch import materialize
+from formline.sources.scratch import ScratchTable
 
 # From a row's fitted value and its label to the first two derivatives of its loss.
 type Loss = Callable[[Column, Column], tuple[Column, Column]]
@@ -50,17 +50,20 @@ def fit(
     terms = _terms(rows, numeric, slots, intercept)
     state = terms.select("slot").distinct().withColumns(dict.fromkeys(["weight", "direction", "scaled"], F.lit(0.0)))
 
+    state_table, row_table = ScratchTable(), ScratchTable()
     first_size, last_size = None, math.inf
     for _ in range(MAX_ITERATIONS):
-        state = materialize(_with_gradient(state, _terms(rows, numeric, slots, intercept), loss, penalty))
+        state = state_table.update(_with_gradient(state, _terms(rows, numeric, slots, intercept), loss, penalty))
         size, overlap, drift = _dot_products(state, "gradient", ["scaled", "last_scaled", "direction"])
         first_size = first_size or size
         if size <= first_size * _GRADIENT_REDUCTION**2:
             break
-        carry = max((size - overlap) / last_size, 0.0)
-        carry, last_size = carry if carry * drift < size else 0.0, size
+        # Polak and Ribière's share of the last direction, or none of it if that would lead uphill.
+        carry, last_size = max((size - overlap) / last_size, 0.0), size
+        if carry * drift >= size:
+            carry = 0.0
         state = state.withColumn("direction", F.col("direction") * carry - F.col("scaled"))
-        rows = materialize(_as_model(state, "direction", numeric).with_margin(rows, slots))
+        rows = row_table.update(_as_model(state, "direction", numeric).with_margin(rows, slots))
         step = _step_length(rows, state, loss, penalty)
         rows = rows.withColumn("fitted", F.col("fitted") + F.col("margin") * step)
         state = state.withColumn("weight", F.col("weight") + F.col("direction") * step)

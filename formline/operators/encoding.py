@@ -103,7 +103,7 @@ class Vocabulary:
 
     def terms(self) -> DataFrame:
         """One row per slot with its ``term``, such as ``recent_form`` or ``team=Alpine``."""
-        numeric = self.levels.sparkSession.range(1).select(F.posexplode(F.lit(NUMERIC_INPUTS)).alias("slot", "term"))
+        numeric = self.levels.sparkSession.tvf.posexplode(F.lit(NUMERIC_INPUTS)).toDF("slot", "term")
         named = self.levels.where(F.col("slot").isNotNull()).withColumn("term", F.concat_ws("=", "field", "level"))
         return numeric.withColumn("field", F.lit("numeric")).unionByName(named, allowMissingColumns=True)
 

@@ -109,7 +109,8 @@ def refused_rows(quali: DataFrame, race: DataFrame, starts: DataFrame) -> DataFr
         .when(~has_readable_sessions(), "bad_time")
         .otherwise("no_partner")
     )
-    reason = F.when(~has_names(), "null_key").when(F.col("row_id") != counting_row, "repeat").when(~F.col("is_entry"), fault)
+    is_repeat = F.col("row_id") != counting_row
+    reason = F.when(~has_names(), "null_key").when(is_repeat, "repeat").when(~F.col("is_entry"), fault)
     rows = stack_kinds(quali, race)
     judged = rows.join(materialize(troubled), START_KEY, "left").select(*rows.columns, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())

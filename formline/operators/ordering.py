@@ -43,7 +43,10 @@ def in_batches(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
         return [rows]
     shares = [place / batches for place in range(1, batches)]
     # The cuts travel as text, which keeps timestamps clear of any time zone.
-    cuts = rows.agg(F.percentile_approx(column, shares, 100).cast("array<string>")).first()[0] or []
-    passed = ((F.col(column) > F.lit(cut).cast(rows.schema[column].dataType)).cast("int") for cut in cuts)
-    batch = sum(passed, F.lit(0))
-    return [rows.where(batch == place) for place in range(batches)]
+    cuts = rows.agg(F.percentile_approx(column, shares, 100).cast("array<string>")).first()[0]
+    if not cuts:
+        return [rows] * batches
+    value = F.col(column)
+    ends = [F.lit(cut).cast(rows.schema[column].dataType) for cut in cuts]
+    after, up_to = [F.lit(True), *(value > end for end in ends)], [*(value <= end for end in ends), F.lit(True)]
+    return [rows.where(lower & upper) for lower, upper in zip(after, up_to)]

@@ -157,23 +157,21 @@ def fold_cells(pages: DataFrame, cells: str, width: Column | int, keep: list[str
     return folded.withColumn("row_no", F.col("row_no") + 1)
 
 
-def tidy_cell(cell: Column, place: Column) -> Column:
-    """A cell with ordinary spaces and, at the name's ``place`` in the row, without the name code."""
-    return text.plain_spaces(F.when(place == NAME_CELL, text.without_name_code(cell)).otherwise(cell))
+def tidy_cells(cells: Column, width: Column | int) -> Column:
+    """The cells of whole rows with ordinary spaces, and each row's name without its code."""
 
+    def tidy(cell: Column, place: Column) -> Column:
+        return text.plain_spaces(F.when(place % width == NAME_CELL, text.without_name_code(cell)).otherwise(cell))
 
-def tidy_cells(cells: Column, width: Column | int) -> Column:
-    """``tidy_cell`` for an array of one or more whole rows."""
-    return F.transform(cells, lambda cell, place: tidy_cell(cell, place % width))
+    return F.transform(cells, tidy)
 
 
 def result_rows(pages: DataFrame, cells: str, kind: str, keep: list[str]) -> DataFrame:
-    """The rows of result pages of one kind, as named text columns in which empty text is null."""
+    """The rows of result pages of one kind, tidied in the same way, as named columns. Empty text is null."""
     fields = RESULT_FIELDS[kind]
-    named = (
-        F.nullif(tidy_cell(F.col("cells")[place], F.lit(place)), F.lit("")).alias(name)
-        for place, name in enumerate(fields)
-    )
+    texts = [F.col("cells")[place] for place in range(len(fields))]
+    texts[NAME_CELL] = text.without_name_code(texts[NAME_CELL])
+    named = (F.when(cell != "", text.plain_spaces(cell)).alias(name) for name, cell in zip(fields, texts))
     return fold_cells(pages, cells, len(fields), keep).select(*keep, "row_no", *named)
 
 

@@ -153,5 +153,6 @@ def event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "winner": F.min_by("driver", winning_row),
         "winner_position_quali": F.min_by("position_quali", winning_row),
     }
-    events = numbered_events(entries_of(tables.quali, tables.race), *(value.alias(name) for name, value in summary.items()))
+    aggregates = (value.alias(name) for name, value in summary.items())
+    events = numbered_events(entries_of(tables.quali, tables.race), *aggregates)
     return events.select("race_number", "season", "race", *summary)

@@ -5,7 +5,8 @@ from formline.plans.features_sql import BUILD_FEATURES, features
 
 
 def any_differs(*columns: str) -> str:
-    return " OR ".join(f"(o.{name} IS NULL) <> (n.{name} IS NULL) OR abs(o.{name} - n.{name}) > 1e-9" for name in columns)
+    each = (f"(o.{name} IS NULL) <> (n.{name} IS NULL) OR abs(o.{name} - n.{name}) > 1e-9" for name in columns)
+    return " OR ".join(each)
 
 
 APPEND_SEASON_FEATURES = f"""

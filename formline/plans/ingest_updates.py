@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from formline.operators.merge import replace_keys, stored_or_empty, touched_part
 from formline.operators.pages import CELLS, DEFAULT_MARKUP, LINKS, SiteMarkup
 from formline.plans.ingest import ingested_rows
 from formline.rules import FIRST_TEST_SEASON, KINDS, QUALI, RESULT_FIELDS, SEASONS
+from formline.session import in_parallel
 from formline.sources.scratch import materialize
 from formline.sources.store import Snapshot, Store
 from formline.sources.tables import Tables
@@ -82,9 +84,9 @@ def run_crawl_merge(
         outdated = changes.where("outdated").select(*SITE_EVENT_KEY)
         touched = touched_partitions(outdated, "season")
         renewed = events.join(outdated, SITE_EVENT_KEY, "left_semi")
-        for kind in KINDS:
-            replace_keys(load, kind, outdated, page_ops.event_rows(renewed, kind), "season", touched)
-        load.replace("events", summary)
+        rows = {kind: page_ops.event_rows(renewed, kind) for kind in KINDS}
+        merges = [partial(replace_keys, load, kind, outdated, rows[kind], "season", touched) for kind in KINDS]
+        in_parallel(store.spark, [*merges, partial(load.replace, "events", summary)])
     return changes.drop("outdated")
 
 

@@ -20,7 +20,7 @@ SELECT season, feature, count(value) AS filled, count(*) - count(value) AS missi
        (avg(value) - centre) / spread AS drift
 FROM cells LEFT JOIN training USING (feature) GROUP BY season, feature, centre, spread"""
 
-_CORRELATED = ["position_quali", "position_race", "quali_delta", "recent_form", "season_points", "team_season_dnf", "win"]
+_CORRELATED = "position_quali position_race quali_delta recent_form season_points team_season_dnf win".split()
 _EACH_PAIR = "\nUNION ALL ".join(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count({a} + {b}) AS pairs,
        nullif(corr({a}, {b}), 'NaN'::DOUBLE) AS correlation FROM training"""

@@ -7,7 +7,9 @@ from formline.operators.entries import has_names
 from formline.operators.groups import Groups, reduce_by_key
 from formline.operators.merge import replace_keys, rewrite_partitions, stored_or_empty, touched_partitions
 from formline.operators.ordering import in_batches, with_row_number
+from formline.plans.entries import QUARANTINE
 from formline.rules import START_KEY
+from formline.session import in_parallel
 from formline.sources.store import Load, Store
 from formline.sources.tables import Tables
 
@@ -38,10 +40,13 @@ def merge_results(load: Load, rows: DataFrame, partition_by: str) -> list[int]:
 
 def run_upsert(batch: DataFrame, store: Store) -> None:
     """Merge a batch of race rows into ``current_results``; rows that lack a name go to ``quarantine``."""
+    named, refused = batch.where(has_names()).select(*START_KEY, "row_id", *RESULT_VALUES), batch.where(~has_names())
     with store.load() as load:
-        merge_results(load, batch.where(has_names()).select(*START_KEY, "row_id", *RESULT_VALUES), "season")
-        refused = batch.where(~has_names())
-        replace_keys(load, "quarantine", refused.select("season", "row_id"), refused, "season")
+        steps = [
+            lambda: merge_results(load, named, "season"),
+            lambda: replace_keys(load, QUARANTINE, refused.select("season", "row_id"), refused, "season"),
+        ]
+        in_parallel(store.spark, steps)
 
 
 def run_career_export(race: DataFrame, store: Store) -> DataFrame:

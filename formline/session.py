@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs several hundred generated classes, more than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,6 +24,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
+    def remove_at_exit(self, folder: str) -> None:
+        self._system.deleteOnExit(self._path(folder))
+
     def publish(self, file: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft, target = self._path(f"{file}.{uuid.uuid4().hex}.draft"), self._path(file)

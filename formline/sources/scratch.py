@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formline.sources.filesystem import FileSystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -25,14 +27,31 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class ScratchTable:
+    """A Parquet table in a folder of its own making, which it removes when the application ends."""
+
+    def __init__(self):
+        self._own_folder = None
+
+    def update(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may derive from the last update, then remove that and read the new rows."""
+        spark = rows.sparkSession
+        folder = work_folder(spark, "step")
+        rows.write.parquet(folder)
+        files = FileSystem(spark, folder)
+        files.remove_at_exit(folder)
+        if self._own_folder:
+            files.remove(self._own_folder)
+        self._own_folder = folder
+        return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, through a Parquet table.
 
     Later readers scan only the columns that they need, and Spark plans joins by the measured size.
     """
-    folder = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return ScratchTable().update(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

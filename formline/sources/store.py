@@ -65,10 +65,12 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
+    def partitioning(self, table: str) -> str | None:
+        return self._manifest["tables"][table]["partition_by"]
+
     def folders(self, table: str, partitions: Iterable[int] | None = None) -> list[str]:
         """The folders that hold the files of a table, or of some of its partitions."""
-        parts = self._manifest["tables"][table]["parts"]
-        wanted = parts if partitions is None else map(str, partitions)
+        parts, wanted = self._manifest["tables"][table]["parts"], self._parts_holding(table, partitions)
         return [f"{self._folder}/{table}/{name}" for part in wanted for name in parts.get(part, [])]
 
     def read(self, table: str, partitions: Iterable[int] | None = None) -> DataFrame:
@@ -76,6 +78,12 @@ class Snapshot:
         reader = self._spark.read.format(layout["format"]).options(**FORMAT_OPTIONS[layout["format"]])
         return reader.schema(StructType.fromJson(layout["schema"])).load(self.folders(table, partitions))
 
+    def _parts_holding(self, table: str, partitions: Iterable[int] | None) -> list[str]:
+        """A table without partitions is always read and replaced as a whole."""
+        if partitions is None or self.partitioning(table) is None:
+            return list(self._manifest["tables"][table]["parts"])
+        return [str(partition) for partition in partitions]
+
 
 class Load(Snapshot):
     """Writes that become visible together. Reading from a load shows its own writes."""
@@ -121,8 +129,8 @@ class Load(Snapshot):
 
     def replace_partitions(self, table: str, rows: DataFrame, partitions: Iterable[int]) -> None:
         """Make ``rows`` the content of these partitions. The files of the others stay as they are."""
-        for partition in partitions:
-            self._manifest["tables"][table]["parts"].pop(str(partition), None)
+        for part in self._parts_holding(table, partitions):
+            self._manifest["tables"][table]["parts"].pop(part, None)
         self.append(table, rows)
 
 

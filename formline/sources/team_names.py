@@ -35,7 +35,13 @@ GRAND_PRIX_TEAMS = {
         "Red Bull Racing TAG Heuer",
         "Red Bull Renault",
     ],
-    "Sauber": ["Alfa Romeo Ferrari", "Alfa Romeo Racing Ferrari", "Kick Sauber Ferrari", "Sauber BMW", "Sauber Ferrari"],
+    "Sauber": [
+        "Alfa Romeo Ferrari",
+        "Alfa Romeo Racing Ferrari",
+        "Kick Sauber Ferrari",
+        "Sauber BMW",
+        "Sauber Ferrari",
+    ],
     "STR": ["STR Cosworth", "STR Ferrari", "STR Renault"],
     "Williams": ["Williams Cosworth", "Williams Mercedes", "Williams Renault", "Williams Toyota"],
 }

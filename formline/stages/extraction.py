@@ -111,4 +111,5 @@ def tag_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of each linked race page under their event, whether or not its qualifying page is there."""
     tables = Tables(spark, tables_dir)
     pages = page_ops.current_pages(tables.fetches, CELLS + LINKS)
-    return page_ops.event_rows(page_ops.with_page_cells(page_ops.calendar(tables.sites, pages, SEASONS), pages, RACE), RACE)
+    events = page_ops.calendar(tables.sites, pages, SEASONS)
+    return page_ops.event_rows(page_ops.with_page_cells(events, pages, RACE), RACE)

@@ -47,7 +47,8 @@ def entity_prior_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trailing_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every finish of every career, and the mean of the six or fewer before it."""
-    return _with_form(Tables(spark, tables_dir)).select("driver", "season", "race_number", "position_race", "recent_form")
+    careers = _with_form(Tables(spark, tables_dir))
+    return careers.select("driver", "season", "race_number", "position_race", "recent_form")
 
 
 def join_entity_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def race_pages_job(
     by_url = bucket_of("url", buckets)
 
     def update_rows(parsed: DataFrame, load: Load) -> None:
-        accepted = parsed.where(page_ops.is_accepted()).select("url", *FETCH_ORDER, "cells", F.lit(True).alias("is_new"))
+        accepted = parsed.where(page_ops.is_accepted()).selectExpr("url", *FETCH_ORDER, "cells", "true AS is_new")
         touched = touched_partitions(accepted, by_url)
         known = stored_or_empty(load, "page_versions", accepted.select("url", *FETCH_ORDER), touched)
         latest = materialize(last_per_key(accepted.unionByName(known, allowMissingColumns=True), ["url"], *FETCH_ORDER))

@@ -33,8 +33,8 @@ def driver_form_job(race: DataFrame, store: Store, buckets: int = 8) -> DataStre
 
     Every start is kept, since a late row can land anywhere in a career.
     """
-    by_name = bucket_of("driver", buckets)
-    placed = race.where(has_names()).select(*START_KEY, "row_id", values.position(F.col("pos")).alias("place"), "points")
+    by_name, place = bucket_of("driver", buckets), values.position(F.col("pos")).alias("place")
+    placed = race.where(has_names()).select(*START_KEY, "row_id", place, "points")
 
     def apply(batch: DataFrame, load: Load) -> None:
         touched = merge_results(load, batch, by_name)

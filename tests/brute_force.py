@@ -230,7 +230,8 @@ class Pages:
     def join_links_to_pages(self):
         for site, season, race, number, race_url, quali_url in self.season_calendar():
             for kind, url in (("quali", quali_url), ("race", race_url)) if season >= 2006 else ():
-                found = (self._current[url]["fetch_id"], bool(self._table(url))) if url in self._current else (None, None)
+                fetch = self._current.get(url)
+                found = (fetch["fetch_id"], bool(self._table(url))) if fetch else (None, None)
                 yield site, season, number, race, kind, url, *found
 
     def html_cells(self):
@@ -290,7 +291,7 @@ class Files:
             faults = {
                 "blank": not line,
                 "repeated_header": line == header,
-                "bad_byte": "�" in "".join(texts),
+                "bad_byte": "\N{REPLACEMENT CHARACTER}" in "".join(texts),
                 "field_count": len(texts) != len(names),
                 "bad_number": row is None,
             }
@@ -313,7 +314,7 @@ class Files:
         return [("quali", *row, None, None) for row in self._loaded["quali"]] + race
 
     def stream_file_loads(self):
-        loaded, refused = (Counter(row[place] for row in rows) for place, rows in ((1, self.csv_scan()), (0, self._refused)))
+        loaded, refused = Counter(row[1] for row in self.csv_scan()), Counter(row[0] for row in self._refused)
         headless = {row[0] for row in self._refused if row[3] == "bad_header"}
         for file in self._files:
             number = file["file_id"]
@@ -328,7 +329,8 @@ class Files:
         for (season, race), archived in in_files.items():
             if race is not None:
                 stored = in_table[season, race]
-                yield season, race, len(archived & stored), len(archived - stored), len(stored - archived), archived == stored
+                counts = len(archived & stored), len(archived - stored), len(stored - archived)
+                yield season, race, *counts, archived == stored
 
 
 SOURCES = {name: source for source in (Pages, Files) for name in vars(source) if not name.startswith("_")}

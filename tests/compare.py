@@ -55,5 +55,5 @@ def run_sql(statement: str, tables_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame | pa.Table, statement: str, tables_dir: str) -> None:
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(statement, tables_dir)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(actual, expected)

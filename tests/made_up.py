@@ -8,9 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from formline.operators.lines import HEADERS
+from formline.operators.lines import FILE_FIELDS, HEADERS
 from formline.operators.pages import DEFAULT_MARKUP
-from formline.rules import RESULT_FIELDS
 from formline.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -25,7 +24,7 @@ FIRST_CRAWL, SECOND_CRAWL = datetime(2025, 1, 6), datetime(2025, 1, 20)
 TABLE, LINK = DEFAULT_MARKUP.table_class, DEFAULT_MARKUP.link_class
 
 # The last two names sort one way by code point and the other way in UTF-16.
-DRIVERS = ["Ann", "ann", "Ann ", "Bo, Jr.", 'Cé "Ace"', "Cé", "Šime", "", "NA", "Ｚed", "\U0001d419ed"]
+DRIVERS = ["Ann", "ann", "Ann ", "Bo, Jr.", 'Cé "Ace"', "Ce\u0301", "Šime", "", "NA", "\uff3aed", "\U0001d419ed"]
 TEAMS = ["Red Fast", "Red Quick", "Red", "Blue\nWorks", "Privateer", "Privateer", "Green & Co"]
 RACES = ["Spain", "Italy", "Alps", "spain", "Île"]
 ALIASES = {
@@ -55,12 +54,14 @@ def read_table(tables_dir: str, name: str) -> list[dict]:
 
 
 def results_page(rows: list[list[str]], width: int) -> str:
-    lines = ("<tr>" + "".join(f"<td><p>{escape(cell)}</p></td>" for cell in row) + "</tr>" for row in [["H"] * width, *rows])
+    cells = ("".join(f"<td><p>{escape(cell)}</p></td>" for cell in row) for row in [["H"] * width, *rows])
+    lines = (f"<tr>{row}</tr>" for row in cells)
     return f'<html><body><p>Intro<br><table class="{TABLE}">{"".join(lines)}</table><p>Footer</p></body></html>'
 
 
 def index_page(links: list[tuple[str, str | None]]) -> str:
-    anchors = (f'<a class="{LINK}"' + (f' href="{escape(href)}"' if href else "") + f">{name}</a>" for name, href in links)
+    targets = ((name, f' href="{escape(href)}"' if href else "") for name, href in links)
+    anchors = (f'<a class="{LINK}"{target}>{name}</a>' for name, target in targets)
     return f'<a class="{LINK}" href="outside">Outside</a><table class="{TABLE}"><a href="x">Other</a>{"".join(anchors)}'
 
 
@@ -89,6 +90,16 @@ def _lap(dice: random.Random) -> str | None:
     return _often(dice, usual, "1:23", "dnf", "1:23.456\n", "1:2:3.4", "", "١.5", "999999999:0.0", chance=0.03)
 
 
+def _result(dice: random.Random, start: dict, place: int) -> dict:
+    """A row with the columns of both kinds; each table keeps its own."""
+    row = start | _often(dice, {}, {"team": "Other"}, {"car_number": 99}, {"car_number": None})
+    usual = str(max(1, place + dice.randrange(-2, 2)))
+    row["pos"] = _often(dice, usual, "NC", "DQ", "RT", "EX", "DSQ", "01", "0", " 1", None, chance=0.2)
+    row["race_time"] = dice.choice(["+1 lap", "+1 lap", "DNF", "DNS", "dnf", None, ' a,"b"\r\n'])
+    row["points"] = dice.choice([0.0, 0.5, 10.0, 25.0, -1.0, None])
+    return row | {"q1": _lap(dice), "q2": _lap(dice), "q3": _lap(dice), "laps": _often(dice, 9, None)}
+
+
 def _results(dice: random.Random) -> tuple[list[dict], list[dict]]:
     events = [(season, race) for season in (2016, 2017, 2019, 2020, 2021, 2023, 2024, 2025) for race in RACES]
     events.sort(key=lambda event: event[0] + dice.random() * 2.5)
@@ -97,16 +108,16 @@ def _results(dice: random.Random) -> tuple[list[dict], list[dict]]:
         field = dice.sample(DRIVERS, dice.randrange(1, len(DRIVERS)))
         is_run = dice.random() < 0.85
         for place, driver in enumerate(field, 1):
-            start = {"season": season, "race": _often(dice, name, None, chance=0.03), "driver": _often(dice, driver, None)}
-            start |= {"team": _often(dice, dice.choice(TEAMS), None), "car_number": _often(dice, place, None)}
-            for table, copies in ((quali, _often(dice, 1, 0, 2, 3)), (race, is_run * _often(dice, 1, 0, 2, 2, chance=0.3))):
-                for _ in range(copies):
-                    row = start | _often(dice, {}, {"team": "Other"}, {"car_number": 99}, {"car_number": None})
-                    usual = str(max(1, place + dice.randrange(-2, 2)))
-                    row["pos"] = _often(dice, usual, "NC", "DQ", "RT", "EX", "DSQ", "01", "0", " 1", None, chance=0.2)
-                    row["race_time"] = dice.choice(["+1 lap", "+1 lap", "DNF", "DNS", "dnf", None, ' a,"b"\r\n'])
-                    row["points"] = dice.choice([0.0, 0.5, 10.0, 25.0, -1.0, None])
-                    table.append(row | {"q1": _lap(dice), "q2": _lap(dice), "q3": _lap(dice), "laps": _often(dice, 9, None)})
+            start = {
+                "season": season,
+                "race": _often(dice, name, None, chance=0.03),
+                "driver": _often(dice, driver, None),
+                "team": _often(dice, dice.choice(TEAMS), None),
+                "car_number": _often(dice, place, None),
+            }
+            quali_copies, race_copies = _often(dice, 1, 0, 2, 3), is_run * _often(dice, 1, 0, 2, 2, chance=0.3)
+            quali += [_result(dice, start, place) for _ in range(quali_copies)]
+            race += [_result(dice, start, place) for _ in range(race_copies)]
     for table in (quali, race):
         for place, row in enumerate(table):
             row["row_id"] = (place + _often(dice, 0, 9, 40, 500)) * 2**33 + place - 2**36
@@ -137,7 +148,7 @@ def _files(dice: random.Random, results: dict[str, list[dict]]) -> list[dict]:
         for season in sorted({row["season"] for row in rows}):
             lines = [header]
             for row in (row for row in rows if row["season"] == season):
-                values = ("" if row[name] is None else str(row[name]) for name in ["race", "season", *RESULT_FIELDS[kind]])
+                values = ("" if row[name] is None else str(row[name]) for name in FILE_FIELDS[kind])
                 odd = ("N/A", "nan", "1.", "-2", "1234567890", "1e3", " 7", "…")
                 line = ",".join(_often(dice, value, *odd, chance=0.02) for value in values).encode("cp1252", "replace")
                 lines += _often(dice, [line], [line, line], [b""], [header], [line + b"\x81"], [line + b","])
@@ -179,9 +190,10 @@ def _fetches(dice: random.Random) -> list[dict]:
         html = render()
         for _ in range(_often(dice, dice.choice([1, 1, 2]), 0, 6, chance=0.15)):
             html = _often(dice, html, render(), chance=0.5)
-            fetched_at = _often(dice, FIRST_CRAWL, SECOND_CRAWL, chance=0.25) + timedelta(minutes=30 * dice.randrange(4))
+            crawl = _often(dice, FIRST_CRAWL, SECOND_CRAWL, chance=0.25)
+            fetch = {"url": url, "fetched_at": crawl + timedelta(minutes=30 * dice.randrange(4)), "html": html}
             status = _often(dice, 200, None, 204, 404, 429, chance=0.15)
-            fetches.append({"url": url, "host_name": url[8:21], "fetched_at": fetched_at, "http_status": status, "html": html})
+            fetches.append(fetch | {"host_name": url[8:21], "http_status": status})
 
     def links() -> list[tuple[str, str | None]]:
         listed = [(_often(dice, name, f"&nbsp;{name} \n", chance=0.5), f"{name}/race-result?a&b") for name in RACES]
@@ -203,6 +215,7 @@ def _fetches(dice: random.Random) -> list[dict]:
 
 def _web_pages(dice: random.Random) -> list[dict]:
     pieces = ["<nav>", "</nav>", "<article>", "</article>", "<p>", "<p>", "</p>", "<b>", "</b>", "<br>", "</a>", "</a>"]
-    pieces += ["<a href=/one>", "<A HREF='x?a&amp;b'>", '<a href="">', "<a>", "One", " Two&nbsp;", "&lt;", "<!-- <p> -->"]
+    pieces += ["<a href=/one>", "<A HREF='x?a&amp;b'>", '<a href="">', "<a>"]
+    pieces += ["One", " Two&nbsp;", "&lt;", "<!-- <p> -->"]
     pages = [{"page_id": number, "html": "".join(dice.choices(pieces, k=60))} for number in range(40)]
     return pages + [{"page_id": -1, "html": None}, {"page_id": -2, "html": ""}]

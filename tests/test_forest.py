@@ -69,12 +69,18 @@ def test_bootstraps_are_independent_poisson_draws(forest, table):
     assert np.abs(np.corrcoef(drawn) - np.eye(len(drawn))).max() < 0.12
 
 
-def test_small_blocks_that_split_frequent_names_give_the_same_trees(forest, table):
-    other = fit_forest(table.repartition(5), replace(SETTINGS, block_rows=500))
+def test_many_small_blocks_that_split_frequent_names_give_the_same_trees(forest, table, monkeypatch):
+    monkeypatch.setattr("formline.models.forest.MERGE_FAN_IN", 6)
+    other = fit_forest(table.repartition(5), replace(SETTINGS, block_rows=230))
     for name in ("column", "value", "weight", "total"):
         assert np.array_equal(getattr(forest.trees, name), getattr(other.trees, name))
 
 
+def test_huge_positions_give_the_same_splits(forest, table):
+    other = fit_forest(table.withColumn("position_race", F.col("position_race") * 2**24), SETTINGS)
+    assert np.array_equal(forest.trees.value, other.trees.value)
+
+
 def test_importances_find_the_inputs_that_matter(spark, forest):
     importances = forest.importances(spark).toPandas()
     assert set(importances.nlargest(4, "importance").slot) == {0, 7, 30, 41}
@@ -93,8 +99,15 @@ def test_a_forest_too_large_to_share_is_refused():
         ForestSettings(max_depth=20)
 
 
-def test_forest_beats_the_training_mean_on_held_out_seasons(result_of, small_tables):
-    scored, known = result_of("forest_scores", small_tables).to_pandas(), exact.design(small_tables)
+@pytest.fixture(scope="module")
+def results(start_query, small_tables) -> dict[str, pd.DataFrame]:
+    names = ["forest_scores", "forest_importances", "random_forest"]
+    running = [start_query(name, small_tables) for name in names]
+    return {name: query.result().to_pandas() for name, query in zip(names, running)}
+
+
+def test_forest_beats_the_training_mean_on_held_out_seasons(results, small_tables):
+    scored, known = results["forest_scores"], exact.design(small_tables)
     finishes = known.position_race[known.split == "train"]
     assert sorted(scored.row_id) == list(known.row_id[known.split == "test"])
     assert scored.score.between(finishes.min(), finishes.max()).all()
@@ -103,8 +116,14 @@ def test_forest_beats_the_training_mean_on_held_out_seasons(result_of, small_tab
     assert errors[0] < 0.95 * errors[1]
 
 
-def test_the_grid_place_is_the_most_important_input(result_of, small_tables):
-    terms = result_of("forest_importances", small_tables).to_pandas()
+def test_errors_by_season_are_those_of_the_scores(results):
+    scored, seasons = results["forest_scores"], results["random_forest"].query("split == 'test'")
+    error = np.average(seasons.mean_squared_error, weights=seasons.entries)
+    assert error == pytest.approx(((scored.score - scored.position_race) ** 2).mean())
+
+
+def test_the_grid_place_is_the_most_important_input(results, small_tables):
+    terms = results["forest_importances"]
     assert sorted(terms.slot) == list(range(exact.design(small_tables).width[0]))
     assert terms.term[terms.importance.idxmax()] == "position_quali"
 
@@ -112,7 +131,8 @@ def test_the_grid_place_is_the_most_important_input(result_of, small_tables):
 def test_every_model_picks_far_more_winners_than_chance(result_of, medium_tables):
     models, known = result_of("compare_models", medium_tables).to_pandas(), exact.design(medium_tables)
     held_out = known[known.split == "test"]
-    sizes = [len(known) - len(held_out), len(held_out), held_out.race_number.nunique(), np.ptp(held_out.race_number) + 1]
+    numbers = held_out.race_number
+    sizes = [len(known) - len(held_out), len(held_out), numbers.nunique(), np.ptp(numbers) + 1]
     assert sorted(models.model) == ["linear_regression", "logistic_regression", "random_forest"]
     assert (models[["train_rows", "test_rows", "events", "event_span"]] == sizes).all(axis=None)
     assert (models.hits > 2 * held_out.groupby("race_number").win.mean().sum()).all()

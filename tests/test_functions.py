@@ -16,7 +16,7 @@ CASES = {
     values.session_seconds: {"99999:99.999": 6000039.999, "DEL": 6000039.999, None: 6000039.999},
     values.decimal_number: {"12.5": 12.5, "-3": -3.0, "1.": None, ".5": None, "1e3": None, "NaN": None},
     values.without_null_markers: {"N/A": None, "": None, "na": "na", " NA": " NA"},
-    text.stripped: {"\xa0 a b \n": "a b", "\x85": "", "​a": "​a"},
+    text.stripped: {"\xa0 a b \n": "a b", "\x85": "", "\u200ba": "\u200ba"},
     text.plain_spaces: {"\xa0a\xa0b": " a b"},
     text.without_name_code: {"Ann LeeLEE": "Ann Lee", "AB": "", "A\U0001d419\U0001d419\U0001d419": "A"},
 }
@@ -54,7 +54,11 @@ PIECES = [
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_elements_are_those_that_a_full_parser_finds(html):
-    fields = {"texts": Each(Selector("p")), "links": Each(Selector("a"), "href"), "sizes": Each(Selector("td"), count="p")}
+    fields = {
+        "texts": Each(Selector("p")),
+        "links": Each(Selector("a"), attribute="href"),
+        "sizes": Each(Selector("td"), count="p"),
+    }
     container = brute_force.first(html, "div", "a b")
     assert read_page(html, Selector("div", "a b"), fields) == (
         container

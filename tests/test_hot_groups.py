@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from formline.catalog import find_queries
+from formline.operators import lines
 from formline.operators.aliases import with_standard_team
 from formline.operators.entries import entries_of
 from formline.operators.features import with_event_best_time
@@ -102,3 +103,8 @@ def test_queries_are_exact_when_most_groups_are_hot(spark, name, awkward_tables)
 def test_duels_are_the_same_when_line_ups_are_cut_into_pieces(spark, awkward_tables):
     tables = Tables(spark, awkward_tables)
     assert_matches_sql(duels_of(entries_of(tables.quali, tables.race), piece_size=1), TEAMMATE_DUELS, awkward_tables)
+
+
+def test_lines_keep_their_numbers_when_large_files_are_dealt_out(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(lines, "LARGE_FILE_BYTES", 1000)
+    assert_exact(find_queries()["csv_scan"](spark, awkward_tables).toArrow(), "csv_scan", awkward_tables)

@@ -17,6 +17,12 @@ from formline.stages.modelling_sql import SELECT_FEATURES
 from tests import exact_models as exact
 from tests.compare import assert_same_rows, run_sql
 
+QUERIES = [
+    *("linear_scores", "logistic_scores", "logistic_weights", "walk_forward_backtest", "tune_logistic_penalty"),
+    *("input_ablation", "win_calibration", "predict_upcoming_winners", "linear_regression", "logistic_regression"),
+    *("loss_probability", "driver_team_effects"),
+]
+
 
 @pytest.fixture(scope="module")
 def tables(small_tables) -> str:
@@ -24,7 +30,9 @@ def tables(small_tables) -> str:
 
 
 @pytest.fixture(scope="module")
-def frame(result_of, tables):
+def frame(start_query, result_of, tables):
+    for name in QUERIES:
+        start_query(name, tables)
     return lambda name, *order: result_of(name, tables).to_pandas().sort_values(list(order), ignore_index=True)
 
 
@@ -143,7 +151,8 @@ def test_errors_by_season_add_up_to_those_of_the_exact_models(frame, train):
         return np.average(seasons[error], weights=seasons.entries)
 
     chances = exact.win_chances(train, exact.logistic_weights(train))
-    assert overall("linear_regression", "mean_squared_error") == pytest.approx(exact.least_squared_error(train), rel=2e-4)
+    least_error = exact.least_squared_error(train)
+    assert overall("linear_regression", "mean_squared_error") == pytest.approx(least_error, rel=2e-4)
     assert overall("logistic_regression", "log_loss") == pytest.approx(exact.log_loss(train, chances), rel=1e-3)
 
 
@@ -156,7 +165,8 @@ def test_ratings_minimise_the_penalised_error(frame, tables):
     entries = run_sql(BUILD_FEATURES, tables).to_pandas()
     matrix = pd.get_dummies(entries[["driver", "team"]], dtype=float)
     mean, indicators = entries.position_race.mean(), matrix.to_numpy()
-    effects = np.linalg.solve(indicators.T @ indicators + np.eye(matrix.shape[1]), indicators.T @ (entries.position_race - mean))
+    penalised = indicators.T @ indicators + np.eye(matrix.shape[1])
+    effects = np.linalg.solve(penalised, indicators.T @ (entries.position_race - mean))
     rated = frame("driver_team_effects", "kind", "name")
     assert list(rated.kind + "_" + rated.name) == list(matrix.columns)
     assert list(rated.entries) == list(matrix.sum())

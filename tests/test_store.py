@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from formline.operators.merge import replace_keys
+from formline.operators.merge import bucket_of, replace_keys
+from formline.sources.scratch import ScratchTable
 from formline.sources.store import Store
 from tests.compare import assert_same_rows
 
@@ -48,3 +49,19 @@ def test_replacing_keys_rewrites_only_their_partitions(spark, store):
         replace_keys(load, "notes", changes.select("id", "season"), changes.dropna(), "season")
     assert_same_rows(store.read("notes"), [(1, 1, "kept"), (2, 2, "new"), (3, 2, "kept"), (5, 4, "added")])
     assert store.snapshot().folders("notes", [1]) == untouched
+
+
+def test_a_table_cannot_be_updated_by_another_partitioning(spark, store):
+    with store.load() as load:
+        load.replace("numbers", spark.range(9), bucket_of("id", 2))
+    with pytest.raises(ValueError, match="is stored by"), store.load() as load:
+        replace_keys(load, "numbers", spark.range(3), spark.range(3), bucket_of("id", 4))
+
+
+def test_a_scratch_table_keeps_only_its_latest_rows(spark):
+    table = ScratchTable()
+    first = table.update(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    assert all(file.exists() for file in files)
+    assert ids(table.update(first.where("id > 0"))) == [1, 2]
+    assert not any(file.exists() for file in files)
