@@ -11,19 +11,36 @@ from formline.models.forest import DEFAULT_FOREST, ForestSettings
 from formline.operators.pages import DEFAULT_MARKUP, SiteMarkup
 from formline.plans.entries import run_validation
 from formline.plans.feature_updates import run_season_append
-from formline.plans.features import run_feature_build, run_pages_to_features
+from formline.plans.features import run_feature_build, run_pages_to_features, typed_results
 from formline.plans.ingest import run_ingest
 from formline.plans.ingest_updates import run_backfill, run_crawl_merge
 from formline.plans.training import HIT_RATES, run_file_analysis, run_prediction, run_training
-from formline.rules import FIRST_TEST_SEASON, SEASONS
+from formline.rules import FIRST_TEST_SEASON, KINDS, SEASONS
 from formline.session import build_session
 from formline.sources.store import Store
 from formline.sources.tables import Tables
 from formline.sources.team_names import grand_prix_aliases
+from formline.streaming.crawl import fetch_health_job, race_pages_job
+from formline.streaming.files import file_loads_job
+from formline.streaming.results import driver_form_job, entries_job, team_dnfs_job
+from formline.streaming.runner import drain, read_arrivals
+
+# The streaming jobs that need nothing but their streams, and the tables that they read.
+STREAMS = {
+    "race-pages": (race_pages_job, ["page_fetches"]),
+    "fetch-health": (fetch_health_job, ["page_fetches"]),
+    "file-loads": (file_loads_job, ["result_files"]),
+    "entries": (entries_job, ["quali_results", "race_results"]),
+    "driver-form": (driver_form_job, ["race_results"]),
+    "team-dnfs": (team_dnfs_job, ["race_results"]),
+}
 
 OPTIONS = {
     "--tables": {"required": True, "help": "folder of input tables"},
     "--output": {"required": True, "help": "folder of the job's output tables"},
+    "--ingested": {"help": "take the results from this output folder of an ingest instead of --tables"},
+    "--landing": {"required": True, "help": "folder with a subfolder of arriving Parquet files per table"},
+    "--every": {"help": "keep running with a batch at this interval; by default stop when caught up"},
     "--files": {"required": True, "help": "folder of quali*.csv and race*.csv files"},
     "--aliases": {"help": "Parquet table of team aliases; by default the built-in grand-prix names"},
     "--seasons": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "default": (SEASONS[0], SEASONS[-1])},
@@ -35,8 +52,10 @@ OPTIONS = {
     "--max-depth": {"type": int, "default": DEFAULT_FOREST.max_depth},
     "--save": {"help": "new folder to write the rows to as Parquet, instead of showing the first ones"},
     "name": {},
+    "job": {"choices": list(STREAMS)},
 }
 _TABLE_JOB = ["--tables", "--output"]
+_RESULT_JOB = [*_TABLE_JOB, "--ingested"]
 _PAGE_JOB = [*_TABLE_JOB, "--seasons", "--table-class", "--link-class"]
 _MODELS = ["--first-test-season", "--trees", "--max-depth"]
 
@@ -49,6 +68,13 @@ def _model_settings(args: Namespace) -> tuple[int, ForestSettings]:
     return args.first_test_season, ForestSettings(trees=args.trees, max_depth=args.max_depth)
 
 
+def _results(tables: Tables, args: Namespace) -> list[DataFrame]:
+    if not args.ingested:
+        return [tables.quali, tables.race]
+    ingested = Store(tables.spark, args.ingested).snapshot()
+    return [typed_results(ingested, kind) for kind in KINDS]
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn stored pages into the qualifying and race tables."""
     tables = Tables(spark, args.tables)
@@ -71,20 +97,20 @@ def merge_crawl(spark: SparkSession, args: Namespace) -> None:
 def validate(spark: SparkSession, args: Namespace) -> None:
     """List the result rows that form no entry."""
     tables = Tables(spark, args.tables)
-    refused = run_validation(tables.quali, tables.race, Store(spark, args.output), args.strict)
+    refused = run_validation(*_results(tables, args), Store(spark, args.output), args.strict)
     refused.groupBy("kind", "reason").count().show()
 
 
 def features(spark: SparkSession, args: Namespace) -> None:
     """Build the feature table from the result tables."""
     tables = Tables(spark, args.tables)
-    run_feature_build(tables.quali, tables.race, tables.aliases, Store(spark, args.output))
+    run_feature_build(*_results(tables, args), tables.aliases, Store(spark, args.output))
 
 
 def append_seasons(spark: SparkSession, args: Namespace) -> None:
     """Add the features of new seasons to those that this command stored before."""
     tables = Tables(spark, args.tables)
-    run_season_append(tables.quali, tables.race, tables.aliases, Store(spark, args.output))
+    run_season_append(*_results(tables, args), tables.aliases, Store(spark, args.output))
 
 
 def pages_to_features(spark: SparkSession, args: Namespace) -> None:
@@ -96,7 +122,7 @@ def pages_to_features(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Compare the three models on the result tables."""
     tables, store = Tables(spark, args.tables), Store(spark, args.output)
-    run_training(tables.quali, tables.race, tables.aliases, store, *_model_settings(args)).read(HIT_RATES).show()
+    run_training(*_results(tables, args), tables.aliases, store, *_model_settings(args)).read(HIT_RATES).show()
 
 
 def analyse_files(spark: SparkSession, args: Namespace) -> None:
@@ -108,10 +134,20 @@ def analyse_files(spark: SparkSession, args: Namespace) -> None:
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Predict the winners of the races that are still to come."""
     tables = Tables(spark, args.tables)
-    predicted = run_prediction(tables.quali, tables.race, tables.aliases, Store(spark, args.output))
+    predicted = run_prediction(*_results(tables, args), tables.aliases, Store(spark, args.output))
     predicted.read("predictions").where("is_pick").show(truncate=False)
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep tables current from arriving rows; resumes where it stopped."""
+    job, names = STREAMS[args.job]
+    writer = job(*(read_arrivals(spark, name, f"{args.landing}/{name}") for name in names), Store(spark, args.output))
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        drain(writer)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run any query by its name."""
     queries = find_queries()
@@ -136,13 +172,14 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     ingest: [*_PAGE_JOB, "--strict"],
     backfill: _PAGE_JOB,
     merge_crawl: _PAGE_JOB,
-    validate: [*_TABLE_JOB, "--strict"],
-    features: _TABLE_JOB,
-    append_seasons: _TABLE_JOB,
+    validate: [*_RESULT_JOB, "--strict"],
+    features: _RESULT_JOB,
+    append_seasons: _RESULT_JOB,
     pages_to_features: _PAGE_JOB,
-    train: _TABLE_JOB + _MODELS,
+    train: _RESULT_JOB + _MODELS,
     analyse_files: ["--files", "--aliases", "--output", *_MODELS],
-    predict: _TABLE_JOB,
+    predict: _RESULT_JOB,
+    stream: ["job", "--landing", "--output", "--every"],
     query: ["name", "--tables", "--save"],
     table: ["name", "--output", "--save"],
 }

@@ -3,7 +3,6 @@
 import pickle
 import sys
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +12,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class Sums(NamedTuple):
-    """The log loss, its gradient, and the Hessian's rows of the intercept and the numeric inputs."""
-
-    loss: float
-    gradient: np.ndarray
-    curvature: np.ndarray
-
-    def plus(self, other: "Sums") -> "Sums":
-        return Sums(self.loss + other.loss, self.gradient + other.gradient, self.curvature + other.curvature)
-
-
 def pack(numeric: list[str], slots: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch of rows as one ``block`` of ready-made arrays, so that a pass converts no rows."""
     for batch in batches:
@@ -35,7 +23,8 @@ def pack(numeric: list[str], slots: list[str], batches: Iterable[pa.RecordBatch]
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def evaluate(weights: np.ndarray, dense_count: int, blocks: Iterable[bytes]) -> Iterator[Sums]:
+def evaluate(weights: np.ndarray, dense_count: int, blocks: Iterable[bytes]) -> Iterator[tuple]:
+    """The log loss, its gradient, and the Hessian's rows of the intercept and the numeric inputs."""
     loss, sums = 0.0, np.zeros((1 + dense_count, len(weights)))
     for label, dense, used, index in map(pickle.loads, blocks):
         margin = weights[:dense_count] @ dense + np.where(used > 0, weights[used], 0)[index].sum(axis=0)
@@ -46,4 +35,8 @@ def evaluate(weights: np.ndarray, dense_count: int, blocks: Iterable[bytes]) ->
         by_slot = np.array([sum(np.bincount(each, amount, len(used)) for each in index) for amount in amounts])
         sums[:, used] += by_slot * (used > 0)
         sums[:, :dense_count] += amounts @ dense.T
-    yield Sums(loss, sums[0], sums[1:])
+    yield loss, sums[0], sums[1:]
+
+
+def add(left: tuple, right: tuple) -> tuple:
+    return tuple(one + other for one, other in zip(left, right))

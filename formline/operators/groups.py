@@ -21,7 +21,7 @@ MAX_BROADCAST_KEYS = 100_000
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "50000"))
 
 
 def reduce_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -66,22 +66,27 @@ class Snapshot:
         return table in self._manifest["tables"]
 
     def partitioning(self, table: str) -> str | None:
-        return self._manifest["tables"][table]["partition_by"]
+        return self._layout(table)["partition_by"]
 
     def folders(self, table: str, partitions: Iterable[int] | None = None) -> list[str]:
         """The folders that hold the files of a table, or of some of its partitions."""
-        parts, wanted = self._manifest["tables"][table]["parts"], self._parts_holding(table, partitions)
+        parts, wanted = self._layout(table)["parts"], self._parts_holding(table, partitions)
         return [f"{self._folder}/{table}/{name}" for part in wanted for name in parts.get(part, [])]
 
     def read(self, table: str, partitions: Iterable[int] | None = None) -> DataFrame:
-        layout = self._manifest["tables"][table]
+        layout = self._layout(table)
         reader = self._spark.read.format(layout["format"]).options(**FORMAT_OPTIONS[layout["format"]])
         return reader.schema(StructType.fromJson(layout["schema"])).load(self.folders(table, partitions))
 
+    def _layout(self, table: str) -> dict:
+        if not self.has(table):
+            raise LookupError(f"{self._folder} has no table {table!r}, only {sorted(self._manifest['tables'])}.")
+        return self._manifest["tables"][table]
+
     def _parts_holding(self, table: str, partitions: Iterable[int] | None) -> list[str]:
         """A table without partitions is always read and replaced as a whole."""
         if partitions is None or self.partitioning(table) is None:
-            return list(self._manifest["tables"][table]["parts"])
+            return list(self._layout(table)["parts"])
         return [str(partition) for partition in partitions]
 
 
@@ -110,7 +115,7 @@ class Load(Snapshot):
         """Add the table's columns of ``rows`` to it. A table that is new becomes plain Parquet."""
         if not self.has(table):
             self.declare(table, rows.schema)
-        layout = self._manifest["tables"][table]
+        layout = self._layout(table)
         rows = rows.select(*(field["name"] for field in layout["schema"]["fields"]))
         name = f"{self.version:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder}/{table}/{name}"
@@ -130,7 +135,7 @@ class Load(Snapshot):
     def replace_partitions(self, table: str, rows: DataFrame, partitions: Iterable[int]) -> None:
         """Make ``rows`` the content of these partitions. The files of the others stay as they are."""
         for part in self._parts_holding(table, partitions):
-            self._manifest["tables"][table]["parts"].pop(part, None)
+            self._layout(table)["parts"].pop(part, None)
         self.append(table, rows)
 
 
