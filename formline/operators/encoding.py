@@ -11,13 +11,14 @@ from dataclasses import asdict, dataclass
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from formline.functions.values import flag
 from formline.operators.aliases import with_standard_team
 from formline.operators.ordering import with_row_number
 from formline.rules import EVENT_KEY, FIRST_TEST_SEASON
 from formline.session import in_parallel
+from formline.sources.scratch import materialize
 from formline.sources.store import Load, Snapshot
 
 # The first slots hold these columns; one slot per name follows, field after field.
@@ -133,14 +134,21 @@ class Encoding:
         return cls(Scaling(**saved.marks["scaling"]), Vocabulary(saved.read("levels"), saved.marks["indicators"]))
 
 
-def input_vector(width: int, numeric: Sequence[str] = NUMERIC_INPUTS, slots: Sequence[str] = SLOT_COLUMNS) -> Column:
-    """An encoded row as a sparse MLlib vector.
+def with_input_vector(
+    rows: DataFrame, width: int, numeric: Sequence[str] = NUMERIC_INPUTS, slots: Sequence[str] = SLOT_COLUMNS
+) -> DataFrame:
+    """Add ``inputs``, each encoded row as a sparse MLlib vector. The result is cheap to read again.
 
-    ``from_json`` is the one built-in function that can make a sparse vector, which keeps this in the JVM.
+    No built-in function makes a sparse vector, but Parquet holds one as a plain struct. So that struct
+    is written and read back as a vector, which keeps the work in the JVM.
     """
     indices = F.array_compact(F.array(*map(F.lit, range(len(numeric))), *slots))
     values = F.slice(F.array(*numeric, *(F.lit(1.0) for _ in slots)), 1, F.size(indices))
     sparse = F.struct(
-        F.lit(0).alias("type"), F.lit(width).alias("size"), indices.alias("indices"), values.alias("values")
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(width).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
     )
-    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType([*rows.schema, StructField("inputs", VectorUDT())])
+    return materialize(rows.withColumn("inputs", sparse), read_as=schema)

@@ -1,6 +1,6 @@
 """The models' inputs: scaled, encoded, assembled and split by season."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from formline.operators.encoding import (
     SLOT_COLUMNS,
     Encoding,
     Vocabulary,
-    input_vector,
     is_training,
     split_name,
+    with_input_vector,
 )
 from formline.operators.entries import entries_of
 from formline.operators.features import entry_features, timed_entries, with_event_best_time, with_quali_delta
@@ -67,10 +67,10 @@ def design_of(tables: Tables) -> Design:
 
 def run_design_export(design: Design, store: Store) -> Snapshot:
     """Publish ``train`` and ``test`` with one MLlib vector of ``inputs`` per row, and ``slot_names``."""
-    vector = input_vector(design.width)
+    assembled = replace(design, rows=with_input_vector(design.rows, design.width))
     return store.publish(
-        train=design.train.withColumn("inputs", vector),
-        test=design.test.withColumn("inputs", vector),
+        train=assembled.train,
+        test=assembled.test,
         slot_names=design.encoding.vocabulary.terms().select("slot", "term"),
     )
 

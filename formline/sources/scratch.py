@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from formline.sources.filesystem import FileSystem
 
@@ -33,7 +34,7 @@ class ScratchTable:
     def __init__(self):
         self._own_folder = None
 
-    def update(self, rows: DataFrame) -> DataFrame:
+    def update(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
         """Write ``rows``, which may derive from the last update, then remove that and read the new rows."""
         spark = rows.sparkSession
         folder = work_folder(spark, "step")
@@ -43,15 +44,15 @@ class ScratchTable:
         if self._own_folder:
             files.remove(self._own_folder)
         self._own_folder = folder
-        return spark.read.schema(rows.schema).parquet(folder)
+        return spark.read.schema(read_as or rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, through a Parquet table.
 
     Later readers scan only the columns that they need, and Spark plans joins by the measured size.
     """
-    return ScratchTable().update(rows)
+    return ScratchTable().update(rows, read_as)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formline.models.weights import log_loss
 from formline.operators import picks
 from formline.operators.aliases import with_standard_team
-from formline.operators.encoding import NAME_FIELDS, SLOT_COLUMNS, Scaling, Vocabulary, input_vector, split_name
+from formline.operators.encoding import NAME_FIELDS, SLOT_COLUMNS, Scaling, Vocabulary, split_name, with_input_vector
 from formline.operators.entries import entries_of
 from formline.operators.features import with_quali_delta
 from formline.operators.tips import standing_tips
@@ -43,7 +43,7 @@ def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry's input vector, as one row per slot that it stores."""
     design = design_of(Tables(spark, tables_dir))
-    vectors = design.rows.select("row_id", F.unwrap_udt(input_vector(design.width)).alias("vector"))
+    vectors = with_input_vector(design.rows, design.width).select("row_id", F.unwrap_udt("inputs").alias("vector"))
     stored = vectors.select("row_id", F.inline(F.arrays_zip("vector.indices", "vector.values")))
     return stored.toDF("row_id", "slot", "value")
 
