@@ -1,6 +1,7 @@
 """The few file operations that Spark has no function for, on any file system that it can use."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,13 @@ class FileSystem:
         finally:
             stream.close()
 
-    def remove(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)
-
-    def remove_at_exit(self, folder: str) -> None:
-        self._system.deleteOnExit(self._path(folder))
+    def make_temporary(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """A new folder that goes when the application ends, and a function that removes it sooner."""
+        folder = f"{parent}/step-{uuid.uuid4().hex}"
+        made = self._path(folder)
+        self._system.mkdirs(made)
+        self._system.deleteOnExit(made)
+        return folder, lambda: self._system.delete(made, True)
 
     def publish(self, file: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""

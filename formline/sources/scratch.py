@@ -32,18 +32,16 @@ class ScratchTable:
     """A Parquet table in a folder of its own making, which it removes when the application ends."""
 
     def __init__(self):
-        self._own_folder = None
+        self._remove_previous = lambda: None
 
     def update(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
         """Write ``rows``, which may derive from the last update, then remove that and read the new rows."""
         spark = rows.sparkSession
-        folder = work_folder(spark, "step")
-        rows.write.parquet(folder)
-        files = FileSystem(spark, folder)
-        files.remove_at_exit(folder)
-        if self._own_folder:
-            files.remove(self._own_folder)
-        self._own_folder = folder
+        shared = shared_folder(spark)
+        folder, remove = FileSystem(spark, shared).make_temporary(shared)
+        rows.write.parquet(folder, mode="append")
+        self._remove_previous()
+        self._remove_previous = remove
         return spark.read.schema(read_as or rows.schema).parquet(folder)
 
 
