@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.arrays import run_bounds
-from formline.llm.runtime import chunk_slices, map_batches, ship_library, stored
+from formline.llm.runtime import chunk_slices, map_batches, stored
+from formline.sources.shipping import ship_library
 
 SCHEMA = "kind string, address bigint, payload binary"
 

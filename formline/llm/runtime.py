@@ -1,13 +1,8 @@
 """How the operators run on a cluster: their code on the executors, bounded batches, stored steps."""
 
-import io
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.llm.arrays import run_bounds
-from formline.sources.filesystem import FileSystem
-from formline.sources.scratch import ScratchTable, work_folder
+from formline.sources.scratch import ScratchTable
+from formline.sources.shipping import ship_library
 
 CHUNK_BYTES = 2 << 20
 # Every row counts for at least this much, so that a chunk of empty texts is bounded too.
@@ -30,24 +25,6 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_shipping = threading.Lock()
-_shipped_to = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that they need not have it installed."""
-    with _shipping:
-        if spark.sparkContext in _shipped_to:
-            return
-        package, content = Path(__file__).parents[1], io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        file = f"{work_folder(spark, 'formline')}.zip"
-        FileSystem(spark, file).publish(file, content.getvalue())
-        spark.sparkContext.addPyFile(file)
-        _shipped_to.add(spark.sparkContext)
-
 
 @contextmanager
 def _step_settings(spark: SparkSession) -> Iterator[None]:
