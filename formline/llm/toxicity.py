@@ -189,7 +189,7 @@ def _candidates(counts: DataFrame, toxic_share: float, max_terms: int) -> list:
 
 
 def _vote(batches: Iterable[pa.RecordBatch], candidates: Lexicon) -> Iterator[pa.RecordBatch]:
-    """Each toxic example names the terms of its two strongest words.
+    """Each toxic example names the terms of its two strongest words, and of any half as strong as the first.
 
     This drops the ordinary words that look toxic only because a toxic document was copied many times.
     """
@@ -201,7 +201,8 @@ def _vote(batches: Iterable[pa.RecordBatch], candidates: Lexicon) -> Iterator[pa
         for start, end in pairwise(words.bounds):
             own = words.word[start:end]
             if len(own := np.unique(own[strengths[own] > 0])):
-                named[own[strengths[own] >= np.sort(strengths[own])[-2:][0]]] = True
+                leading = np.sort(strengths[own])[-2:]
+                named[own[strengths[own] >= min(leading[0], leading[-1] / 2)]] = True
         yield pa.record_batch({"term": np.unique(term[named[word]])})
 
 
