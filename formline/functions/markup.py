@@ -7,6 +7,8 @@ neither elements nor text.
 
 import re
 import sys
+from bisect import bisect
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -21,6 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSES_NOTHING = "/"
+_FIRST_TAGS = 512
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: (?i: (script|style) (?=[\s/>]) {_INSIDE_TAG} > .*? (?: </\1\s*> | \Z ) )  # hidden element
@@ -48,32 +51,50 @@ class Each(NamedTuple):
     count: str | None = None
 
 
-def _element_ends(tags: list[str]) -> list[int]:
-    """For the place of each start tag, the place of the tag that closes its element."""
-    ends, open_names, open_places = [len(tags)] * len(tags), [], []
-    for place, tag in enumerate(tags):
-        if tag in _VOID_TAGS:
-            ends[place] = place
-        elif tag[0] != "/":
-            open_names.append(tag)
-            open_places.append(place)
-        elif open_names and ((name := tag[1:]) == open_names[-1] or name in open_names):
-            ends[open_places.pop()] = place
-            while open_names.pop() != name:
-                ends[open_places.pop()] = place
-    return ends
-
-
 class _Page:
-    """A page as a sequence of tags. An element is known by the place of its start tag."""
+    """A page as a sequence of tags, read only as far as needed. An element is known by the place of its start tag."""
 
     def __init__(self, html: str):
-        # Splitting gives the pattern's three groups and then the text that follows, match after match.
-        pieces = _MARKUP.split(html)
-        self.tags = [tag.lower() if tag else _CLOSES_NOTHING for tag in pieces[2::4]]
-        self.attributes = pieces[3::4]
-        self.texts = [unescape(text) if "&" in text else text for text in pieces[4::4]]
-        self.ends = _element_ends(self.tags)
+        self.tags, self.attributes, self.texts = [], [], []
+        # For each closed element, the place of the tag that closes it.
+        self.ends: dict[int, int] = {}
+        self._unread, self._open, self._open_by_name = html, [], defaultdict(int)
+
+    def read_on(self) -> bool:
+        """Read about as many tags again as so far. False if the page had ended."""
+        if self._unread is None:
+            return False
+        first = len(self.tags)
+        # Splitting gives the text before a match and then the pattern's three groups, match after match.
+        pieces = _MARKUP.split(self._unread, maxsplit=_FIRST_TAGS + first)
+        self._unread = pieces.pop() if len(pieces) > 4 * (_FIRST_TAGS + first) else None
+        self.tags += [tag.lower() if tag else _CLOSES_NOTHING for tag in pieces[2::4]]
+        self.attributes += pieces[3::4]
+        self.texts += pieces[::4]
+        self._match_tags(first)
+        return True
+
+    def _match_tags(self, first: int) -> None:
+        tags, ends, open_places, open_by_name = self.tags, self.ends, self._open, self._open_by_name
+        for place, tag in enumerate(tags[first:], first):
+            if tag in _VOID_TAGS:
+                ends[place] = place
+            elif tag[0] != "/":
+                open_places.append(place)
+                open_by_name[tag] += 1
+            elif open_by_name[name := tag[1:]]:
+                closed = None
+                while closed != name:
+                    closed = tags[start := open_places.pop()]
+                    ends[start] = place
+                    open_by_name[closed] -= 1
+
+    def first(self, selector: Selector) -> int | None:
+        """The first selected element, with the page read up to its end."""
+        found, searched = [], 0
+        while not (found and found[0] in self.ends) and self.read_on():
+            found, searched = found or self.find(selector, searched, len(self.tags)), len(self.tags)
+        return found[0] if found else None
 
     def find(self, selector: Selector, start: int, end: int) -> list[int]:
         tags, (wanted, css_class) = self.tags[start:end], selector
@@ -87,19 +108,22 @@ class _Page:
         return unescape(values[wanted]) if wanted in values else None
 
     def values(self, each: Each, parent: int) -> list:
-        places = self.find(each.selector, parent + 1, self.ends[parent])
+        last = self.ends.get(parent, len(self.tags))
+        spans = [(place, self.ends.get(place, last)) for place in self.find(each.selector, parent + 1, last)]
         if each.attribute:
-            return [self.attribute(place, each.attribute) for place in places]
+            return [self.attribute(place, each.attribute) for place, _ in spans]
         if each.count:
-            return [self.tags[place + 1 : self.ends[place]].count(each.count) for place in places]
-        return ["".join(self.texts[place : self.ends[place]]) for place in places]
+            counted = self.find(Selector(each.count), parent + 1, last)
+            return [bisect(counted, end) - bisect(counted, place) for place, end in spans]
+        texts = [unescape(text) if "&" in text else text for text in self.texts[parent + 1 : last + 1]] if spans else []
+        return ["".join(texts[place - parent : end - parent]) for place, end in spans]
 
 
 def read_page(html: str | None, container: Selector, fields: dict[str, Each]) -> dict[str, list] | None:
     """The ``fields`` of the first ``container`` element of one page, or None without one."""
     page = _Page(html or "")
-    found = page.find(container, 0, len(page.tags))
-    return {name: page.values(each, found[0]) for name, each in fields.items()} if found else None
+    found = page.first(container)
+    return None if found is None else {name: page.values(each, found) for name, each in fields.items()}
 
 
 def extract(html: Column, container: Selector, **fields: Each) -> Column:

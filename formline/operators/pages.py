@@ -46,6 +46,12 @@ class SiteMarkup:
 
 
 DEFAULT_MARKUP = SiteMarkup()
+# The classes on the results pages of the grand-prix world championship.
+GRAND_PRIX_MARKUP = SiteMarkup(
+    table_class="f1-table f1-table-with-data w-full",
+    link_class="underline underline-offset-normal decoration-1 decoration-greyLight hover:decoration-brand-primary",
+)
+MARKUP_PRESETS = {"default": DEFAULT_MARKUP, "grand-prix": GRAND_PRIX_MARKUP}
 
 
 def link_fields(links: Selector) -> dict[str, Each]:
@@ -82,6 +88,11 @@ def index_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("url").endswith(f"/{urls.INDEX_PAGE}"))
 
 
+def season_fetches(fetches: DataFrame, seasons: Sequence[int]) -> DataFrame:
+    """The fetches whose URL can lie under one of these seasons, so that no other page is parsed."""
+    return fetches.where(F.col("url").rlike(f"/(?:{'|'.join(map(str, seasons))})/"))
+
+
 def season_indexes(sites: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """The index page wanted for every site and season."""
     wanted = sites.withColumn("season", F.explode(F.lit(list(seasons)).cast("array<int>")))
@@ -109,9 +120,12 @@ def named_links(pages: DataFrame, page_key: list[str]) -> DataFrame:
 
 def calendar(sites: DataFrame, pages: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """The events that each season's current index lists, in order, with the URLs of their pages."""
-    indexes = season_indexes(sites, seasons).join(
-        index_fetches(pages).select(F.col("url").alias("index_url"), *LINKS), "index_url"
-    )
+    return listed_events(season_indexes(sites, seasons), pages)
+
+
+def listed_events(indexes: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``calendar`` of some of the ``season_indexes``."""
+    indexes = indexes.join(index_fetches(pages).select(F.col("url").alias("index_url"), *LINKS), "index_url")
     race_url = urls.season_url(F.col("base_url"), F.col("season"), F.col("href"))
     return named_links(indexes, ["site_id", "base_url", "season"]).select(
         "site_id",
@@ -141,6 +155,11 @@ def complete_events(events: DataFrame, pages: DataFrame) -> DataFrame:
     return with_page_cells(with_page_cells(events, pages, QUALI), pages, RACE)
 
 
+def without_header(cells: Column | str, width: Column | int) -> Column:
+    """The cells after the first row."""
+    return F.slice(cells, width + 1, F.size(cells))
+
+
 def data_row_count(cell_count: Column, width: Column | int) -> Column:
     """How many whole rows follow the header."""
     return F.greatest(F.floor(cell_count / width).cast("int") - 1, F.lit(0))

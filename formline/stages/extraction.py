@@ -89,10 +89,9 @@ def normalize_nbsp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skip_header_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cells of each race page that are skipped as its header, and how many rows follow them."""
-    rows = page_ops.data_row_count(F.size("cells"), urls.RACE_WIDTH).alias("data_rows")
+    """The cells of each race page that follow its header."""
     pages = _race_pages(Tables(spark, tables_dir)).where("has_table")
-    return pages.select("url", F.slice("cells", 1, urls.RACE_WIDTH).alias("header"), rows)
+    return pages.select("url", page_ops.without_header("cells", urls.RACE_WIDTH).alias("cells"))
 
 
 def cells_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

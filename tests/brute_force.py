@@ -241,7 +241,7 @@ class Pages:
         return [(*row, row[-1].replace("\xa0", " ")) for row in self.html_cells()]
 
     def skip_header_cells(self):
-        return [(url, cells_of(table)[:7], len(folded(table, 7))) for url, table in self._race_tables()]
+        return [(url, cells_of(table)[7:]) for url, table in self._race_tables()]
 
     def cells_to_rows(self):
         for url, table in self._race_tables():

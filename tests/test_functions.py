@@ -1,11 +1,14 @@
 """Scalar expressions on their edge cases, and the HTML reader against the standard library's parser."""
 
+import time
+from unittest.mock import patch
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from formline.functions import text, urls, values
+from formline.functions import markup, text, urls, values
 from formline.functions.markup import Each, Selector, read_page
 from tests import brute_force
 
@@ -52,15 +55,17 @@ PIECES = [
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
-def test_elements_are_those_that_a_full_parser_finds(html):
+@given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), st.sampled_from([1, 3, 512]))
+def test_elements_are_those_that_a_full_parser_finds(html, first_tags):
     fields = {
         "texts": Each(Selector("p")),
         "links": Each(Selector("a"), attribute="href"),
         "sizes": Each(Selector("td"), count="p"),
     }
     container = brute_force.first(html, "div", "a b")
-    assert read_page(html, Selector("div", "a b"), fields) == (
+    with patch.object(markup, "_FIRST_TAGS", first_tags):
+        found = read_page(html, Selector("div", "a b"), fields)
+    assert found == (
         container
         and {
             "texts": [element.text for element in container.all("p")],
@@ -74,3 +79,14 @@ def test_elements_are_those_that_a_full_parser_finds(html):
 def test_the_end_of_a_cut_off_page_closes_everything(ending):
     found = read_page(f"<div><p>one<p>two{ending}", Selector("div"), {"texts": Each(Selector("p"))})
     assert found == {"texts": ["onetwo", "two"]}
+
+
+@pytest.mark.parametrize(
+    "html",
+    ["<div>" + "<li></b>" * 40_000 + "<p>found", "<div><p>found</div>" + "<i>&amp;</i>" * 2_000_000],
+    ids=["unclosed and stray tags", "long after the container"],
+)
+def test_untidy_and_long_pages_are_read_quickly(html):
+    started = time.thread_time()
+    assert read_page(html, Selector("div"), {"texts": Each(Selector("p"))}) == {"texts": ["found"]}
+    assert time.thread_time() - started < 1
