@@ -8,9 +8,8 @@ from formline.operators.entries import stack_kinds
 from formline.sources.scratch import materialize
 from formline.sources.tables import Tables
 
-# A suggestion's score is this much wording and the rest shared seats; weaker ones are not worth reading.
+# A suggestion's score is this much wording and the rest shared seats.
 WORDING_SHARE = 0.6
-MIN_SUGGESTION_SCORE = 0.2
 
 
 def with_coverage(names: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -26,12 +25,13 @@ def with_coverage(names: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def suggest_aliases(results: DataFrame, aliases: DataFrame) -> DataFrame:
+def suggest_aliases(results: DataFrame, aliases: DataFrame, min_score: float = 0.0) -> DataFrame:
     """Ranked standard names for the teams in ``results`` that the dictionary does not know.
 
     Names are never compared in pairs. Each clue, either a word or a seat (a driver with a car number
     in a season), points to the one team that holds most of its sightings, if any does. So an engine
     maker or a common word points nowhere. An unknown name then counts the votes of its own clues.
+    One without any suggestion of ``min_score`` or more gets a single row with a null ``suggested_name``.
     """
     sightings = materialize(
         results.where(F.col("team").isNotNull())
@@ -56,23 +56,16 @@ def suggest_aliases(results: DataFrame, aliases: DataFrame) -> DataFrame:
     by_seats = _votes(seats, nearby_seats, ["driver", "car_number", "season"], "seats", count_undecided=True)
     score = WORDING_SHARE * F.col("words_share") + (1 - WORDING_SHARE) * F.col("seats_share")
     best_first = Window.partitionBy("raw_name").orderBy(F.desc("score"), "suggested_name")
-    return (
+    suggestions = (
         by_wording.join(by_seats, ["raw_name", "suggested_name", "in_dictionary"], "full")
         .fillna(0)
         .withColumn("score", score)
-        .where((F.col("score") >= MIN_SUGGESTION_SCORE) & (F.col("suggested_name") != F.col("raw_name")))
-        .join(names.select("raw_name", "result_rows"), "raw_name")
-        .select(
-            "raw_name",
-            "result_rows",
-            F.row_number().over(best_first).alias("rank"),
-            "suggested_name",
-            "in_dictionary",
-            "shared_words",
-            "shared_seats",
-            "score",
-        )
+        .where((F.col("score") >= min_score) & (F.col("suggested_name") != F.col("raw_name")))
     )
+    evidence = ["shared_words", "shared_seats", "score"]
+    every_name = names.where(~F.col("listed")).join(suggestions, "raw_name", "left").fillna(0, evidence)
+    rank = F.row_number().over(best_first).alias("rank")
+    return every_name.select("raw_name", "result_rows", rank, "suggested_name", "in_dictionary", *evidence)
 
 
 def _votes(clues: DataFrame, sightings: DataFrame, clue: list[str], name: str, count_undecided: bool) -> DataFrame:

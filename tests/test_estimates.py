@@ -12,6 +12,7 @@ from formline.operators.aliases import lineages
 from formline.operators.intervals import with_share_interval
 from formline.plans.profiles_sql import QUALIFYING_GAPS
 from formline.plans.teams import suggest_aliases
+from formline.plans.teams_sql import TEAM_NAME_COVERAGE
 from formline.plans.tips_sql import TIP_HIT_RATES
 from formline.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -73,6 +74,15 @@ def test_suggestions_recover_aliases_that_were_taken_out(spark, medium_tables):
     assert sum(first_choice.get(raw) == standard for raw, standard in findable) >= 0.85 * len(findable)
 
 
+def test_every_unknown_team_name_gets_ranked_candidates_or_a_null(result_of, medium_tables):
+    candidates = result_of("team_alias_candidates", medium_tables).to_pandas().sort_values("rank")
+    unknown = run_sql(f"SELECT raw_name, result_rows FROM ({TEAM_NAME_COVERAGE}) WHERE coverage = 'unknown'", medium_tables)
+    assert_same_rows(candidates.query("rank == 1")[["raw_name", "result_rows"]].values.tolist(), unknown)
+    for _, own in candidates.groupby("raw_name"):
+        assert list(own["rank"]) == list(range(1, len(own) + 1)) and own.score.is_monotonic_decreasing
+        assert own.suggested_name.notna().all() or (len(own), own.score.sum()) == (1, 0)
+
+
 def test_long_chains_and_loops_are_followed_to_their_end(spark):
     chain = [(f"chain {step}", f"chain {step + 1}") for step in range(70)]
     loop = [(f"loop {step * 7 % 37}", f"loop {(step + 1) * 7 % 37}") for step in range(37)]
