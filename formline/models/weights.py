@@ -1,45 +1,23 @@
 """A fitted linear model. Its indicator weights grow with the data, so they are a table."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.encoding import SLOT_COLUMNS
 from formline.sources.store import Load, Snapshot
 
-MAX_SHARED_WEIGHTS_SETTING = "spark.formline.maxSharedWeights"
-MAX_ITERATIONS = 10_000
-
-_ROWS_PER_TASK = 40_000
-
-
-def can_share_weights(spark: SparkSession, width: int) -> bool:
-    """Whether a model is narrow enough for all of its weights to be sent to every task."""
-    return width <= int(spark.conf.get(MAX_SHARED_WEIGHTS_SETTING, "1000000"))
-
-
-def task_count(rows: int, width: int) -> int:
-    """Few enough tasks that each is worth starting in every iteration, and has more rows than weights."""
-    return math.ceil(rows / max(_ROWS_PER_TASK, 5 * width))
-
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a weight per ``numeric`` column, and a table of every ``slot`` and ``weight``."""
+    """An intercept, a weight per ``numeric`` column, and a table of each used indicator's ``slot`` and ``weight``."""
 
     intercept: float
     numeric: dict[str, float]
     weights: DataFrame
-
-    @classmethod
-    def of(cls, spark: SparkSession, intercept: float, numeric: Sequence[str], weights: np.ndarray) -> "LinearModel":
-        table = pa.table({"slot": np.arange(len(weights), dtype=np.int32), "weight": weights})
-        return cls(intercept, dict(zip(numeric, weights.tolist())), spark.createDataFrame(table))
+    converged: bool = True
 
     def with_margin(self, rows: DataFrame, slots: Sequence[str] = SLOT_COLUMNS) -> DataFrame:
         """Add ``margin``: the predicted value, or for a logistic model the log-odds of a win."""

@@ -5,7 +5,6 @@ as in MLlib's indexer. A row carries the three slots that it sets instead of a w
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.linalg import VectorUDT
@@ -18,7 +17,6 @@ from formline.operators.aliases import with_standard_team
 from formline.operators.ordering import with_row_number
 from formline.rules import EVENT_KEY, FIRST_TEST_SEASON
 from formline.session import in_parallel
-from formline.sources.scratch import materialize
 from formline.sources.store import Load, Snapshot
 
 # The first slots hold these columns; one slot per name follows, field after field.
@@ -46,13 +44,21 @@ class Scaling:
     @classmethod
     def fit(cls, entries: DataFrame) -> "Scaling":
         """Fit on the ``best_time`` of whole events. Their moments give those of the gaps without a join."""
+        return cls.of_events(entries.groupBy(*EVENT_KEY).agg(*cls.event_moments()))
+
+    @staticmethod
+    def event_moments() -> list[Column]:
+        """The aggregates over an event's entries that ``of_events`` needs."""
         time = F.col("best_time")
-        events = entries.groupBy(*EVENT_KEY).agg(
+        return [
             F.count("*").alias("size"),
             (F.avg(time) - F.min(time)).alias("mean"),
             F.var_pop(time).alias("variance"),
             (F.min(time) < F.max(time)).alias("varies"),
-        )
+        ]
+
+    @classmethod
+    def of_events(cls, events: DataFrame) -> "Scaling":
         varies, mean, mean_square = events.selectExpr(
             "any(varies)", "sum(size * mean) / sum(size)", "sum(size * (variance + mean * mean)) / sum(size)"
         ).first()
@@ -81,7 +87,7 @@ class Vocabulary:
         levels = numbered.withColumns(
             {
                 "field": F.lit(NAME_FIELDS)[F.col("field_no")],
-                "slot": F.when(~F.col("number").isin(firsts), slot.cast("int")),
+                "slot": F.when(~F.col("number").isin(firsts), slot),
             }
         )
         indicators = {field: sizes.get(field_no, 1) - 1 for field_no, field in enumerate(NAME_FIELDS)}
@@ -134,21 +140,23 @@ class Encoding:
         return cls(Scaling(**saved.marks["scaling"]), Vocabulary(saved.read("levels"), saved.marks["indicators"]))
 
 
-def with_input_vector(
-    rows: DataFrame, width: int, numeric: Sequence[str] = NUMERIC_INPUTS, slots: Sequence[str] = SLOT_COLUMNS
-) -> DataFrame:
-    """Add ``inputs``, each encoded row as a sparse MLlib vector. The result is cheap to read again.
+def with_narrow_slots(rows: DataFrame) -> DataFrame:
+    """Slots as the 32-bit integers that reports and MLlib use. Inside the library they have 64 bits."""
+    return rows.withColumns({name: F.col(name).cast("int") for name in ("slot", *SLOT_COLUMNS) if name in rows.columns})
+
+
+def with_vector_fields(rows: DataFrame, width: int) -> tuple[DataFrame, StructType]:
+    """Encoded rows with ``inputs``, and the schema under which Parquet gives those back as sparse MLlib vectors.
 
-    No built-in function makes a sparse vector, but Parquet holds one as a plain struct. So that struct
-    is written and read back as a vector, which keeps the work in the JVM.
+    No built-in function makes a sparse vector, but Parquet holds one as a plain struct. So writing that
+    struct keeps the work in the JVM.
     """
-    indices = F.array_compact(F.array(*map(F.lit, range(len(numeric))), *slots))
-    values = F.slice(F.array(*numeric, *(F.lit(1.0) for _ in slots)), 1, F.size(indices))
+    indices = F.array_compact(F.array(*map(F.lit, range(len(NUMERIC_INPUTS))), *SLOT_COLUMNS)).cast("array<int>")
+    values = F.slice(F.array(*NUMERIC_INPUTS, *(F.lit(1.0) for _ in SLOT_COLUMNS)), 1, F.size(indices))
     sparse = F.struct(
         F.lit(0).cast("byte").alias("type"),
-        F.lit(width).alias("size"),
+        F.lit(width).cast("int").alias("size"),
         indices.alias("indices"),
         values.alias("values"),
     )
-    schema = StructType([*rows.schema, StructField("inputs", VectorUDT())])
-    return materialize(rows.withColumn("inputs", sparse), read_as=schema)
+    return rows.withColumn("inputs", sparse), StructType([*rows.schema, StructField("inputs", VectorUDT())])

@@ -29,6 +29,10 @@ def has_names() -> Column:
     return F.col("race").isNotNull() & F.col("driver").isNotNull() & F.col("team").isNotNull()
 
 
+def seasons_of(rows: DataFrame) -> list[int]:
+    return sorted(row.season for row in rows.select("season").distinct().collect())
+
+
 def has_readable_sessions() -> Column:
     return reduce(and_, (values.is_session_result(F.col(name)) for name in SESSIONS))
 

@@ -59,11 +59,10 @@ class Groups:
     def of(cls, rows: DataFrame, *keys: str) -> "Groups":
         """Count the groups. The result also serves tables derived from ``rows`` that are no larger."""
         limit = max_group_rows(rows.sparkSession)
-        hot = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+        hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
         found = hot.count()
         if not found:
             return cls(list(keys), limit, None)
-        hot = materialize(hot)
         return cls(list(keys), limit, F.broadcast(hot) if found <= MAX_BROADCAST_KEYS else hot)
 
     def by(self, *more_keys: str) -> "Groups":

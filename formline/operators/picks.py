@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,32 @@ def top_picks(scored: DataFrame, score: Column | str = "score", by: Sequence[str
     return events.select("*", "pick.*").drop("pick")
 
 
+def running_mean_picks(predicted: DataFrame) -> DataFrame:
+    """``top_picks`` and the ``squared_error`` for each ``tree``, scoring by the mean of the ``predictions`` up to it.
+
+    A batch reports only its best entry of each event, so the scores never become rows of their own.
+    """
+
+    def leaders(batches):
+        for batch in batches:
+            _, firsts = np.unique(batch["race_number"].to_numpy(), return_index=True)
+            for start, end in zip(firsts, [*firsts[1:], len(batch)]):
+                rows = batch[start:end]
+                sums = rows["predictions"].flatten().to_numpy().reshape(len(rows), -1).cumsum(axis=1)
+                trees = np.arange(sums.shape[1])
+                scores, best = sums / (trees + 1), sums.argmin(axis=0)
+                errors = ((scores - rows["position_race"].to_numpy()[:, None]) ** 2).sum(axis=0)
+                more = {"tree": trees, "score": scores[best, trees], "rows": np.full(len(trees), len(rows)), "error": errors}
+                yield pa.record_batch({name: rows[name].take(best) for name in rows.column_names[:-1]} | more)
+
+    entries = predicted.select("race_number", "row_id", "position_race")
+    ordered = predicted.select(*entries.columns, "predictions").orderBy("race_number", "row_id")
+    found = ordered.mapInArrow(leaders, f"{entries.schema.toDDL()}, tree bigint, score double, rows bigint, error double")
+    sums = F.sum("rows").alias("scored"), F.sum("error").alias("squared_error")
+    pick = best_by("score", "position_race")["position_race"].alias("position_race")
+    return found.groupBy("race_number", "tree").agg(*sums, pick)
+
+
 def with_pick_flag(
     scored: DataFrame, score: Column | str = "score", event: Sequence[str] = ("race_number",)
 ) -> DataFrame:

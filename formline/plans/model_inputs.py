@@ -1,6 +1,7 @@
 """The models' inputs: scaled, encoded, assembled and split by season."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from formline.operators.encoding import (
     Vocabulary,
     is_training,
     split_name,
-    with_input_vector,
+    with_narrow_slots,
+    with_vector_fields,
 )
 from formline.operators.entries import entries_of
 from formline.operators.features import entry_features, timed_entries, with_event_best_time, with_quali_delta
@@ -44,7 +46,10 @@ class Design:
     def of(cls, entries: DataFrame, aliases: DataFrame, first_test_season: int = FIRST_TEST_SEASON) -> "Design":
         """The features of ``timed_entries``, under an encoding that is learned from all seasons."""
         steps = [lambda: Encoding.fit(entries, aliases), lambda: entry_features(entries, aliases)]
-        encoding, features = in_parallel(entries.sparkSession, steps)
+        return cls.encoded(*in_parallel(entries.sparkSession, steps), first_test_season)
+
+    @classmethod
+    def encoded(cls, encoding: Encoding, features: DataFrame, first_test_season: int = FIRST_TEST_SEASON) -> "Design":
         kept = ["row_id", "season", "race_number", *LABELS, *NUMERIC_INPUTS, *SLOT_COLUMNS]
         return cls(materialize(encoding.apply(features).select(*kept)), encoding, first_test_season)
 
@@ -67,12 +72,17 @@ def design_of(tables: Tables) -> Design:
 
 def run_design_export(design: Design, store: Store) -> Snapshot:
     """Publish ``train`` and ``test`` with one MLlib vector of ``inputs`` per row, and ``slot_names``."""
-    assembled = replace(design, rows=with_input_vector(design.rows, design.width))
-    return store.publish(
-        train=assembled.train,
-        test=assembled.test,
-        slot_names=design.encoding.vocabulary.terms().select("slot", "term"),
-    )
+
+    def export(table: str, rows: DataFrame) -> None:
+        assembled, schema = with_vector_fields(with_narrow_slots(rows), design.width)
+        load.declare(table, schema)
+        load.append(table, assembled)
+
+    names = with_narrow_slots(design.encoding.vocabulary.terms()).select("slot", "term")
+    with store.load() as load:
+        writes = [partial(export, "train", design.train), partial(export, "test", design.test)]
+        in_parallel(store.spark, [*writes, partial(load.replace, "slot_names", names)])
+    return store.snapshot()
 
 
 def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +107,7 @@ def train_fitted_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoding = Encoding.load(store.snapshot())
     test = entries.limit(0) if training.isEmpty() else entries.where(~is_training())
     test = with_standard_team(with_quali_delta(with_event_best_time(test)), tables.aliases)
-    return encoding.apply(test).select(
+    return with_narrow_slots(encoding.apply(test)).select(
         "row_id", "quali_delta_z", *SLOT_COLUMNS, "unseen", F.lit(encoding.vocabulary.width).alias("width")
     )
 
@@ -112,7 +122,7 @@ def indicator_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     entries = with_standard_team(entries_of(tables.quali, tables.race), tables.aliases)
     vocabulary = Vocabulary.fit(entries, *(count.alias(name) for name, count in support.items()))
-    return vocabulary.levels.select("field", "level", "slot", *support)
+    return with_narrow_slots(vocabulary.levels).select("field", "level", "slot", *support)
 
 
 def approx_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

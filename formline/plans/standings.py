@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions import values
-from formline.models.least_squares import fit_least_squares
+from formline.models.least_squares import fit_effects
 from formline.operators.aliases import with_standard_team
 from formline.operators.entries import current_race_rows, entries_of
 from formline.operators.groups import Groups
@@ -117,32 +117,33 @@ def teammate_duels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duels_of(entries_of(tables.quali, tables.race))
 
 
+def with_effect_slots(pairings: DataFrame, rated: DataFrame) -> DataFrame:
+    """Give each pairing the slots that ``rated`` lists for its driver and its team."""
+    for kind in ("driver", "team"):
+        slots = rated.where(F.col("kind") == kind).selectExpr(f"name AS {kind}", f"slot AS {kind}_slot")
+        pairings = pairings.join(slots, kind)
+    return pairings
+
+
 def ratings_of(entries: DataFrame) -> DataFrame:
     """Rate drivers and teams together: a ridge regression of the finish on one effect for each.
 
-    Entries of the same driver and team are alike to the model, so it is fitted on one weighted row
-    per pairing. The penalty is one more row per effect that pulls it towards zero.
+    Entries of the same driver and team are alike to the model, so it is fitted on one weighted row per pairing.
     """
     totals = [F.sum("entries").alias("entries"), F.sum("positions").alias("positions")]
     counted = entries.select("driver", "team", F.lit(1).alias("entries"), F.col("position_race").alias("positions"))
     pairings = materialize(counted.groupBy("driver", "team").agg(*totals))
     named = pairings.unpivot(["entries", "positions"], ["driver", "team"], "kind", "name")
     rated = with_row_number(named.groupBy("kind", "name").agg(*totals), ["kind", "name"], "slot")
-    rated = rated.withColumn("slot", (F.col("slot") - 1).cast("int"))
-    width, mean = rated.agg(F.count("*"), F.sum("positions") / F.sum("entries")).first()
+    names, mean = rated.agg(F.count("*"), F.sum("positions") / F.sum("entries")).first()
     mean_position = F.col("positions") / F.col("entries")
     shown = ["kind", "name", "entries", mean_position.alias("mean_position")]
-    if not width:
+    if not names:
         return rated.select(*shown, mean_position.alias("rating"))
 
-    for kind in ("driver", "team"):
-        slots = rated.where(F.col("kind") == kind).selectExpr(f"name AS {kind}", f"slot AS {kind}_slot")
-        pairings = pairings.join(slots, kind)
-    slots = ["driver_slot", "team_slot"]
-    observed = pairings.select(*slots, "entries", (mean_position - mean).alias("surplus"))
-    examples = materialize(observed.union(rated.select("slot", F.lit(None), F.lit(1), F.lit(0.0))))
-    model = fit_least_squares(examples, width, "surplus", [], slots, "entries", intercept=False, tolerance=1e-11)
-    return rated.join(model.weights, "slot").select(*shown, (F.col("weight") + mean).alias("rating"))
+    examples = materialize(with_effect_slots(pairings, rated))
+    effects = fit_effects(examples, names + 1, mean_position - mean, F.col("entries"), ["driver_slot", "team_slot"])
+    return rated.join(effects.weights, "slot").select(*shown, (F.col("weight") + mean).alias("rating"))
 
 
 def driver_team_effects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from formline.models.weights import log_loss
 from formline.operators import picks
 from formline.operators.aliases import with_standard_team
-from formline.operators.encoding import NAME_FIELDS, SLOT_COLUMNS, Scaling, Vocabulary, split_name, with_input_vector
+from formline.operators.encoding import (
+    NAME_FIELDS,
+    SLOT_COLUMNS,
+    Scaling,
+    Vocabulary,
+    split_name,
+    with_narrow_slots,
+    with_vector_fields,
+)
 from formline.operators.entries import entries_of
 from formline.operators.features import with_quali_delta
 from formline.operators.tips import standing_tips
@@ -32,18 +40,19 @@ def _names(tables: Tables) -> DataFrame:
 def one_hot_drop_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry's three names and the indicator slots that they set; a field's first name sets none."""
     names = materialize(_names(Tables(spark, tables_dir)))
-    return Vocabulary.fit(names).apply(names).select(*names.columns, *SLOT_COLUMNS)
+    return with_narrow_slots(Vocabulary.fit(names).apply(names)).select(*names.columns, *SLOT_COLUMNS)
 
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The name of every model input, by slot."""
-    return Vocabulary.fit(_names(Tables(spark, tables_dir))).terms().select("slot", "term")
+    return with_narrow_slots(Vocabulary.fit(_names(Tables(spark, tables_dir))).terms()).select("slot", "term")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry's input vector, as one row per slot that it stores."""
     design = design_of(Tables(spark, tables_dir))
-    vectors = with_input_vector(design.rows, design.width).select("row_id", F.unwrap_udt("inputs").alias("vector"))
+    assembled = materialize(*with_vector_fields(design.rows, design.width))
+    vectors = assembled.select("row_id", F.unwrap_udt("inputs").alias("vector"))
     stored = vectors.select("row_id", F.inline(F.arrays_zip("vector.indices", "vector.values")))
     return stored.toDF("row_id", "slot", "value")
 

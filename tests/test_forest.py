@@ -1,6 +1,7 @@
 """The forest against a plain recursive tree builder, and the model comparison on held-out seasons."""
 
 from dataclasses import replace
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -8,12 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from formline.models.forest import ForestSettings, fit_forest
-from formline.models.trees import LEAF
+from formline.models.forest import Forest, ForestSettings
+from formline.models.trees import bootstraps
 from formline.operators.encoding import NUMERIC_INPUTS, SLOT_COLUMNS
+from formline.plans.features_sql import BUILD_FEATURES
 from tests import exact_models as exact
+from tests.compare import assert_same_rows, run_sql
 
-SETTINGS = ForestSettings(trees=30, max_depth=3, min_split_rows=100)
+SETTINGS = ForestSettings(trees=12, min_split_rows=12)
 
 
 @pytest.fixture(scope="module")
@@ -36,72 +39,77 @@ def table(spark, rows):
 
 @pytest.fixture(scope="module")
 def forest(table):
-    return fit_forest(table, SETTINGS)
+    return Forest.of(table, table, SETTINGS)
 
 
-def plain_tree(tests: np.ndarray, label: np.ndarray, drawn: np.ndarray, depth: int) -> np.ndarray:
-    """Every row's prediction from a tree that tries each of the ``tests`` at each node."""
+def plain_tree(tests: np.ndarray, label: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """Every row's prediction, the leaves and the depth of a tree that tries each of the ``tests`` at each node."""
+    weight, total = int(drawn.sum()), int(drawn @ label)
 
-    def error(weights: np.ndarray) -> float:
-        return weights @ (label - np.average(label, weights=weights)) ** 2 if weights.any() else np.inf
+    def explained(side: tuple[int, int]) -> Fraction:
+        return Fraction(side[1] ** 2, side[0]) + Fraction((total - side[1]) ** 2, weight - side[0]) if 0 < side[0] < weight else 0
 
-    if depth and np.count_nonzero(drawn) >= SETTINGS.min_split_rows:
-        best = min(tests, key=lambda test: error(drawn * test) + error(drawn * ~test))
-        sides = (plain_tree(tests, label, drawn * side, depth - 1) for side in (best, ~best))
-        return np.where(best, *sides)
-    return np.full(len(label), np.average(label, weights=drawn))
+    merits = list(map(explained, zip((tests @ drawn).tolist(), (tests @ (drawn * label)).tolist())))
+    if np.count_nonzero(drawn) < SETTINGS.min_split_rows or np.ptp(label[drawn > 0]) == 0 or not max(merits):
+        return np.full(len(label), total / weight), 1, 0
+    best = tests[merits.index(max(merits))]
+    predictions, leaves, depths = zip(*(plain_tree(tests, label, drawn * side) for side in (best, ~best)))
+    return np.where(best, *predictions), sum(leaves), 1 + max(depths)
 
 
-def test_predictions_equal_those_of_plain_trees(forest, table, rows):
-    numeric = [rows[name] > cut for name, cuts in zip(NUMERIC_INPUTS, forest.trees.cuts) for cut in cuts]
+def draws_of(forest: Forest, table) -> np.ndarray:
+    hashes = table.orderBy("row_id").select(F.xxhash64("row_id", F.lit(SETTINGS.seed))).toArrow()[0]
+    return bootstraps(hashes.to_numpy(), forest.sampling.multipliers).astype(int)
+
+
+def test_deep_trees_equal_plain_trees(forest, table, rows):
+    numeric = [rows[name] > cut for name, cuts in zip(NUMERIC_INPUTS, forest.sampling.cuts) for cut in cuts]
     tests = np.array(numeric + [rows[name].isin([slot]) for name in SLOT_COLUMNS for slot in range(4, 45)], bool)
-    scored = table.select("row_id", F.xxhash64("row_id", F.lit(SETTINGS.seed)), forest.prediction())
-    _, hashes, predictions = scored.toArrow().sort_by("row_id").columns
-    bootstraps = list(forest.trees.bootstraps(hashes))
-    trees = [plain_tree(tests, rows.position_race.to_numpy(), drawn, SETTINGS.max_depth) for drawn in bootstraps]
-    assert np.allclose(predictions, np.mean(trees, axis=0))
-    assert {0, 4, 5, 6} <= set(forest.trees.column.ravel())
+    label, draws = rows.position_race.to_numpy(), draws_of(forest, table)
+    predictions, leaves, depths = zip(*(plain_tree(tests, label, drawn) for drawn in draws))
+    errors = np.average((np.array(predictions) - label) ** 2, weights=draws, axis=1).tolist()
+    trees, predicted = forest.growth()
+    assert min(depths) > 12
+    assert_same_rows(trees.select("tree", "leaves", "depth", "sample_error"), zip(range(SETTINGS.trees), leaves, depths, errors))
+    assert np.allclose([row.predictions for row in predicted.orderBy("row_id").collect()], np.transpose(predictions))
+    assert np.allclose(forest.scores().orderBy("row_id").toArrow()["score"], np.mean(predictions, axis=0))
 
 
 def test_bootstraps_are_independent_poisson_draws(forest, table):
-    drawn = np.array(list(forest.trees.bootstraps(table.select(F.xxhash64("row_id")).toArrow()[0])))
+    drawn = draws_of(forest, table)
     assert [drawn.mean(), drawn.var(), (drawn == 0).mean()] == pytest.approx([1, 1, np.exp(-1)], abs=0.03)
     assert np.abs(np.corrcoef(drawn) - np.eye(len(drawn))).max() < 0.12
 
 
-def test_many_small_blocks_that_split_frequent_names_give_the_same_trees(forest, table, monkeypatch):
-    monkeypatch.setattr("formline.models.forest.MERGE_FAN_IN", 6)
-    other = fit_forest(table.repartition(5), replace(SETTINGS, block_rows=230))
-    for name in ("column", "value", "weight", "total"):
-        assert np.array_equal(getattr(forest.trees, name), getattr(other.trees, name))
+def test_nodes_too_large_for_one_task_get_the_same_splits(table):
+    settings = replace(SETTINGS, trees=3)
+    whole, spread = (Forest.of(table, table, each) for each in (settings, replace(settings, task_rows=300)))
+    for own, other in zip(whole.growth(), spread.growth()):
+        assert_same_rows(own, other)
+    assert_same_rows(whole.importances(), spread.importances())
 
 
 def test_huge_positions_give_the_same_splits(forest, table):
-    other = fit_forest(table.withColumn("position_race", F.col("position_race") * 2**24), SETTINGS)
-    assert np.array_equal(forest.trees.value, other.trees.value)
+    huge = table.withColumn("position_race", F.col("position_race") * 2**24)
+    assert_same_rows(forest.importances(), Forest.of(huge, huge, SETTINGS).importances())
 
 
-def test_importances_find_the_inputs_that_matter(spark, forest):
-    importances = forest.importances(spark).toPandas()
+def test_importances_find_the_inputs_that_matter(forest):
+    importances = forest.importances().toPandas()
     assert set(importances.nlargest(4, "importance").slot) == {0, 7, 30, 41}
     assert importances.importance.sum() == pytest.approx(1)
 
 
 def test_a_single_row_is_predicted_as_it_is(table):
     single = table.where("row_id = 3")
-    forest = fit_forest(single, replace(SETTINGS, max_depth=1))
-    assert (forest.trees.column == LEAF).all()
-    assert {row[0] for row in table.select(forest.prediction()).collect()} == {single.first().position_race}
-
-
-def test_a_forest_too_large_to_share_is_refused():
-    with pytest.raises(ValueError, match="nodes at most"):
-        ForestSettings(max_depth=20)
+    forest = Forest.of(single, table, SETTINGS)
+    assert forest.importances().isEmpty()
+    assert {row.score for row in forest.scores().collect()} == {single.first().position_race}
 
 
 @pytest.fixture(scope="module")
 def results(start_query, small_tables) -> dict[str, pd.DataFrame]:
-    names = ["forest_scores", "forest_importances", "random_forest"]
+    names = ["forest_scores", "forest_importances", "random_forest", "full_forest_growth"]
     running = [start_query(name, small_tables) for name in names]
     return {name: query.result().to_pandas() for name, query in zip(names, running)}
 
@@ -137,3 +145,21 @@ def test_every_model_picks_far_more_winners_than_chance(result_of, medium_tables
     assert (models[["train_rows", "test_rows", "events", "event_span"]] == sizes).all(axis=None)
     assert (models.hits > 2 * held_out.groupby("race_number").win.mean().sum()).all()
     assert (models.hit_rate == models.hits / models.event_span).all()
+
+
+def test_growth_ends_by_the_size_rule_and_leads_to_the_whole_forest(results):
+    trees, scored = results["full_forest_growth"].set_index("tree_no").sort_index(), results["forest_scores"]
+    assert list(trees.index) == list(range(1, 1001))
+    assert trees.smallest_split.min() == 100 and trees.largest_mixed_leaf.max() == 99
+    assert trees.test_error[1] > trees.test_error[1000] == pytest.approx(((scored.score - scored.position_race) ** 2).mean())
+    assert trees.hits[1000] == (scored.is_pick & (scored.position_race == 1)).sum()
+
+
+def test_an_untimed_entry_takes_the_largest_real_gap_of_its_event(result_of, small_tables):
+    features = run_sql(f"SELECT * FROM ({BUILD_FEATURES}) ORDER BY row_id", small_tables).to_pandas()
+    real = features.quali_delta.where(features.best_time < 6e6)
+    gaps = real.fillna(real.groupby(features.race_number).transform("max")).fillna(0)
+    train = exact.design(small_tables).assign(quali_delta_z=(gaps - gaps.mean()) / gaps.std(ddof=0)).query("split == 'train'")
+    models = result_of("rescaled_gap_hit_rates", small_tables).to_pandas().set_index("model")
+    assert np.allclose(models[["untimed_rows", "gap_mean", "gap_deviation"]], [[real.isna().sum(), gaps.mean(), gaps.std(ddof=0)]] * 3)
+    assert models.gap_weight.dropna().to_dict() == {"logistic_regression": pytest.approx(exact.logistic_weights(train)[2], abs=0.01)}

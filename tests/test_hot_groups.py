@@ -1,19 +1,23 @@
 """A hot group gives the same values as an ordinary one, and is not left to a single task."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from formline.catalog import find_queries
+from formline.models.weights import LinearModel
 from formline.operators import lines
 from formline.operators.aliases import with_standard_team
+from formline.operators.encoding import Vocabulary
 from formline.operators.entries import entries_of
 from formline.operators.features import with_event_best_time
 from formline.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from formline.operators.ordering import in_batches, with_row_number
-from formline.plans.standings import duels_of
+from formline.plans.standings import duels_of, with_effect_slots
 from formline.plans.standings_sql import TEAMMATE_DUELS
-from formline.sources.scratch import checkpoint
+from formline.sources.scratch import checkpoint, materialize
 from formline.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_queries import assert_exact
@@ -94,6 +98,14 @@ def test_lookups_too_large_to_broadcast_split_their_hot_key(spark, skewed, confi
     for joined in (with_event_best_time(rows), with_standard_team(rows, aliases)):
         assert largest_task_share(joined) < 0.2
 
+    names = skewed.selectExpr("string(time) AS driver", "string(key) AS team", "string(-time) AS race")
+    slots = skewed.selectExpr("time AS driver_slot", "key AS team_slot", "-time AS race_slot")
+    weights = materialize(spark.range(-1, 1500).selectExpr("id AS slot", "1d AS weight"))
+    rated = with_row_number(names.unpivot([], ["driver", "team"], "kind", "name").distinct(), ["kind", "name"], "slot")
+    for joined in (Vocabulary.fit(names).apply(names), LinearModel(0.0, {}, weights).with_margin(slots), with_effect_slots(names, rated)):
+        assert len(joined.collect()) == ROWS
+        assert re.search(r"Join\(skew=true\) \[team", joined._jdf.queryExecution().executedPlan().toString())
+
 
 @pytest.mark.parametrize("name", ["build_features", "upcoming_race_features", "driver_season_totals", "page_revisions"])
 def test_queries_are_exact_when_most_groups_are_hot(spark, name, awkward_tables):
@@ -107,4 +119,4 @@ def test_duels_are_the_same_when_line_ups_are_cut_into_pieces(spark, awkward_tab
 
 def test_lines_keep_their_numbers_when_large_files_are_dealt_out(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(lines, "LARGE_FILE_BYTES", 1000)
-    assert_exact(find_queries()["csv_scan"](spark, awkward_tables).toArrow(), "csv_scan", awkward_tables)
+    assert_exact(find_queries()["file_line_rejects"](spark, awkward_tables).toArrow(), "file_line_rejects", awkward_tables)

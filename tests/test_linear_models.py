@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from formline.models import logistic
-from formline.models.least_squares import fit_least_squares
+from formline.models.least_squares import fit_effects, fit_least_squares
 from formline.models.logistic import fit_logistic
-from formline.models.weights import MAX_SHARED_WEIGHTS_SETTING, chance
+from formline.models.solver import BLOCK_ROWS_SETTING, ConvergenceWarning
+from formline.models.weights import chance
 from formline.operators.encoding import NAME_FIELDS, NUMERIC_INPUTS, SLOT_COLUMNS
 from formline.plans.features_sql import BUILD_FEATURES
+from formline.plans.standings import ratings_of
 from formline.sources.scratch import checkpoint
 from formline.stages.modelling_sql import SELECT_FEATURES
 from tests import exact_models as exact
@@ -156,22 +157,46 @@ def test_errors_by_season_add_up_to_those_of_the_exact_models(frame, train):
     assert overall("logistic_regression", "log_loss") == pytest.approx(exact.log_loss(train, chances), rel=1e-3)
 
 
-def test_the_score_falls_as_the_odds_of_winning_rise(frame):
-    scored = frame("loss_probability", "log_odds")
+def test_log_odds_and_their_score_are_those_of_the_exact_model(frame, train, held_out):
+    scored = frame("loss_probability", "row_id")
+    assert list(scored.row_id) == list(held_out.row_id)
+    assert np.allclose(scored.log_odds, exact.dense(held_out) @ exact.logistic_weights(train), atol=0.02)
     assert np.allclose(scored.score, 1 / (1 + np.exp(scored.log_odds)))
 
 
-def test_ratings_minimise_the_penalised_error(frame, tables):
-    entries = run_sql(BUILD_FEATURES, tables).to_pandas()
+def assert_exact_ratings(rated: pd.DataFrame, entries: pd.DataFrame, tolerance: float) -> None:
     matrix = pd.get_dummies(entries[["driver", "team"]], dtype=float)
     mean, indicators = entries.position_race.mean(), matrix.to_numpy()
     penalised = indicators.T @ indicators + np.eye(matrix.shape[1])
     effects = np.linalg.solve(penalised, indicators.T @ (entries.position_race - mean))
-    rated = frame("driver_team_effects", "kind", "name")
     assert list(rated.kind + "_" + rated.name) == list(matrix.columns)
     assert list(rated.entries) == list(matrix.sum())
     assert np.allclose(rated.mean_position * rated.entries, indicators.T @ entries.position_race)
-    assert np.allclose(rated.rating, mean + effects, atol=2e-3, rtol=0)
+    assert np.allclose(rated.rating, mean + effects, atol=tolerance, rtol=0)
+
+
+def test_ratings_minimise_the_penalised_error(frame, tables):
+    assert_exact_ratings(frame("driver_team_effects", "kind", "name"), run_sql(BUILD_FEATURES, tables).to_pandas(), 2e-3)
+
+
+def test_ratings_stay_exact_with_nine_digit_positions_on_many_tasks(spark, tables, configure):
+    configure({BLOCK_ROWS_SETTING: "20"})
+    entries = run_sql(BUILD_FEATURES, tables).to_pandas()[["driver", "team", "position_race"]]
+    entries.loc[[5, 500, 1500], "position_race"] = 999_999_999
+    rated = ratings_of(spark.createDataFrame(pa.Table.from_pandas(entries))).orderBy("kind", "name").toPandas()
+    assert_exact_ratings(rated, entries, 0.01)
+
+
+def test_both_fits_are_exact_on_realistic_rows_in_several_blocks_and_shards(spark, medium_tables, configure):
+    configure({BLOCK_ROWS_SETTING: "3000"})
+    rows = exact.design(medium_tables).query("split == 'train'")
+    # Spreading the slots out gives the weights several shards.
+    table = spark.createDataFrame(pa.Table.from_pandas(rows)).withColumns({name: F.col(name).cast("long") * 20 for name in SLOT_COLUMNS})
+    table, width = checkpoint(table), 20 * int(rows.width.iloc[0])
+    scored = fit_logistic(table, width).with_margin(table).orderBy("row_id").select(chance(F.col("margin"))).toPandas()
+    assert np.allclose(scored.iloc[:, 0], exact.win_chances(rows, exact.logistic_weights(rows)), atol=2e-3)
+    error = fit_least_squares(table, width).with_margin(table).agg(F.avg((F.col("margin") - F.col("position_race")) ** 2))
+    assert error.first()[0] == pytest.approx(exact.least_squared_error(rows), rel=2e-4)
 
 
 @pytest.fixture
@@ -203,11 +228,24 @@ def test_absurdly_high_grid_places(spark, examples):
     assert_both_fits_are_exact(spark, examples)
 
 
-def test_the_sums_of_many_tasks_are_added_up_in_stages(spark, examples, monkeypatch):
-    monkeypatch.setattr(logistic, "task_count", lambda rows, width: 17)
-    assert_both_fits_are_exact(spark, examples, partitions=17)
+def test_ten_times_the_rows_and_width_take_ten_times_the_tasks(spark, configure):
+    configure({BLOCK_ROWS_SETTING: "100"})
 
+    def fit(count: int):
+        rows = spark.range(count).selectExpr("id div 2 * 2 AS slot", "id div 2 % 7 AS label")
+        return fit_effects(rows, count, F.col("label"), F.lit(1), ["slot"])
 
-def test_a_model_too_wide_to_share(spark, examples, configure):
-    configure({MAX_SHARED_WEIGHTS_SETTING: "0"})
-    assert_both_fits_are_exact(spark, examples)
+    small, large = fit(200), fit(2000)
+    assert (small.tasks, large.tasks) == (2, 20)
+    assert dict(large.weights.collect()) == pytest.approx({2 * pair: pair % 7 * 2 / 3 for pair in range(1000)}, abs=5e-3)
+
+
+def test_slots_may_lie_beyond_32_bits(spark, configure):
+    configure({BLOCK_ROWS_SETTING: str(2**39)})
+    rows = spark.range(2).select((F.col("id") * 2**39 + 5).alias("slot"))
+    assert dict(fit_effects(rows, 2**40, F.lit(4), F.lit(1), ["slot"]).weights.collect()) == {5: 2, 2**39 + 5: 2}
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, examples):
+    with pytest.warns(ConvergenceWarning):
+        assert not fit_logistic(spark.createDataFrame(pa.Table.from_pandas(examples)), 9, max_passes=2).converged
