@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formline.catalog import find_queries
 from formline.models.forest import DEFAULT_FOREST, ForestSettings
-from formline.operators.pages import DEFAULT_MARKUP, SiteMarkup
+from formline.operators.pages import MARKUP_PRESETS, SiteMarkup
 from formline.plans.entries import run_validation
 from formline.plans.feature_updates import run_season_append
-from formline.plans.features import run_feature_build, run_pages_to_features, typed_results
+from formline.plans.features import run_feature_build, run_files_to_features, run_pages_to_features, typed_results
 from formline.plans.ingest import run_ingest
 from formline.plans.ingest_updates import run_backfill, run_crawl_merge
-from formline.plans.training import HIT_RATES, run_file_analysis, run_prediction, run_training
+from formline.plans.training import HIT_RATES, run_file_analysis, run_page_analysis, run_prediction, run_training
 from formline.rules import FIRST_TEST_SEASON, KINDS, SEASONS
 from formline.session import build_session
 from formline.sources.store import Store
@@ -42,30 +42,39 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder with a subfolder of arriving Parquet files per table"},
     "--every": {"help": "keep running with a batch at this interval; by default stop when caught up"},
     "--files": {"required": True, "help": "folder of quali*.csv and race*.csv files"},
+    "--quali": {"required": True, "help": "the CSV file of all qualifying rows"},
+    "--race": {"required": True, "help": "the CSV file of all race rows"},
     "--aliases": {"help": "Parquet table of team aliases; by default the built-in grand-prix names"},
     "--seasons": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "default": (SEASONS[0], SEASONS[-1])},
-    "--table-class": {"default": DEFAULT_MARKUP.table_class, "help": "class attribute of the results table"},
-    "--link-class": {"default": DEFAULT_MARKUP.link_class, "help": "class attribute of the event links"},
+    "--markup": {"choices": list(MARKUP_PRESETS), "default": "default", "help": "whose table and link classes to look for"},
+    "--table-class": {"help": "class attribute of the results table, instead of that of --markup"},
+    "--link-class": {"help": "class attribute of the event links, instead of that of --markup"},
     "--strict": {"action": "store_true", "help": "fail on input that would otherwise be set aside"},
     "--first-test-season": {"type": int, "default": FIRST_TEST_SEASON},
     "--trees": {"type": int, "default": DEFAULT_FOREST.trees},
-    "--max-depth": {"type": int, "default": DEFAULT_FOREST.max_depth},
+    "--min-split-rows": {"type": int, "default": DEFAULT_FOREST.min_split_rows},
     "--save": {"help": "new folder to write the rows to as Parquet, instead of showing the first ones"},
     "name": {},
     "job": {"choices": list(STREAMS)},
 }
 _TABLE_JOB = ["--tables", "--output"]
 _RESULT_JOB = [*_TABLE_JOB, "--ingested"]
-_PAGE_JOB = [*_TABLE_JOB, "--seasons", "--table-class", "--link-class"]
-_MODELS = ["--first-test-season", "--trees", "--max-depth"]
+_PAGE_JOB = [*_TABLE_JOB, "--seasons", "--markup", "--table-class", "--link-class"]
+_MODELS = ["--first-test-season", "--trees", "--min-split-rows"]
 
 
 def _page_settings(args: Namespace) -> tuple[range, SiteMarkup]:
-    return range(args.seasons[0], args.seasons[1] + 1), SiteMarkup(args.table_class, args.link_class)
+    preset = MARKUP_PRESETS[args.markup]
+    markup = SiteMarkup(args.table_class or preset.table_class, args.link_class or preset.link_class)
+    return range(args.seasons[0], args.seasons[1] + 1), markup
 
 
 def _model_settings(args: Namespace) -> tuple[int, ForestSettings]:
-    return args.first_test_season, ForestSettings(trees=args.trees, max_depth=args.max_depth)
+    return args.first_test_season, ForestSettings(trees=args.trees, min_split_rows=args.min_split_rows)
+
+
+def _aliases(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.parquet(args.aliases) if args.aliases else grand_prix_aliases(spark)
 
 
 def _results(tables: Tables, args: Namespace) -> list[DataFrame]:
@@ -119,6 +128,11 @@ def pages_to_features(spark: SparkSession, args: Namespace) -> None:
     run_pages_to_features(tables.sites, tables.fetches, tables.aliases, store, *_page_settings(args))
 
 
+def files_to_features(spark: SparkSession, args: Namespace) -> None:
+    """Build the feature table from one CSV file per table."""
+    run_files_to_features(args.quali, args.race, _aliases(spark, args), Store(spark, args.output))
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Compare the three models on the result tables."""
     tables, store = Tables(spark, args.tables), Store(spark, args.output)
@@ -127,8 +141,15 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def analyse_files(spark: SparkSession, args: Namespace) -> None:
     """Compare the three models on a folder of result files."""
-    aliases = spark.read.parquet(args.aliases) if args.aliases else grand_prix_aliases(spark)
-    run_file_analysis(args.files, aliases, Store(spark, args.output), *_model_settings(args)).read(HIT_RATES).show()
+    analysed = run_file_analysis(args.files, _aliases(spark, args), Store(spark, args.output), *_model_settings(args))
+    analysed.read(HIT_RATES).show()
+
+
+def analyse_pages(spark: SparkSession, args: Namespace) -> None:
+    """Go from stored pages to the three models' picks and hit rates."""
+    tables, settings = Tables(spark, args.tables), (*_model_settings(args), *_page_settings(args))
+    analysed = run_page_analysis(tables.sites, tables.fetches, tables.aliases, Store(spark, args.output), *settings)
+    analysed.read(HIT_RATES).show()
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
@@ -176,8 +197,10 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     features: _RESULT_JOB,
     append_seasons: _RESULT_JOB,
     pages_to_features: _PAGE_JOB,
+    files_to_features: ["--quali", "--race", "--aliases", "--output"],
     train: _RESULT_JOB + _MODELS,
     analyse_files: ["--files", "--aliases", "--output", *_MODELS],
+    analyse_pages: _PAGE_JOB + _MODELS,
     predict: _RESULT_JOB,
     stream: ["job", "--landing", "--output", "--every"],
     query: ["name", "--tables", "--save"],

@@ -6,25 +6,30 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
+from formline.models.forest import DEFAULT_FOREST, Forest, ForestSettings
 from formline.models.least_squares import fit_least_squares
 from formline.models.logistic import fit_logistic
 from formline.models.weights import LinearModel, chance
-from formline.operators.encoding import Encoding, split_name
+from formline.operators.encoding import NUMERIC_INPUTS, SLOT_COLUMNS, Encoding, Scaling, Vocabulary, split_name
 from formline.operators.features import timed_entries
 from formline.operators.lines import LINE_KEY
-from formline.operators.picks import hit_rates, top_picks, with_pick_flag
+from formline.operators.pages import DEFAULT_MARKUP, SiteMarkup
+from formline.operators.picks import best_by, hit_rates, top_picks, with_pick_flag
 from formline.operators.upcoming import finished_events, upcoming_features, waiting_grid
-from formline.plans.features import with_quarantine
+from formline.plans.features import ingest_typed_results, unscaled_features, with_quarantine
 from formline.plans.files import run_file_load, unpack_files
 from formline.plans.model_inputs import Design, design_of
-from formline.rules import EVENT_KEY, FIRST_TEST_SEASON, KINDS, START_KEY
+from formline.rules import EVENT_KEY, FIRST_TEST_SEASON, KINDS, SEASONS, START_KEY
 from formline.session import in_parallel
 from formline.sources.scratch import materialize
 from formline.sources.store import Snapshot, Store
 from formline.sources.tables import Tables
 
 HIT_RATES = "hit_rates"
+FOREST, LINEAR, LOGISTIC = "random_forest", "linear_regression", "logistic_regression"
+
+# A best time of so many seconds or more is the stand-in for an entry without a time.
+UNTIMED_FROM = 6_000_000
 
 # Fits a model on a design's training rows and adds its ``score`` to the given rows.
 type Scorer = Callable[[Design, DataFrame], DataFrame]
@@ -32,8 +37,8 @@ type Scorer = Callable[[Design, DataFrame], DataFrame]
 
 def score_by_forest(design: Design, rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The score is the race position that a random forest predicts."""
-    forest = fit_forest(design.train, settings)
-    return rows.withColumn("score", forest.prediction()) if forest else unscored(rows, "score")
+    forest = Forest.of(design.train, rows, settings)
+    return forest.scores() if forest else unscored(rows, "score")
 
 
 def score_by_least_squares(design: Design, rows: DataFrame) -> DataFrame:
@@ -43,7 +48,11 @@ def score_by_least_squares(design: Design, rows: DataFrame) -> DataFrame:
 
 def score_by_logistic(design: Design, rows: DataFrame) -> DataFrame:
     """The score is the chance of not winning."""
-    return with_margin(fit_logistic(design.train, design.width), rows).withColumn("score", chance(-F.col("margin")))
+    return with_chance_of_losing(fit_logistic(design.train, design.width), rows)
+
+
+def with_chance_of_losing(model: LinearModel | None, rows: DataFrame) -> DataFrame:
+    return with_margin(model, rows).withColumn("score", chance(-F.col("margin")))
 
 
 def with_margin(model: LinearModel | None, rows: DataFrame) -> DataFrame:
@@ -55,22 +64,25 @@ def unscored(rows: DataFrame, column: str) -> DataFrame:
     return rows.limit(0).withColumn(column, F.lit(None).cast("double"))
 
 
-def model_hit_rates(design: Design, forest: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """Fit all three models on the same rows and report how often each picks a test race's winner."""
-    scorers: dict[str, Scorer] = {
-        "random_forest": partial(score_by_forest, settings=forest),
-        "linear_regression": score_by_least_squares,
-        "logistic_regression": score_by_logistic,
-    }
-    train_rows, wins = design.train.agg(F.count("*"), F.count_if(F.col("win") == 1)).first()
+def three_models(forest: ForestSettings = DEFAULT_FOREST) -> dict[str, Scorer]:
+    return {FOREST: partial(score_by_forest, settings=forest), LINEAR: score_by_least_squares, LOGISTIC: score_by_logistic}
+
+
+def model_scores(design: Design, rows: DataFrame, scorers: dict[str, Scorer]) -> DataFrame:
+    """``rows`` once per ``model``, with its ``score``. None unless training has both winners and others."""
+    can_learn = design.train.agg(F.min("win") < F.max("win")).first()[0]
+
+    def scores(model: str) -> DataFrame:
+        scored = scorers[model](design, rows) if can_learn else unscored(rows, "score")
+        return scored.select(F.lit(model).alias("model"), *rows.columns, "score")
+
+    return reduce(DataFrame.union, in_parallel(rows.sparkSession, (partial(scores, model) for model in scorers)))
 
-    def picks(model: str) -> DataFrame:
-        scored = scorers[model](design, design.test) if 0 < wins < train_rows else unscored(design.test, "score")
-        return top_picks(scored).withColumn("model", F.lit(model))
 
-    all_picks = in_parallel(design.rows.sparkSession, (partial(picks, model) for model in scorers))
-    rates = hit_rates(reduce(DataFrame.union, all_picks), ["model"], F.sum("scored").alias("test_rows"))
-    return rates.withColumn("train_rows", F.lit(train_rows).cast("long")).select(
+def model_hit_rates(design: Design, test_scores: DataFrame) -> DataFrame:
+    """How often each model picks a test race's winner, from the ``model_scores`` of the test rows."""
+    rates = hit_rates(top_picks(test_scores, by=["model"]), ["model"], F.sum("scored").alias("test_rows"))
+    return rates.withColumn("train_rows", F.lit(design.train.count()).cast("long")).select(
         "model", "train_rows", "test_rows", "events", "event_span", "hits", "hit_rate"
     )
 
@@ -86,7 +98,8 @@ def run_training(
     """Publish each model's ``hit_rates``, and in ``quarantine`` the rows that no model saw."""
 
     def compare(entries: DataFrame) -> None:
-        load.replace(HIT_RATES, model_hit_rates(Design.of(entries, aliases, first_test_season), forest))
+        design = Design.of(entries, aliases, first_test_season)
+        load.replace(HIT_RATES, model_hit_rates(design, model_scores(design, design.test, three_models(forest))))
 
     with store.load() as load:
         with_quarantine(quali, race, load, compare)
@@ -106,6 +119,39 @@ def run_file_analysis(
     return run_training(quali, race, aliases, store, first_test_season, forest)
 
 
+def run_page_analysis(
+    sites: DataFrame,
+    fetches: DataFrame,
+    aliases: DataFrame,
+    store: Store,
+    first_test_season: int = FIRST_TEST_SEASON,
+    forest: ForestSettings = DEFAULT_FOREST,
+    seasons: range = SEASONS,
+    markup: SiteMarkup = DEFAULT_MARKUP,
+) -> Snapshot:
+    """From stored pages to each model's ``picks`` for the test races and the coming ones, and its ``hit_rates``."""
+    quali, race = ingest_typed_results(sites, fetches, store, seasons, markup)
+
+    def pick(entries: DataFrame) -> None:
+        steps = [
+            lambda: Design.of(entries, aliases, first_test_season),
+            lambda: upcoming_features(waiting_grid(quali, finished_events(race)), entries, aliases),
+        ]
+        design, upcoming = in_parallel(store.spark, steps)
+        tested = design.test.join(entries.select("row_id", "race", "driver"), "row_id")
+        coming = design.encoding.apply(upcoming).select("row_id", *START_KEY, *NUMERIC_INPUTS, *SLOT_COLUMNS)
+        rows = tested.unionByName(coming, allowMissingColumns=True).withColumn("upcoming", F.isnull("race_number"))
+        scored = materialize(model_scores(design, materialize(rows), three_models(forest)))
+        events = scored.groupBy("model", *EVENT_KEY, "upcoming")
+        picks = events.agg(F.count("*").alias("entrants"), best_by("score", "driver", "score", "position_race").alias("pick"))
+        load.replace("picks", picks.select("*", "pick.*").drop("pick"))
+        load.replace(HIT_RATES, model_hit_rates(design, scored.where("NOT upcoming")))
+
+    with store.load() as load:
+        with_quarantine(quali, race, load, pick)
+    return store.snapshot()
+
+
 def run_winner_model(entries: DataFrame, aliases: DataFrame, store: Store) -> Snapshot:
     """Fit the logistic model on all ``timed_entries`` and save it together with its encoding.
 
@@ -154,6 +200,36 @@ def files_to_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_file_analysis(unpack_files(tables), tables.aliases, Store.fresh(spark, "analysis")).read(HIT_RATES)
 
 
+def pages_to_winner_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's predicted winner of every test race and every coming race, starting from the stored pages."""
+    tables = Tables(spark, tables_dir)
+    return run_page_analysis(tables.sites, tables.fetches, tables.aliases, Store.fresh(spark, "analysis")).read("picks")
+
+
+def rescaled_gap_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison when an entry without a time gets its event's largest real gap.
+
+    The stand-in time otherwise dominates the scaling and squeezes all real gaps into a millionth of a deviation.
+    """
+    features, is_timed = materialize(unscaled_features(Tables(spark, tables_dir))), F.col("best_time") < UNTIMED_FROM
+    largest = materialize(features.where(is_timed).groupBy(*EVENT_KEY).agg(F.max("quali_delta").alias("largest")))
+    gap = F.coalesce(F.when(is_timed, F.col("quali_delta")), "largest", F.lit(0.0))
+    features = features.join(largest, EVENT_KEY, "left").withColumn("quali_delta", gap)
+    untimed, mean, deviation = features.agg(F.count_if(~is_timed), F.avg("quali_delta"), F.stddev_pop("quali_delta")).first()
+    design = Design.encoded(Encoding(Scaling(mean or 0.0, deviation or 1.0), Vocabulary.fit(features)), features)
+    model = fit_logistic(design.train, design.width)
+    scorers = three_models() | {LOGISTIC: lambda _, rows: with_chance_of_losing(model, rows)}
+    weight = F.when(F.col("model") == LOGISTIC, model.numeric["quali_delta_z"] if model else 0.0)
+    return model_hit_rates(design, model_scores(design, design.test, scorers)).select(
+        *("model", "train_rows", "test_rows"),
+        F.lit(untimed).cast("long").alias("untimed_rows"),
+        F.lit(mean).cast("double").alias("gap_mean"),
+        F.lit(deviation).cast("double").alias("gap_deviation"),
+        weight.alias("gap_weight"),
+        *("events", "event_span", "hits", "hit_rate"),
+    )
+
+
 def forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest's predicted position of every test entry, and its pick in each race."""
     design = design_of(Tables(spark, tables_dir))

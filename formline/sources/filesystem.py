@@ -14,10 +14,20 @@ class FileSystem:
         self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
-        if not self._system.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, as any machine would understand it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def size(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read(self, file: str) -> bytes:
         stream = self._system.open(self._path(file))
         try:
@@ -25,13 +35,18 @@ class FileSystem:
         finally:
             stream.close()
 
-    def make_temporary(self, parent: str) -> tuple[str, Callable[[], object]]:
+    def make_temporary(self, parent: str) -> tuple[str, Callable[[], None]]:
         """A new folder that goes when the application ends, and a function that removes it sooner."""
         folder = f"{parent}/step-{uuid.uuid4().hex}"
         made = self._path(folder)
         self._system.mkdirs(made)
         self._system.deleteOnExit(made)
-        return folder, lambda: self._system.delete(made, True)
+
+        def remove() -> None:
+            self._system.delete(made, True)
+            self._system.cancelDeleteOnExit(made)
+
+        return folder, remove
 
     def publish(self, file: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""

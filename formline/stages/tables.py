@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.operators.entries import stack_kinds
-from formline.operators.lines import judged_lines, loaded_rows
 from formline.operators.ordering import in_batches, with_row_number
 from formline.plans.entries import PREVIEW_ROWS, join_results
 from formline.plans.features import unscaled_features
-from formline.plans.files import append_csv_rows, create_csv_tables
+from formline.plans.files import append_csv_rows, create_csv_tables, run_file_load, unpack_files
 from formline.rules import KINDS, QUALI, RACE, START_KEY
-from formline.sources.scratch import materialize
 from formline.sources.store import Store
 from formline.sources.tables import Tables
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed rows of all archived files, decoded from Windows-1252, with null markers as null."""
-    lines = materialize(judged_lines(Tables(spark, tables_dir).files))
-    return stack_kinds(*(loaded_rows(lines, kind) for kind in KINDS))
+    loaded = run_file_load(unpack_files(Tables(spark, tables_dir)), Store.fresh(spark, "file-load"))
+    return stack_kinds(*map(loaded.read, KINDS))
 
 
 def csv_create(spark: SparkSession, tables_dir: str) -> DataFrame:
