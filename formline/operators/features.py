@@ -75,6 +75,11 @@ def with_season_points(entries: DataFrame, careers: Groups) -> DataFrame:
     return summed.withColumn("season_points", F.when(F.col("points").isNotNull(), F.col("season_points")))
 
 
+def with_career_history(entries: DataFrame, careers: Groups) -> DataFrame:
+    """Add ``recent_form`` and ``season_points``. Their windows share one shuffle and one sort."""
+    return with_season_points(careers.settled(with_recent_form(careers.settled(entries), careers)), careers)
+
+
 def with_team_retirements(entries: DataFrame, team_seasons: Groups) -> DataFrame:
     """Add ``team_season_dnf`` over earlier races, so never a teammate's retirement in this one."""
     return team_seasons.prior_sums(entries, ["race_number"], {"team_season_dnf": F.col("race_dnf")}, tied=True)
@@ -103,7 +108,5 @@ def entry_features(entries: DataFrame, aliases: DataFrame, earlier_finishes: Dat
     rows = with_standard_team(with_team_retirements(paced, team_seasons), aliases)
     if earlier_finishes is not None:
         rows = rows.unionByName(earlier_finishes, allowMissingColumns=True)
-    # Both career windows share one shuffle and one sort.
-    for with_feature in (with_recent_form, with_season_points):
-        rows = with_feature(careers.settled(rows), careers)
+    rows = with_career_history(rows, careers)
     return rows.where(F.col("row_id").isNotNull()).select(*ENTRY_COLUMNS, *HISTORY_COLUMNS, *PACE_COLUMNS)

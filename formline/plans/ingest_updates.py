@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.operators import pages as page_ops
-from formline.operators.merge import replace_keys, stored_or_empty, touched_partitions
-from formline.operators.pages import CELLS, DEFAULT_MARKUP, LINKS, SiteMarkup
+from formline.operators.groups import last_per_key
+from formline.operators.merge import apply_differences, differences, stored_matches, stored_or_empty
+from formline.operators.pages import CELLS, DEFAULT_MARKUP, FETCH_ORDER, LINKS, SiteMarkup
 from formline.plans.ingest import ingested_rows
 from formline.rules import FIRST_TEST_SEASON, KINDS, QUALI, RESULT_FIELDS, SEASONS
 from formline.session import in_parallel
 from formline.sources.scratch import materialize
-from formline.sources.store import Snapshot, Store
+from formline.sources.store import Load, Snapshot, Store
 from formline.sources.tables import Tables
 
 SITE_EVENT_KEY = ["site_id", "season", "race"]
@@ -44,7 +45,7 @@ def run_backfill(
     marks = store.snapshot().marks
     missing = [season for season in seasons if season not in marks.get("loaded_seasons", [])]
     if not set(missing) <= set(marks.get("parsed_seasons", [])):
-        pages = page_ops.current_pages(fetches, CELLS + LINKS, markup)
+        pages = page_ops.current_pages(page_ops.season_fetches(fetches, missing), CELLS + LINKS, markup)
         complete = page_ops.complete_events(page_ops.calendar(sites, pages, missing), pages)
         with store.load() as load:
             load.replace("pending_events", complete, partition_by="season")
@@ -71,23 +72,46 @@ def run_crawl_merge(
 ) -> DataFrame:
     """Bring the tables ``quali`` and ``race`` up to date with a crawl, and say what became of each event.
 
-    Only the new fetches are parsed: the store keeps every URL's cells in ``pages``, and a digest of
-    every event's rows in ``events``. Events whose digest or place changed are replaced as a whole.
+    Only the new fetches are parsed: the store keeps every URL's cells in ``pages``, every season's links
+    in ``calendar``, and a digest of every event's rows in ``events``. Only an event with a newly fetched
+    page or index is looked at again, and it is replaced as a whole if its digest or its place changed.
     """
-    parsed = page_ops.parse_fetches(new_fetches.where(page_ops.is_accepted()), CELLS + LINKS, markup)
+    parsed = page_ops.current_pages(new_fetches, CELLS + LINKS, markup)
     with store.load() as load:
-        load.replace("pages", page_ops.latest_accepted(stored_or_empty(load, "pages", parsed).unionByName(parsed)))
-        pages = load.read("pages")
-        events = materialize(_with_digest(page_ops.complete_events(page_ops.calendar(sites, pages, seasons), pages)))
+        known = stored_matches(load, "pages", parsed, ["url"]).select("url", *FETCH_ORDER, F.lit(True).alias("is_known"))
+        latest = last_per_key(parsed.unionByName(known, allowMissingColumns=True), ["url"], *FETCH_ORDER, "is_known")
+        renewed = materialize(latest.where(F.col("is_known").isNull()).drop("is_known"))
+        load.replace_keys("pages", ["url"], renewed)
+        relisted = _update_calendar(load, sites, seasons)
+        refetched = page_ops.event_urls(load.read("calendar")).join(renewed, "url", "left_semi")
+        touched = materialize(relisted.union(refetched.select(*SITE_EVENT_KEY)).distinct())
+
+        listed = materialize(load.read("calendar").join(touched, SITE_EVENT_KEY, "left_semi"))
+        pages = materialize(load.read("pages").join(page_ops.event_urls(listed), "url", "left_semi"))
+        events = materialize(_with_digest(page_ops.complete_events(listed, pages)))
         summary = events.select(*SITE_EVENT_KEY, "event_seq", "rows", "digest")
-        changes = materialize(_compare_events(stored_or_empty(load, "events", summary), summary))
-        outdated = changes.where("outdated").select(*SITE_EVENT_KEY)
-        touched = touched_partitions(outdated, "season")
-        renewed = events.join(outdated, SITE_EVENT_KEY, "left_semi")
-        rows = {kind: page_ops.event_rows(renewed, kind) for kind in KINDS}
-        merges = [partial(replace_keys, load, kind, outdated, rows[kind], "season", touched) for kind in KINDS]
-        in_parallel(store.spark, [*merges, partial(load.replace, "events", summary)])
-    return changes.drop("outdated")
+        before = stored_or_empty(load, "events", summary)
+        changes = materialize(_compare_events(before.join(touched, SITE_EVENT_KEY, "left_semi"), summary))
+        outdated = changes.where("outdated")
+        replacing = events.join(outdated, SITE_EVENT_KEY, "left_semi")
+        tables = {kind: page_ops.event_rows(replacing, kind) for kind in KINDS} | {"events": replacing.select(*summary.columns)}
+        writes = (partial(load.replace_keys, table, SITE_EVENT_KEY, rows, outdated) for table, rows in tables.items())
+        in_parallel(store.spark, writes)
+    untouched = before.join(touched, SITE_EVENT_KEY, "left_anti").select(*SITE_EVENT_KEY, F.lit("same"), "rows")
+    return changes.drop("outdated").union(untouched)
+
+
+def _update_calendar(load: Load, sites: DataFrame, seasons: range) -> DataFrame:
+    """Read the indexes that are new, newly fetched or no longer wanted. Returns the events they list or listed."""
+    key = ["site_id", "season"]
+    fetched = page_ops.index_fetches(load.read("pages")).select(F.col("url").alias("index_url"), "fetch_id")
+    wanted = page_ops.season_indexes(sites, seasons).join(fetched, "index_url").select(*key, "base_url", "index_url", "fetch_id")
+    changed = differences(stored_or_empty(load, "indexes", wanted), wanted, key)
+    apply_differences(load, "indexes", key, changed)
+    listed = materialize(page_ops.listed_events(changed.select("new.*"), load.read("pages")))
+    unlisted = stored_or_empty(load, "calendar", listed).join(changed, key, "left_semi")
+    load.replace_keys("calendar", key, listed, clear=changed)
+    return listed.unionByName(unlisted).select(*SITE_EVENT_KEY)
 
 
 def _with_digest(events: DataFrame) -> DataFrame:
@@ -96,7 +120,7 @@ def _with_digest(events: DataFrame) -> DataFrame:
     for kind in KINDS:
         cells, width = F.col(f"{kind}_cells"), len(RESULT_FIELDS[kind])
         counts.append(page_ops.data_row_count(F.size(cells), width))
-        contents.append(page_ops.tidy_cells(F.slice(cells, width + 1, counts[-1] * width), width))
+        contents.append(page_ops.tidy_cells(F.slice(page_ops.without_header(cells, width), 1, counts[-1] * width), width))
     described = {"rows": sum(counts).cast("long"), "digest": F.sha2(F.to_json(F.array(*contents)), 256)}
     return events.withColumns(described).where(F.col("rows") > 0)
 

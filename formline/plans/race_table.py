@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from formline.operators.entries import has_names
 from formline.operators.groups import Groups, reduce_by_key
-from formline.operators.merge import replace_keys, rewrite_partitions, stored_or_empty, touched_partitions
+from formline.operators.merge import stored_matches
 from formline.operators.ordering import in_batches, with_row_number
 from formline.plans.entries import QUARANTINE
 from formline.rules import START_KEY
 from formline.session import in_parallel
+from formline.sources.scratch import materialize, scratch_scope
 from formline.sources.store import Load, Store
 from formline.sources.tables import Tables
 
@@ -17,35 +18,34 @@ CURRENT_RESULTS = "current_results"
 RESULT_VALUES = ["pos", "car_number", "team", "laps", "race_time", "points"]
 
 
-def merge_results(load: Load, rows: DataFrame, partition_by: str) -> list[int]:
-    """Merge race rows into ``current_results`` and return the partitions that were rewritten.
+def merge_results(load: Load, rows: DataFrame) -> DataFrame:
+    """Merge race rows into ``current_results``. Returns the starts that changed, with their ``old`` values if any.
 
     Per start, the row with the highest ``row_id`` gives the values and ``first_row_id`` keeps the
-    lowest. Neither depends on the order of batches or on replays.
+    lowest. Neither depends on the order of batches, and a replay writes nothing.
     """
-    touched = touched_partitions(rows, partition_by)
-    values = [name for name in rows.columns if name not in (*START_KEY, "row_id")]
-    arrived = rows.withColumn("first_row_id", F.col("row_id"))
+    values = F.struct(*(name for name in rows.columns if name not in (*START_KEY, "row_id")))
+    arrived, ids = rows.withColumn("first_row_id", F.col("row_id")), F.struct("row_id", "first_row_id")
+    known = stored_matches(load, CURRENT_RESULTS, arrived, START_KEY).withColumns({"old": values, "old_ids": ids})
     merged = reduce_by_key(
-        stored_or_empty(load, CURRENT_RESULTS, arrived, touched).unionByName(arrived),
+        known.unionByName(arrived, allowMissingColumns=True),
         START_KEY,
         F.max("row_id").alias("row_id"),
         F.min("first_row_id").alias("first_row_id"),
-        F.max_by(F.struct(*values), "row_id").alias("latest"),
+        F.max_by(values, "row_id").alias("latest"),
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("old", "old_ids")),
     )
-    flat = merged.select(*START_KEY, "row_id", "first_row_id", "latest.*")
-    rewrite_partitions(load, CURRENT_RESULTS, flat, partition_by, touched)
-    return touched
+    changed = merged.where(~ids.eqNullSafe(F.col("old_ids")))
+    changed = materialize(changed.select(*START_KEY, "row_id", "first_row_id", "latest.*", "old"))
+    load.replace_keys(CURRENT_RESULTS, START_KEY, changed.drop("old"))
+    return changed
 
 
 def run_upsert(batch: DataFrame, store: Store) -> None:
     """Merge a batch of race rows into ``current_results``; rows that lack a name go to ``quarantine``."""
     named, refused = batch.where(has_names()).select(*START_KEY, "row_id", *RESULT_VALUES), batch.where(~has_names())
-    with store.load() as load:
-        steps = [
-            lambda: merge_results(load, named, "season"),
-            lambda: replace_keys(load, QUARANTINE, refused.select("season", "row_id"), refused, "season"),
-        ]
+    with scratch_scope(), store.load() as load:
+        steps = [lambda: merge_results(load, named), lambda: load.replace_keys(QUARANTINE, ["row_id"], refused)]
         in_parallel(store.spark, steps)
 
 

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from formline.sources.filesystem import FileSystem
 
+_removals: ContextVar[list[Callable[[], None]]] = ContextVar("scratch_removals")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -28,8 +33,20 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that are written inside the block when it ends, as a long-running job must."""
+    token = _removals.set(made := [])
+    try:
+        yield
+    finally:
+        _removals.reset(token)
+        for remove in made:
+            remove()
+
+
 class ScratchTable:
-    """A Parquet table in a folder of its own making, which it removes when the application ends."""
+    """A Parquet table in a folder of its own making, which goes with its ``scratch_scope`` or the application."""
 
     def __init__(self):
         self._remove_previous = lambda: None
@@ -39,6 +56,7 @@ class ScratchTable:
         spark = rows.sparkSession
         shared = shared_folder(spark)
         folder, remove = FileSystem(spark, shared).make_temporary(shared)
+        _removals.get([]).append(remove)
         rows.write.parquet(folder, mode="append")
         self._remove_previous()
         self._remove_previous = remove

@@ -7,6 +7,9 @@ says which folders make up each table::
     <store>/<table>/<write id>/...      files as Spark writes them
     <store>/_manifests/00000007.json    the highest number is the current one
 
+A keyed table is changed by appending the new rows of just the changed keys; readers take each key's latest
+write. Now and then the newer writes are merged, so an update costs about as much as its own rows.
+
 A job that stops midway leaves the previous tables readable. Nothing is ever deleted;
 ``Store.unused_folders`` tells a retention job what it may remove. One job writes at a time.
 """
@@ -20,7 +23,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from formline.session import in_parallel
 from formline.sources.filesystem import FileSystem
@@ -45,6 +48,9 @@ FORMAT_OPTIONS = {
 
 _PARTITION = "part"
 _UNPARTITIONED = "all"
+# In a keyed table, the number of the write that a row came with, and the mark that ends a key's earlier rows.
+_WRITE, _GONE = "_write", "_gone"
+MAX_KEYED_FOLDERS = 8
 
 
 class Snapshot:
@@ -65,29 +71,35 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
-    def partitioning(self, table: str) -> str | None:
-        return self._layout(table)["partition_by"]
-
     def folders(self, table: str, partitions: Iterable[int] | None = None) -> list[str]:
         """The folders that hold the files of a table, or of some of its partitions."""
-        parts, wanted = self._layout(table)["parts"], self._parts_holding(table, partitions)
+        parts = self._layout(table)["parts"]
+        wanted = parts if partitions is None else map(str, partitions)
         return [f"{self._folder}/{table}/{name}" for part in wanted for name in parts.get(part, [])]
 
     def read(self, table: str, partitions: Iterable[int] | None = None) -> DataFrame:
-        layout = self._layout(table)
-        reader = self._spark.read.format(layout["format"]).options(**FORMAT_OPTIONS[layout["format"]])
-        return reader.schema(StructType.fromJson(layout["schema"])).load(self.folders(table, partitions))
+        if self._layout(table).get("key"):
+            return self._latest_writes(table, self.folders(table)).where(F.col(_GONE).isNull()).drop(_WRITE, _GONE)
+        return self._scan(table, self.folders(table, partitions))
 
     def _layout(self, table: str) -> dict:
         if not self.has(table):
             raise LookupError(f"{self._folder} has no table {table!r}, only {sorted(self._manifest['tables'])}.")
         return self._manifest["tables"][table]
 
-    def _parts_holding(self, table: str, partitions: Iterable[int] | None) -> list[str]:
-        """A table without partitions is always read and replaced as a whole."""
-        if partitions is None or self.partitioning(table) is None:
-            return list(self._layout(table)["parts"])
-        return [str(partition) for partition in partitions]
+    def _scan(self, table: str, folders: list[str], *more: StructField) -> DataFrame:
+        layout = self._layout(table)
+        reader = self._spark.read.format(layout["format"]).options(**FORMAT_OPTIONS[layout["format"]])
+        return reader.schema(StructType([*StructType.fromJson(layout["schema"]), *more])).load(folders)
+
+    def _latest_writes(self, table: str, folders: list[str]) -> DataFrame:
+        """Each key's latest write in these folders. Only the keys of those after the first are aggregated."""
+        key, marks = self._layout(table)["key"], (StructField(_WRITE, LongType()), StructField(_GONE, BooleanType()))
+        rows = self._scan(table, folders, *marks)
+        if len(folders) < 2:
+            return rows
+        latest = self._scan(table, folders[1:], *marks).groupBy(*key).agg(F.max(_WRITE).alias("_latest"))
+        return rows.join(latest, key, "left").where(f"_latest IS NULL OR {_WRITE} = _latest").select(*rows.columns)
 
 
 class Load(Snapshot):
@@ -113,11 +125,46 @@ class Load(Snapshot):
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add the table's columns of ``rows`` to it. A table that is new becomes plain Parquet."""
+        if not self.has(table):
+            self.declare(table, rows.schema)
+        self._write(table, rows.select(*self._columns(table)))
+
+    def replace_keys(self, table: str, key: list[str], rows: DataFrame, clear: DataFrame | None = None) -> None:
+        """Give each ``key`` of ``rows`` just those rows, creating the table on first use.
+
+        ``clear``, if given, lists all changed keys, so those without any of the ``rows`` are deleted.
+        Both should be cheap to read.
+        """
         if not self.has(table):
             self.declare(table, rows.schema)
         layout = self._layout(table)
-        rows = rows.select(*(field["name"] for field in layout["schema"]["fields"]))
-        name = f"{self.version:08d}-{uuid.uuid4().hex[:8]}"
+        if layout.setdefault("key", key) != key or layout["partition_by"] or layout["format"] != "parquet":
+            raise ValueError(f"{table} is not a Parquet table with the key {key}.")
+        if (rows if clear is None else clear).isEmpty():
+            return
+        rows, layout["writes"] = rows.select(*self._columns(table)), layout.get("writes", 0) + 1
+        if clear is not None and self.folders(table):
+            gone = clear.select(*key).distinct().withColumn(_GONE, F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        self._write(table, rows.withColumn(_WRITE, F.lit(layout["writes"]).cast("long")))
+        if len(self.folders(table)) > MAX_KEYED_FOLDERS:
+            self._merge_newer_writes(table)
+
+    def _merge_newer_writes(self, table: str) -> None:
+        """Merge the newest folders, back to one that outweighs them all. So a row is rewritten only a few times."""
+        folders = self.folders(table)
+        sizes, first = [FileSystem(self._spark, folder).size(folder) for folder in folders], len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = self._latest_writes(table, folders[first:])
+        del self._layout(table)["parts"][_UNPARTITIONED][first:]
+        self._write(table, (merged if first else merged.where(F.col(_GONE).isNull())).hint("rebalance"))
+
+    def _columns(self, table: str) -> list[str]:
+        return [field["name"] for field in self._layout(table)["schema"]["fields"]]
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        layout, name = self._layout(table), f"{self.version:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder}/{table}/{name}"
         options = {"format": layout["format"], **FORMAT_OPTIONS[layout["format"]]}
         if layout["partition_by"] is None:
@@ -146,6 +193,8 @@ class Store:
         self.spark, self.folder = spark, str(folder)
         self._files = FileSystem(spark, self.folder)
         self._manifests = f"{self.folder}/_manifests"
+        names = (name for name in self._files.names(self._manifests) if name.endswith(".json"))
+        self._version = max((int(name.removesuffix(".json")) for name in names), default=0)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Store":
@@ -166,8 +215,7 @@ class Store:
         manifest = copy.deepcopy(unchanged)
         yield Load(self.spark, self.folder, manifest)
         if manifest != unchanged:
-            file = f"{self._manifests}/{manifest['version']:08d}.json"
-            self._files.publish(file, json.dumps(manifest).encode())
+            self._files.publish(self._manifest_file(manifest["version"]), json.dumps(manifest).encode())
 
     def publish(self, **tables: DataFrame) -> Snapshot:
         """Replace the named tables in one load."""
@@ -184,8 +232,15 @@ class Store:
             unused += [f"{self.folder}/{table}/{name}" for name in sorted(stale)]
         return unused
 
+    def _manifest_file(self, version: int) -> str:
+        return f"{self._manifests}/{version:08d}.json"
+
     def _current_manifest(self) -> dict:
-        names = [name for name in self._files.names(self._manifests) if name.endswith(".json")]
-        if not names:
+        """Looks only past the last version that it has seen, so a long history costs nothing."""
+        version = self._version
+        while self._files.exists(self._manifest_file(version + 1)):
+            version += 1
+        self._version = version
+        if not version:
             return {"version": 0, "marks": {}, "tables": {}}
-        return json.loads(self._files.read(f"{self._manifests}/{max(names)}"))
+        return json.loads(self._files.read(self._manifest_file(version)))

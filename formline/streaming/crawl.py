@@ -9,14 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from formline.functions.urls import RACE_PAGE
 from formline.operators import pages as page_ops
 from formline.operators.groups import last_per_key
-from formline.operators.merge import (
-    bucket_of,
-    replace_keys,
-    rewrite_partitions,
-    stored_or_empty,
-    touched_partitions,
-    week_of,
-)
+from formline.operators.merge import stored_matches
 from formline.operators.pages import CELLS, DEFAULT_MARKUP, FETCH_ORDER, SiteMarkup
 from formline.rules import RACE, RESULT_FIELDS
 from formline.session import in_parallel
@@ -28,30 +21,26 @@ from formline.streaming.runner import changes_into_store, into_store, replay
 THROTTLED_STATUS = 429
 
 
-def race_pages_job(
-    fetches: DataFrame, store: Store, markup: SiteMarkup = DEFAULT_MARKUP, buckets: int = 8
-) -> DataStreamWriter:
+def race_pages_job(fetches: DataFrame, store: Store, markup: SiteMarkup = DEFAULT_MARKUP) -> DataStreamWriter:
     """Keep in ``race_rows`` the rows of each race page's latest accepted fetch.
 
     ``page_versions`` remembers which fetch that is, so an older one that arrives late changes nothing.
     Failed and table-less fetches go to ``page_rejects``.
     """
-    by_url = bucket_of("url", buckets)
 
     def update_rows(parsed: DataFrame, load: Load) -> None:
         accepted = parsed.where(page_ops.is_accepted()).selectExpr("url", *FETCH_ORDER, "cells", "true AS is_new")
-        touched = touched_partitions(accepted, by_url)
-        known = stored_or_empty(load, "page_versions", accepted.select("url", *FETCH_ORDER), touched)
-        latest = materialize(last_per_key(accepted.unionByName(known, allowMissingColumns=True), ["url"], *FETCH_ORDER))
-        renewed = latest.where("is_new")
+        known = stored_matches(load, "page_versions", accepted.select("url", *FETCH_ORDER), ["url"])
+        latest = last_per_key(accepted.unionByName(known, allowMissingColumns=True), ["url"], *FETCH_ORDER, F.isnull("is_new"))
+        renewed = materialize(latest.where("is_new"))
         rows = page_ops.result_rows(renewed, "cells", RACE, ["url", "fetch_id"])
-        replace_keys(load, "race_rows", renewed.select("url"), rows, by_url, touched)
-        rewrite_partitions(load, "page_versions", latest.select(*known.columns), by_url, touched)
+        load.replace_keys("race_rows", ["url"], rows, clear=renewed)
+        load.replace_keys("page_versions", ["url"], renewed.select(*known.columns))
 
     def update_rejects(parsed: DataFrame, load: Load) -> None:
         reason = F.when(page_ops.is_accepted(), "no_table").otherwise("bad_status").alias("reason")
         rejects = parsed.where(~F.col("has_table")).select("url", *FETCH_ORDER, "http_status", reason).distinct()
-        replace_keys(load, "page_rejects", rejects.select(*FETCH_ORDER), rejects, week_of("fetched_at"))
+        load.replace_keys("page_rejects", ["fetch_id"], rejects)
 
     def apply(batch: DataFrame, load: Load) -> None:
         parsed = materialize(page_ops.parse_fetches(batch, CELLS, markup))
@@ -79,7 +68,7 @@ def fetch_health_job(fetches: DataFrame, store: Store) -> DataStreamWriter:
     )
 
     def apply(changed: DataFrame, load: Load) -> None:
-        replace_keys(load, "fetch_health", changed.select("host_name", "hour_start"), changed, week_of("hour_start"))
+        load.replace_keys("fetch_health", ["host_name", "hour_start"], changed)
 
     return changes_into_store(counts, store, apply)
 

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from formline.functions import values
 from formline.operators.entries import OUTCOME_COLUMNS, has_names, only_entries, pair_starts
 from formline.operators.features import latest_rows
-from formline.operators.merge import bucket_of, replace_keys, rewrite_partitions
+from formline.operators.merge import add_to_counts
 from formline.plans.race_table import CURRENT_RESULTS, merge_results
 from formline.rules import START_KEY
+from formline.sources.scratch import materialize
 from formline.sources.store import Load, Store
 from formline.sources.tables import Tables
 from formline.streaming.runner import changes_into_store, into_store, replay
@@ -23,22 +24,24 @@ def entries_job(quali: DataFrame, race: DataFrame, store: Store) -> DataStreamWr
     starts = pair_starts(quali, race).select(*kept, "is_entry")
 
     def apply(changed: DataFrame, load: Load) -> None:
-        replace_keys(load, "entries", changed.select(*START_KEY), only_entries(changed), "season")
+        load.replace_keys("entries", START_KEY, only_entries(changed), clear=changed)
 
     return changes_into_store(starts, store, apply)
 
 
-def driver_form_job(race: DataFrame, store: Store, buckets: int = 8) -> DataStreamWriter:
+def driver_form_job(race: DataFrame, store: Store) -> DataStreamWriter:
     """Keep in ``driver_form`` what each driver takes into their next race.
 
-    Every start is kept, since a late row can land anywhere in a career.
+    Every start is kept, since a late row can land anywhere in a career. A batch reads again only
+    the careers in which it changed a start.
     """
-    by_name, place = bucket_of("driver", buckets), values.position(F.col("pos")).alias("place")
+    place = values.position(F.col("pos")).alias("place")
     placed = race.where(has_names()).select(*START_KEY, "row_id", place, "points")
 
     def apply(batch: DataFrame, load: Load) -> None:
-        touched = merge_results(load, batch, by_name)
-        rewrite_partitions(load, "driver_form", next_race_form(load.read(CURRENT_RESULTS, touched)), by_name, touched)
+        drivers = merge_results(load, batch).select("driver").distinct()
+        careers = materialize(load.read(CURRENT_RESULTS).join(drivers, "driver", "left_semi"))
+        load.replace_keys("driver_form", ["driver"], materialize(next_race_form(careers)))
 
     return into_store(placed.where(F.col("place").isNotNull()), store, apply)
 
@@ -64,18 +67,15 @@ def next_race_form(starts: DataFrame) -> DataFrame:
 def team_dnfs_job(race: DataFrame, store: Store) -> DataStreamWriter:
     """Keep in ``team_dnfs`` each raw team's retirements per season.
 
-    An amendment can move a start to another team, so the seasons that a batch touches are recounted.
+    An amendment can move a start to another team, so a changed start takes back what it had added.
     """
     retired = values.retirement_flag(F.col("race_time")).alias("race_dnf")
 
     def apply(batch: DataFrame, load: Load) -> None:
-        seasons = merge_results(load, batch, "season")
-        counts = (
-            load.read(CURRENT_RESULTS, seasons)
-            .groupBy("season", "team")
-            .agg(F.count("*").alias("starts"), F.sum("race_dnf").alias("dnfs"), F.avg("race_dnf").alias("dnf_rate"))
-        )
-        rewrite_partitions(load, "team_dnfs", counts, "season", seasons)
+        changed, one = merge_results(load, batch), F.lit(1).alias("starts")
+        before = changed.where(F.col("old").isNotNull()).select("season", "old.team", one, F.col("old.race_dnf").alias("dnfs"))
+        after = changed.select("season", "team", one, F.col("race_dnf").alias("dnfs"))
+        add_to_counts(load, "team_dnfs", ["season", "team"], before, after, dnf_rate=F.try_divide("dnfs", "starts"))
 
     return into_store(race.where(has_names()).select(*START_KEY, "row_id", "team", retired), store, apply)
 

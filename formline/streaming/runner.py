@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from formline.operators.ordering import in_batches
 from formline.session import in_parallel
-from formline.sources.scratch import materialize, work_folder
+from formline.sources.scratch import materialize, scratch_scope, work_folder
 from formline.sources.store import Load, Store
 from formline.sources.tables import SCHEMAS, Tables
 
@@ -24,6 +24,14 @@ ARRIVAL_COLUMNS = {
     "race_tips": "issued_at",
 }
 
+# State on disk instead of the heap, and a checkpoint that uploads only each batch's changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of ``table``."""
@@ -36,12 +44,12 @@ def into_store(
     """A writer that applies each micro-batch to the store as one load. It must be the store's only stream.
 
     The batch's number is published with its rows. So a batch that Spark offers again after a stop is
-    skipped if it got that far, and otherwise has left no trace.
+    skipped if it got that far, and otherwise has left no trace. Each batch removes its own scratch tables.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = prepare(batch)
-        with store.load() as load:
+        with scratch_scope(), store.load() as load:
+            batch = prepare(batch)
             if batch_id > load.marks.get("last_batch", -1):
                 apply(batch, load)
                 load.marks["last_batch"] = batch_id
@@ -53,7 +61,11 @@ def changes_into_store(aggregated: DataFrame, store: Store, apply: Apply) -> Dat
     """Like ``into_store`` for an aggregation, whose batches hold the keys that changed.
 
     Each batch is computed exactly once, even one that is skipped, as only that saves its state.
+    No key ever expires, so the state goes to RocksDB unless the session has chosen a state store itself.
     """
+    for setting, value in STATE_SETTINGS.items():
+        if aggregated.sparkSession.conf.get(setting, None) is None:
+            aggregated.sparkSession.conf.set(setting, value)
     return into_store(aggregated, store, apply, prepare=materialize).outputMode("update")
 
 

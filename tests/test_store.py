@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from formline.operators.merge import bucket_of, replace_keys
-from formline.sources.scratch import ScratchTable
-from formline.sources.store import Store
+from formline.session import in_parallel
+from formline.sources.scratch import ScratchTable, materialize, scratch_scope
+from formline.sources.store import MAX_KEYED_FOLDERS, Store
 from tests.compare import assert_same_rows
 
 
@@ -37,25 +37,44 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert ids(store.read("numbers")) == [0, 1]
 
 
-def test_replacing_keys_rewrites_only_their_partitions(spark, store):
+def test_replacing_keys_leaves_the_stored_files_alone(spark, store):
     def rows(*values):
-        return spark.createDataFrame(values, "id int, season int, note string")
+        return spark.createDataFrame(values, "id int, note string")
 
+    untouched = store.publish(notes=rows((1, "kept"), (2, "old"), (2, "older"), (4, "gone"))).folders("notes")
+    changes = rows((2, "new"), (5, "added"), (5, "too"), (4, None))
     with store.load() as load:
-        load.replace("notes", rows((1, 1, "kept"), (2, 2, "old"), (3, 2, "kept"), (4, 3, "gone")), "season")
-    untouched = store.snapshot().folders("notes", [1])
-    changes = rows((2, 2, "new"), (5, 4, "added"), (4, 3, None))
-    with store.load() as load:
-        replace_keys(load, "notes", changes.select("id", "season"), changes.dropna(), "season")
-    assert_same_rows(store.read("notes"), [(1, 1, "kept"), (2, 2, "new"), (3, 2, "kept"), (5, 4, "added")])
-    assert store.snapshot().folders("notes", [1]) == untouched
-
-
-def test_a_table_cannot_be_updated_by_another_partitioning(spark, store):
-    with store.load() as load:
-        load.replace("numbers", spark.range(9), bucket_of("id", 2))
-    with pytest.raises(ValueError, match="is stored by"), store.load() as load:
-        replace_keys(load, "numbers", spark.range(3), spark.range(3), bucket_of("id", 4))
+        load.replace_keys("notes", ["id"], changes.dropna(), clear=changes)
+    assert_same_rows(store.read("notes"), [(1, "kept"), (2, "new"), (5, "added"), (5, "too")])
+    assert store.snapshot().folders("notes")[:1] == untouched
+    with pytest.raises(ValueError, match="with the key"), store.load() as load:
+        load.replace_keys("notes", ["note"], changes)
+
+
+@pytest.mark.parametrize("size", [20, 50_000])
+def test_many_small_writes_are_merged_and_a_large_table_is_not_rewritten_for_them(spark, store, size):
+    first = store.publish(numbers=spark.range(size, numPartitions=1).selectExpr("id", "-1 AS turn")).folders("numbers")
+    expected = dict.fromkeys(range(size), -1)
+    for turn in range(MAX_KEYED_FOLDERS + 2):
+        changed = spark.range(turn, turn + 3, numPartitions=1).selectExpr("id", f"{turn} AS turn")
+        with store.load() as load:
+            load.replace_keys("numbers", ["id"], changed.where(f"id > {turn}"), clear=changed)
+        expected |= {turn + 1: turn, turn + 2: turn}
+        del expected[turn]
+    folders = store.snapshot().folders("numbers")
+    assert sorted(store.read("numbers").collect()) == list(expected.items())
+    assert len(folders) < MAX_KEYED_FOLDERS and (folders[:1] == first) == (size > 20)
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        inside = [materialize(outside), *in_parallel(spark, [lambda: materialize(outside)])]
+        assert all(map(exists, inside))
+    assert exists(outside) and not any(map(exists, inside))
 
 
 def test_a_scratch_table_keeps_only_its_latest_rows(spark):
