@@ -46,7 +46,11 @@ OPTIONS = {
     "--race": {"required": True, "help": "the CSV file of all race rows"},
     "--aliases": {"help": "Parquet table of team aliases; by default the built-in grand-prix names"},
     "--seasons": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "default": (SEASONS[0], SEASONS[-1])},
-    "--markup": {"choices": list(MARKUP_PRESETS), "default": "default", "help": "whose table and link classes to look for"},
+    "--markup": {
+        "choices": list(MARKUP_PRESETS),
+        "default": "default",
+        "help": "whose table and link classes to look for",
+    },
     "--table-class": {"help": "class attribute of the results table, instead of that of --markup"},
     "--link-class": {"help": "class attribute of the event links, instead of that of --markup"},
     "--strict": {"action": "store_true", "help": "fail on input that would otherwise be set aside"},

@@ -131,7 +131,8 @@ class Shard(NamedTuple):
     def of(cls, dense_count: int, number: int, announcements: Iterable[tuple]) -> Iterator["Shard"]:
         used = dict(content for _, content in announcements)
         slots = np.unique(np.concatenate([np.empty(0, np.int64), *used.values()]))
-        users, zeros = {block: np.searchsorted(slots, own) for block, own in used.items()}, np.zeros((1 + dense_count, len(slots)))
+        users = {block: np.searchsorted(slots, own) for block, own in used.items()}
+        zeros = np.zeros((1 + dense_count, len(slots)))
         yield cls(number, slots, users, weights=zeros[0], steps=zeros[:0], slopes=zeros, diagonal=np.ones(len(slots)))
 
     def _step(self, move: Move) -> np.ndarray:

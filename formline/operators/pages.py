@@ -78,6 +78,13 @@ def latest_accepted(parsed: DataFrame) -> DataFrame:
     return last_per_key(parsed.where(is_accepted()), ["url"], *FETCH_ORDER)
 
 
+def newer_pages(accepted: DataFrame, known: DataFrame) -> DataFrame:
+    """Each URL's latest ``accepted`` fetch, unless one of the ``known`` fetches is the same or later."""
+    rivals = known.select("url", *FETCH_ORDER, F.lit(True).alias("is_known"))
+    latest = last_per_key(accepted.unionByName(rivals, allowMissingColumns=True), ["url"], *FETCH_ORDER, "is_known")
+    return latest.where(F.col("is_known").isNull()).drop("is_known")
+
+
 def current_pages(fetches: DataFrame, parts: tuple[str, ...], markup: SiteMarkup = DEFAULT_MARKUP) -> DataFrame:
     """The parsed current page of every URL, stored so that using it twice parses nothing again."""
     return materialize(latest_accepted(parse_fetches(fetches.where(is_accepted()), parts, markup)))

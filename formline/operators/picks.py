@@ -1,12 +1,15 @@
 """Picking each event's winner by a score, and measuring how often the pick was right."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formline.sources.shipping import ship_library
+
 
 def best_by(score: Column | str, *columns: str) -> Column:
     """An aggregate: the row with the lowest score, ties to the lowest ``row_id``, as a struct."""
@@ -20,6 +23,16 @@ def top_picks(scored: DataFrame, score: Column | str = "score", by: Sequence[str
     return events.select("*", "pick.*").drop("pick")
 
 
+def _running_leaders(event: pa.RecordBatch) -> pa.RecordBatch:
+    """For each tree, the first of an event's entries with the lowest running mean, and the error of them all."""
+    sums = event["predictions"].flatten().to_numpy().reshape(len(event), -1).cumsum(axis=1)
+    trees = np.arange(sums.shape[1])
+    scores, best = sums / (trees + 1), sums.argmin(axis=0)
+    errors = ((scores - event["position_race"].to_numpy()[:, None]) ** 2).sum(axis=0)
+    figures = {"tree": trees, "score": scores[best, trees], "rows": np.full(len(trees), len(event)), "error": errors}
+    return pa.record_batch({name: event[name].take(best) for name in event.column_names[:-1]} | figures)
+
+
 def running_mean_picks(predicted: DataFrame) -> DataFrame:
     """``top_picks`` and the ``squared_error`` for each ``tree``, scoring by the mean of the ``predictions`` up to it.
 
@@ -29,18 +42,12 @@ def running_mean_picks(predicted: DataFrame) -> DataFrame:
     def leaders(batches):
         for batch in batches:
             _, firsts = np.unique(batch["race_number"].to_numpy(), return_index=True)
-            for start, end in zip(firsts, [*firsts[1:], len(batch)]):
-                rows = batch[start:end]
-                sums = rows["predictions"].flatten().to_numpy().reshape(len(rows), -1).cumsum(axis=1)
-                trees = np.arange(sums.shape[1])
-                scores, best = sums / (trees + 1), sums.argmin(axis=0)
-                errors = ((scores - rows["position_race"].to_numpy()[:, None]) ** 2).sum(axis=0)
-                more = {"tree": trees, "score": scores[best, trees], "rows": np.full(len(trees), len(rows)), "error": errors}
-                yield pa.record_batch({name: rows[name].take(best) for name in rows.column_names[:-1]} | more)
-
-    entries = predicted.select("race_number", "row_id", "position_race")
-    ordered = predicted.select(*entries.columns, "predictions").orderBy("race_number", "row_id")
-    found = ordered.mapInArrow(leaders, f"{entries.schema.toDDL()}, tree bigint, score double, rows bigint, error double")
+            yield from (_running_leaders(batch[start:end]) for start, end in pairwise([*firsts, len(batch)]))
+
+    ship_library(predicted.sparkSession)
+    entry = predicted.select("race_number", "row_id", "position_race").schema
+    ordered = predicted.select(*entry.names, "predictions").orderBy("race_number", "row_id")
+    found = ordered.mapInArrow(leaders, f"{entry.toDDL()}, tree bigint, score double, rows bigint, error double")
     sums = F.sum("rows").alias("scored"), F.sum("error").alias("squared_error")
     pick = best_by("score", "position_race")["position_race"].alias("position_race")
     return found.groupBy("race_number", "tree").agg(*sums, pick)

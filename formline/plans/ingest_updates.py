@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.operators import pages as page_ops
-from formline.operators.groups import last_per_key
 from formline.operators.merge import apply_differences, differences, stored_matches, stored_or_empty
-from formline.operators.pages import CELLS, DEFAULT_MARKUP, FETCH_ORDER, LINKS, SiteMarkup
+from formline.operators.pages import CELLS, DEFAULT_MARKUP, LINKS, SiteMarkup
 from formline.plans.ingest import ingested_rows
 from formline.rules import FIRST_TEST_SEASON, KINDS, QUALI, RESULT_FIELDS, SEASONS
 from formline.session import in_parallel
@@ -78,9 +77,7 @@ def run_crawl_merge(
     """
     parsed = page_ops.current_pages(new_fetches, CELLS + LINKS, markup)
     with store.load() as load:
-        known = stored_matches(load, "pages", parsed, ["url"]).select("url", *FETCH_ORDER, F.lit(True).alias("is_known"))
-        latest = last_per_key(parsed.unionByName(known, allowMissingColumns=True), ["url"], *FETCH_ORDER, "is_known")
-        renewed = materialize(latest.where(F.col("is_known").isNull()).drop("is_known"))
+        renewed = materialize(page_ops.newer_pages(parsed, stored_matches(load, "pages", parsed, ["url"])))
         load.replace_keys("pages", ["url"], renewed)
         relisted = _update_calendar(load, sites, seasons)
         refetched = page_ops.event_urls(load.read("calendar")).join(renewed, "url", "left_semi")
@@ -94,7 +91,8 @@ def run_crawl_merge(
         changes = materialize(_compare_events(before.join(touched, SITE_EVENT_KEY, "left_semi"), summary))
         outdated = changes.where("outdated")
         replacing = events.join(outdated, SITE_EVENT_KEY, "left_semi")
-        tables = {kind: page_ops.event_rows(replacing, kind) for kind in KINDS} | {"events": replacing.select(*summary.columns)}
+        tables = {kind: page_ops.event_rows(replacing, kind) for kind in KINDS}
+        tables["events"] = replacing.select(*summary.columns)
         writes = (partial(load.replace_keys, table, SITE_EVENT_KEY, rows, outdated) for table, rows in tables.items())
         in_parallel(store.spark, writes)
     untouched = before.join(touched, SITE_EVENT_KEY, "left_anti").select(*SITE_EVENT_KEY, F.lit("same"), "rows")
@@ -105,7 +103,7 @@ def _update_calendar(load: Load, sites: DataFrame, seasons: range) -> DataFrame:
     """Read the indexes that are new, newly fetched or no longer wanted. Returns the events they list or listed."""
     key = ["site_id", "season"]
     fetched = page_ops.index_fetches(load.read("pages")).select(F.col("url").alias("index_url"), "fetch_id")
-    wanted = page_ops.season_indexes(sites, seasons).join(fetched, "index_url").select(*key, "base_url", "index_url", "fetch_id")
+    wanted = page_ops.season_indexes(sites.select("site_id", "base_url"), seasons).join(fetched, "index_url")
     changed = differences(stored_or_empty(load, "indexes", wanted), wanted, key)
     apply_differences(load, "indexes", key, changed)
     listed = materialize(page_ops.listed_events(changed.select("new.*"), load.read("pages")))
@@ -120,7 +118,8 @@ def _with_digest(events: DataFrame) -> DataFrame:
     for kind in KINDS:
         cells, width = F.col(f"{kind}_cells"), len(RESULT_FIELDS[kind])
         counts.append(page_ops.data_row_count(F.size(cells), width))
-        contents.append(page_ops.tidy_cells(F.slice(page_ops.without_header(cells, width), 1, counts[-1] * width), width))
+        whole_rows = F.slice(page_ops.without_header(cells, width), 1, counts[-1] * width)
+        contents.append(page_ops.tidy_cells(whole_rows, width))
     described = {"rows": sum(counts).cast("long"), "digest": F.sha2(F.to_json(F.array(*contents)), 256)}
     return events.withColumns(described).where(F.col("rows") > 0)
 

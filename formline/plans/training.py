@@ -65,7 +65,11 @@ def unscored(rows: DataFrame, column: str) -> DataFrame:
 
 
 def three_models(forest: ForestSettings = DEFAULT_FOREST) -> dict[str, Scorer]:
-    return {FOREST: partial(score_by_forest, settings=forest), LINEAR: score_by_least_squares, LOGISTIC: score_by_logistic}
+    return {
+        FOREST: partial(score_by_forest, settings=forest),
+        LINEAR: score_by_least_squares,
+        LOGISTIC: score_by_logistic,
+    }
 
 
 def model_scores(design: Design, rows: DataFrame, scorers: dict[str, Scorer]) -> DataFrame:
@@ -142,8 +146,8 @@ def run_page_analysis(
         coming = design.encoding.apply(upcoming).select("row_id", *START_KEY, *NUMERIC_INPUTS, *SLOT_COLUMNS)
         rows = tested.unionByName(coming, allowMissingColumns=True).withColumn("upcoming", F.isnull("race_number"))
         scored = materialize(model_scores(design, materialize(rows), three_models(forest)))
-        events = scored.groupBy("model", *EVENT_KEY, "upcoming")
-        picks = events.agg(F.count("*").alias("entrants"), best_by("score", "driver", "score", "position_race").alias("pick"))
+        favourite = best_by("score", "driver", "score", "position_race").alias("pick")
+        picks = scored.groupBy("model", *EVENT_KEY, "upcoming").agg(F.count("*").alias("entrants"), favourite)
         load.replace("picks", picks.select("*", "pick.*").drop("pick"))
         load.replace(HIT_RATES, model_hit_rates(design, scored.where("NOT upcoming")))
 
@@ -215,7 +219,8 @@ def rescaled_gap_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     largest = materialize(features.where(is_timed).groupBy(*EVENT_KEY).agg(F.max("quali_delta").alias("largest")))
     gap = F.coalesce(F.when(is_timed, F.col("quali_delta")), "largest", F.lit(0.0))
     features = features.join(largest, EVENT_KEY, "left").withColumn("quali_delta", gap)
-    untimed, mean, deviation = features.agg(F.count_if(~is_timed), F.avg("quali_delta"), F.stddev_pop("quali_delta")).first()
+    figures = F.count_if(~is_timed), F.avg("quali_delta"), F.stddev_pop("quali_delta")
+    untimed, mean, deviation = features.agg(*figures).first()
     design = Design.encoded(Encoding(Scaling(mean or 0.0, deviation or 1.0), Vocabulary.fit(features)), features)
     model = fit_logistic(design.train, design.width)
     scorers = three_models() | {LOGISTIC: lambda _, rows: with_chance_of_losing(model, rows)}

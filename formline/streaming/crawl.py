@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from formline.functions.urls import RACE_PAGE
 from formline.operators import pages as page_ops
-from formline.operators.groups import last_per_key
 from formline.operators.merge import stored_matches
 from formline.operators.pages import CELLS, DEFAULT_MARKUP, FETCH_ORDER, SiteMarkup
 from formline.rules import RACE, RESULT_FIELDS
@@ -29,10 +28,9 @@ def race_pages_job(fetches: DataFrame, store: Store, markup: SiteMarkup = DEFAUL
     """
 
     def update_rows(parsed: DataFrame, load: Load) -> None:
-        accepted = parsed.where(page_ops.is_accepted()).selectExpr("url", *FETCH_ORDER, "cells", "true AS is_new")
+        accepted = parsed.where(page_ops.is_accepted()).select("url", *FETCH_ORDER, "cells")
         known = stored_matches(load, "page_versions", accepted.select("url", *FETCH_ORDER), ["url"])
-        latest = last_per_key(accepted.unionByName(known, allowMissingColumns=True), ["url"], *FETCH_ORDER, F.isnull("is_new"))
-        renewed = materialize(latest.where("is_new"))
+        renewed = materialize(page_ops.newer_pages(accepted, known))
         rows = page_ops.result_rows(renewed, "cells", RACE, ["url", "fetch_id"])
         load.replace_keys("race_rows", ["url"], rows, clear=renewed)
         load.replace_keys("page_versions", ["url"], renewed.select(*known.columns))

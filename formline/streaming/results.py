@@ -72,9 +72,9 @@ def team_dnfs_job(race: DataFrame, store: Store) -> DataStreamWriter:
     retired = values.retirement_flag(F.col("race_time")).alias("race_dnf")
 
     def apply(batch: DataFrame, load: Load) -> None:
-        changed, one = merge_results(load, batch), F.lit(1).alias("starts")
-        before = changed.where(F.col("old").isNotNull()).select("season", "old.team", one, F.col("old.race_dnf").alias("dnfs"))
-        after = changed.select("season", "team", one, F.col("race_dnf").alias("dnfs"))
+        changed = merge_results(load, batch)
+        before = changed.dropna(subset="old").selectExpr("season", "old.team", "1 AS starts", "old.race_dnf AS dnfs")
+        after = changed.selectExpr("season", "team", "1 AS starts", "race_dnf AS dnfs")
         add_to_counts(load, "team_dnfs", ["season", "team"], before, after, dnf_rate=F.try_divide("dnfs", "starts"))
 
     return into_store(race.where(has_names()).select(*START_KEY, "row_id", "team", retired), store, apply)

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
     }
     # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
     with chdir(tmp_path_factory.mktemp("spark")):

@@ -76,7 +76,9 @@ def test_suggestions_recover_aliases_that_were_taken_out(spark, medium_tables):
 
 def test_every_unknown_team_name_gets_ranked_candidates_or_a_null(result_of, medium_tables):
     candidates = result_of("team_alias_candidates", medium_tables).to_pandas().sort_values("rank")
-    unknown = run_sql(f"SELECT raw_name, result_rows FROM ({TEAM_NAME_COVERAGE}) WHERE coverage = 'unknown'", medium_tables)
+    unknown = run_sql(
+        f"SELECT raw_name, result_rows FROM ({TEAM_NAME_COVERAGE}) WHERE coverage = 'unknown'", medium_tables
+    )
     assert_same_rows(candidates.query("rank == 1")[["raw_name", "result_rows"]].values.tolist(), unknown)
     for _, own in candidates.groupby("raw_name"):
         assert list(own["rank"]) == list(range(1, len(own) + 1)) and own.score.is_monotonic_decreasing

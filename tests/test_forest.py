@@ -47,7 +47,9 @@ def plain_tree(tests: np.ndarray, label: np.ndarray, drawn: np.ndarray) -> tuple
     weight, total = int(drawn.sum()), int(drawn @ label)
 
     def explained(side: tuple[int, int]) -> Fraction:
-        return Fraction(side[1] ** 2, side[0]) + Fraction((total - side[1]) ** 2, weight - side[0]) if 0 < side[0] < weight else 0
+        if not 0 < side[0] < weight:
+            return Fraction(0)
+        return Fraction(side[1] ** 2, side[0]) + Fraction((total - side[1]) ** 2, weight - side[0])
 
     merits = list(map(explained, zip((tests @ drawn).tolist(), (tests @ (drawn * label)).tolist())))
     if np.count_nonzero(drawn) < SETTINGS.min_split_rows or np.ptp(label[drawn > 0]) == 0 or not max(merits):
@@ -70,7 +72,9 @@ def test_deep_trees_equal_plain_trees(forest, table, rows):
     errors = np.average((np.array(predictions) - label) ** 2, weights=draws, axis=1).tolist()
     trees, predicted = forest.growth()
     assert min(depths) > 12
-    assert_same_rows(trees.select("tree", "leaves", "depth", "sample_error"), zip(range(SETTINGS.trees), leaves, depths, errors))
+    assert_same_rows(
+        trees.select("tree", "leaves", "depth", "sample_error"), zip(range(SETTINGS.trees), leaves, depths, errors)
+    )
     assert np.allclose([row.predictions for row in predicted.orderBy("row_id").collect()], np.transpose(predictions))
     assert np.allclose(forest.scores().orderBy("row_id").toArrow()["score"], np.mean(predictions, axis=0))
 
@@ -151,7 +155,9 @@ def test_growth_ends_by_the_size_rule_and_leads_to_the_whole_forest(results):
     trees, scored = results["full_forest_growth"].set_index("tree_no").sort_index(), results["forest_scores"]
     assert list(trees.index) == list(range(1, 1001))
     assert trees.smallest_split.min() == 100 and trees.largest_mixed_leaf.max() == 99
-    assert trees.test_error[1] > trees.test_error[1000] == pytest.approx(((scored.score - scored.position_race) ** 2).mean())
+    assert trees.test_error[1] > trees.test_error[1000] == pytest.approx(
+        ((scored.score - scored.position_race) ** 2).mean()
+    )
     assert trees.hits[1000] == (scored.is_pick & (scored.position_race == 1)).sum()
 
 
@@ -159,7 +165,13 @@ def test_an_untimed_entry_takes_the_largest_real_gap_of_its_event(result_of, sma
     features = run_sql(f"SELECT * FROM ({BUILD_FEATURES}) ORDER BY row_id", small_tables).to_pandas()
     real = features.quali_delta.where(features.best_time < 6e6)
     gaps = real.fillna(real.groupby(features.race_number).transform("max")).fillna(0)
-    train = exact.design(small_tables).assign(quali_delta_z=(gaps - gaps.mean()) / gaps.std(ddof=0)).query("split == 'train'")
+    train = exact.design(small_tables).assign(
+        quali_delta_z=(gaps - gaps.mean()) / gaps.std(ddof=0)
+    ).query("split == 'train'")
     models = result_of("rescaled_gap_hit_rates", small_tables).to_pandas().set_index("model")
-    assert np.allclose(models[["untimed_rows", "gap_mean", "gap_deviation"]], [[real.isna().sum(), gaps.mean(), gaps.std(ddof=0)]] * 3)
-    assert models.gap_weight.dropna().to_dict() == {"logistic_regression": pytest.approx(exact.logistic_weights(train)[2], abs=0.01)}
+    assert np.allclose(
+        models[["untimed_rows", "gap_mean", "gap_deviation"]], [[real.isna().sum(), gaps.mean(), gaps.std(ddof=0)]] * 3
+    )
+    assert models.gap_weight.dropna().to_dict() == {
+        "logistic_regression": pytest.approx(exact.logistic_weights(train)[2], abs=0.01)
+    }

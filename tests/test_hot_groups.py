@@ -102,7 +102,11 @@ def test_lookups_too_large_to_broadcast_split_their_hot_key(spark, skewed, confi
     slots = skewed.selectExpr("time AS driver_slot", "key AS team_slot", "-time AS race_slot")
     weights = materialize(spark.range(-1, 1500).selectExpr("id AS slot", "1d AS weight"))
     rated = with_row_number(names.unpivot([], ["driver", "team"], "kind", "name").distinct(), ["kind", "name"], "slot")
-    for joined in (Vocabulary.fit(names).apply(names), LinearModel(0.0, {}, weights).with_margin(slots), with_effect_slots(names, rated)):
+    for joined in (
+        Vocabulary.fit(names).apply(names),
+        LinearModel(0.0, {}, weights).with_margin(slots),
+        with_effect_slots(names, rated),
+    ):
         assert len(joined.collect()) == ROWS
         assert re.search(r"Join\(skew=true\) \[team", joined._jdf.queryExecution().executedPlan().toString())
 
@@ -119,4 +123,6 @@ def test_duels_are_the_same_when_line_ups_are_cut_into_pieces(spark, awkward_tab
 
 def test_lines_keep_their_numbers_when_large_files_are_dealt_out(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(lines, "LARGE_FILE_BYTES", 1000)
-    assert_exact(find_queries()["file_line_rejects"](spark, awkward_tables).toArrow(), "file_line_rejects", awkward_tables)
+    assert_exact(
+        find_queries()["file_line_rejects"](spark, awkward_tables).toArrow(), "file_line_rejects", awkward_tables
+    )

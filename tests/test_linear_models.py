@@ -176,7 +176,9 @@ def assert_exact_ratings(rated: pd.DataFrame, entries: pd.DataFrame, tolerance:
 
 
 def test_ratings_minimise_the_penalised_error(frame, tables):
-    assert_exact_ratings(frame("driver_team_effects", "kind", "name"), run_sql(BUILD_FEATURES, tables).to_pandas(), 2e-3)
+    assert_exact_ratings(
+        frame("driver_team_effects", "kind", "name"), run_sql(BUILD_FEATURES, tables).to_pandas(), 2e-3
+    )
 
 
 def test_ratings_stay_exact_with_nine_digit_positions_on_many_tasks(spark, tables, configure):
@@ -191,11 +193,15 @@ def test_both_fits_are_exact_on_realistic_rows_in_several_blocks_and_shards(spar
     configure({BLOCK_ROWS_SETTING: "3000"})
     rows = exact.design(medium_tables).query("split == 'train'")
     # Spreading the slots out gives the weights several shards.
-    table = spark.createDataFrame(pa.Table.from_pandas(rows)).withColumns({name: F.col(name).cast("long") * 20 for name in SLOT_COLUMNS})
+    table = spark.createDataFrame(pa.Table.from_pandas(rows)).withColumns(
+        {name: F.col(name).cast("long") * 20 for name in SLOT_COLUMNS}
+    )
     table, width = checkpoint(table), 20 * int(rows.width.iloc[0])
     scored = fit_logistic(table, width).with_margin(table).orderBy("row_id").select(chance(F.col("margin"))).toPandas()
     assert np.allclose(scored.iloc[:, 0], exact.win_chances(rows, exact.logistic_weights(rows)), atol=2e-3)
-    error = fit_least_squares(table, width).with_margin(table).agg(F.avg((F.col("margin") - F.col("position_race")) ** 2))
+    error = fit_least_squares(table, width).with_margin(table).agg(
+        F.avg((F.col("margin") - F.col("position_race")) ** 2)
+    )
     assert error.first()[0] == pytest.approx(exact.least_squared_error(rows), rel=2e-4)
 
 
@@ -237,7 +243,9 @@ def test_ten_times_the_rows_and_width_take_ten_times_the_tasks(spark, configure)
 
     small, large = fit(200), fit(2000)
     assert (small.tasks, large.tasks) == (2, 20)
-    assert dict(large.weights.collect()) == pytest.approx({2 * pair: pair % 7 * 2 / 3 for pair in range(1000)}, abs=5e-3)
+    assert dict(large.weights.collect()) == pytest.approx(
+        {2 * pair: pair % 7 * 2 / 3 for pair in range(1000)}, abs=5e-3
+    )
 
 
 def test_slots_may_lie_beyond_32_bits(spark, configure):

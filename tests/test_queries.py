@@ -17,7 +17,8 @@ STATEFUL = [
     *("amended_features", "train_fitted_inputs", "files_to_hit_rates", "forest_importances", "linear_scores"),
     *("walk_forward_backtest", "tune_logistic_penalty", "logistic_weights", "win_calibration"),
     *("driver_team_effects", "team_lineages", "approx_gap_quantiles", "stream_entries", "stream_winner_picks"),
-    *("full_forest_growth", "rescaled_gap_hit_rates", "pages_to_winner_picks", "stream_team_dnfs", "stream_driver_form"),
+    *("full_forest_growth", "rescaled_gap_hit_rates", "pages_to_winner_picks"),
+    *("stream_team_dnfs", "stream_driver_form"),
 ]
 
 
