@@ -6,7 +6,6 @@ figures of their words there, and come back as one partial sum per document and
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

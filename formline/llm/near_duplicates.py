@@ -28,7 +28,6 @@ from formline.llm.runtime import id_and_text, map_batches, map_column, stored, t
 from formline.llm.words import shingle_sets
 
 _SKETCH = "digest binary, n_shingles bigint, buckets array<bigint>, bitmap binary"
-_SKETCH_CHUNK_BYTES = 1 << 20
 _LINKS = "node bigint, partner bigint"
 # A node takes one place in a tile, and one more for every so many shingles.
 _SHINGLES_PER_PLACE = 4096
@@ -186,7 +185,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
 
 def _grouped_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per row: its key as ``row``, ``n_shingles``, and the least key of its group as ``first_row``."""
-    sketch = map_column(F.col("text"), partial(_sketch, likeness=likeness), _SKETCH, _SKETCH_CHUNK_BYTES)
+    sketch = map_column(F.col("text"), partial(_sketch, likeness=likeness), _SKETCH)
     sketches = stored(id_and_text(docs).select(_row_key().alias("row"), sketch.alias("sketch")).select("row", "sketch.*"))
     same = (F.first(name).alias(name) for name in ("n_shingles", "buckets", "bitmap"))
     distinct = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("row").alias("first_row"), *same)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from formline.llm.arrays import binary_array, bounds_of, list_array, struct_array
 from formline.llm.runtime import map_batches, stored
-from formline.llm.tokens import ID_TYPE, RUN_COLUMNS, TokenStream, in_stream_order, part_starts, with_start
+from formline.llm.tokens import ID_TYPE, RUN_COLUMNS, TokenStream, part_starts, with_start
 
 SEQUENCE_LENGTH = 2048
 
@@ -85,11 +85,7 @@ def pack(docs: DataFrame, stream: TokenStream, length: int = SEQUENCE_LENGTH, pa
     an order that does not depend on the partitioning. An empty table gives no sequence.
     """
     stored_type = np.min_scalar_type(stream.largest_id()).newbyteorder("<")
-
-    def encode(batches):
-        return (run.as_row(ids=run.ids.astype(stored_type)) for run in stream.runs(batches))
-
-    runs = stored(map_batches(in_stream_order(docs), encode, f"{RUN_COLUMNS}, ids binary"))
+    runs = stored(stream.encode(docs, lambda ids: {"ids": ids.astype(stored_type)}, f"{RUN_COLUMNS}, ids binary"))
     placed = with_start(runs, part_starts(runs)).select("start", "doc_ids", "doc_tokens", "ids")
     cut = partial(_cut, length=length, stored_type=stored_type)
     whole, ragged = (map_batches(placed, partial(cut, full=full), _SEQUENCES) for full in (True, False))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.arrays import run_bounds
-from formline.llm.runtime import chunk_slices, map_batches, stored
+from formline.llm.runtime import chunk_slices, lean_worker, map_batches, stored
 from formline.sources.shipping import ship_library
 
 SCHEMA = "kind string, address bigint, payload binary"
@@ -143,7 +143,8 @@ def deliver(
         passing = pc.is_in(arrived["kind"], pa.array(pass_on, pa.string()))
         yield from (batch for batch in arrived.filter(passing).to_batches() if len(batch))
         if not pc.all(passing).as_py():
-            yield from handle(Inbox(arrived))
+            with lean_worker():
+                yield from handle(Inbox(arrived))
 
     return reduce(DataFrame.union, parcels).groupBy("address").applyInArrow(handle_group, schema)
 

@@ -14,7 +14,7 @@ from formline.llm.arrays import run_bounds
 from formline.sources.scratch import ScratchTable
 from formline.sources.shipping import ship_library
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 # Every row counts for at least this much, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -25,6 +25,9 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# What a Python worker keeps from one task to the next of the same kind.
+worker_cache: dict = {}
+
 
 @contextmanager
 def _step_settings(spark: SparkSession) -> Iterator[None]:
@@ -70,10 +73,31 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
             yield batch[rows]
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+def _return_memory() -> None:
+    """Give freed memory back to the system. An executor keeps idle workers, which would else hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+@contextmanager
+def lean_worker(keeps_cache: bool = False) -> Iterator[None]:
+    """Around a task's work: drop what other kinds of task have cached, and leave no freed memory behind."""
+    if worker_cache and not keeps_cache:
+        worker_cache.clear()
+        _return_memory()
+    yield
+    _return_memory()
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str, keeps_cache: bool = False) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with lean_worker(keeps_cache):
+            yield from function(batches)
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_column(values: Column, function: Callable[[pa.Array], pa.Array], result: str, size: int = CHUNK_BYTES) -> Column:
@@ -82,7 +106,8 @@ def map_column(values: Column, function: Callable[[pa.Array], pa.Array], result:
 
     @F.arrow_udf(result)
     def in_chunks(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[rows]) for rows in chunk_slices(batch, size)])
+        with lean_worker():
+            return pa.concat_arrays([function(batch[rows]) for rows in chunk_slices(batch, size)])
 
     # Otherwise Spark copies the call into every filter on its result and runs it again.
     return in_chunks.asNondeterministic()(values)

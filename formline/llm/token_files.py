@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from formline.llm import simple8b
 from formline.llm.arrays import binary_array, bounds_of
 from formline.llm.runtime import map_batches
-from formline.llm.tokens import ID_TYPE, RUN_COLUMNS, TokenStream, in_stream_order, part_starts, with_start
+from formline.llm.tokens import ID_TYPE, RUN_COLUMNS, TokenStream, part_starts, with_start
 
 _RUNS = ", ".join([RUN_COLUMNS, *(f"{name} binary" for name in simple8b.Coded._fields)])
 _PARTS = "part int, part_start bigint"
@@ -31,11 +31,8 @@ def write_token_files(
     A null or empty text gives just the end id. Every row is written, repeated rows too, and null ids come
     first. An empty table gives a folder that reads back as empty.
     """
-
-    def encode(batches):
-        return (run.as_row(**simple8b.encode(run.ids, escape_bits)._asdict()) for run in stream.runs(batches))
-
-    map_batches(in_stream_order(docs), encode, _RUNS).write.parquet(f"{folder}/runs", compression="none")
+    coded = stream.encode(docs, lambda ids: simple8b.encode(ids, escape_bits)._asdict(), _RUNS)
+    coded.write.parquet(f"{folder}/runs", compression="none")
     runs = docs.sparkSession.read.schema(_RUNS).parquet(f"{folder}/runs")
     part_starts(runs).coalesce(1).write.parquet(f"{folder}/parts")
 

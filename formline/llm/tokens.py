@@ -1,9 +1,8 @@
 """A corpus as one stream of token ids, in ascending ``doc_id`` order."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate, batched, chain
 from pathlib import Path
 
@@ -16,13 +15,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from formline.llm.arrays import bounds_of, list_array, take_rows
-from formline.llm.runtime import id_and_text, text_chunks
+from formline.llm.runtime import id_and_text, map_batches, text_chunks, worker_cache
 
 ID_TYPE = np.dtype("<u4")
 # What a stored run says about itself, beside its ids.
 RUN_COLUMNS = "part int, start_in_part bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>"
 
-_RUN_TEXT_BYTES = 6 << 20
+_RUN_TEXT_BYTES = 4 << 20
 _WORD_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 1000
 _SPACING_PROBE = " Two  words,\tit's\n1 2\r\n\x0bÉté\x0c. "
@@ -87,8 +86,12 @@ class Encoder:
         return ids, word_bounds[split.offsets.to_numpy()]
 
 
-# A Python worker keeps its encoder, and so its known words, from task to task.
-_worker_encoder = lru_cache(maxsize=1)(Encoder)
+def _worker_encoder(definition: str) -> Encoder:
+    """A Python worker keeps its encoder, and so its known words, for as long as it gets encoding tasks."""
+    if definition not in worker_cache:
+        worker_cache.clear()
+        worker_cache[definition] = Encoder(definition)
+    return worker_cache[definition]
 
 
 @dataclass(frozen=True)
@@ -128,7 +131,15 @@ class TokenStream:
     def largest_id(self) -> int:
         return max(chain(Tokenizer.from_str(self.definition).get_vocab().values(), [self.end_id]))
 
-    def runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Run]:
+    def encode(self, docs: DataFrame, payload: Callable[[np.ndarray], dict[str, np.ndarray]], schema: str) -> DataFrame:
+        """All documents as rows of ``RUN_COLUMNS``, each followed by the bytes of what ``payload`` makes of its ids."""
+
+        def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (run.as_row(**payload(run.ids)) for run in self._runs(batches))
+
+        return map_batches(in_stream_order(docs), as_rows, schema, keeps_cache=True)
+
+    def _runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Run]:
         """Encode one partition of ``in_stream_order``, keeping the running total of its ids."""
         encoder, part, start = _worker_encoder(self.definition), TaskContext.get().partitionId(), 0
         for chunk in text_chunks(batches, _RUN_TEXT_BYTES):

@@ -42,7 +42,7 @@ _STEM_LENGTHS = 4, 5, 6
 _MIN_STRENGTH = 5.5
 # The curve without any label: its intercept, and its weights for the amount and the density of evidence.
 _PRIOR_CURVE = (-4.0, 2.0, 2.0)
-_CHUNK_BYTES = 4 << 20
+_COUNTING_CHUNK_BYTES = 3 << 20
 _ASSESSMENT = "score double, evidence double, n_words bigint, n_hits bigint, n_misspelt bigint, n_quoted bigint"
 
 
@@ -147,12 +147,12 @@ class ToxicityModel:
 
     def assess(self, text: Column | str) -> Column:
         """A struct of the ``score`` from 0 to 1, the weighted ``evidence`` behind it, and counts of words and finds."""
-        return map_column(text_or_empty(text), self.assess_chunk, _ASSESSMENT, _CHUNK_BYTES)
+        return map_column(text_or_empty(text), self.assess_chunk, _ASSESSMENT)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per chunk of examples: in how many toxic and clean ones each word and each stem occurs."""
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches, _COUNTING_CHUNK_BYTES):
         words, toxic = _read(chunk["text"])[2], chunk["toxic"].to_numpy(zero_copy_only=False)
         spellings, text = words.spellings(), owners(words.bounds)
         stems = (pc.utf8_slice_codeunits(spellings, 0, length) for length in _STEM_LENGTHS)
