@@ -19,6 +19,7 @@ from formline.llm.words import word_hashes
 # The code of a text's start where it is the context, and of its end where it is the word.
 BOUNDARY = 0
 
+_LEAST_SHARDS = 8
 _BIGRAM_SHARDS_PER_WORD_SHARD = 4
 # A block reports a word as a candidate for a short code from so many occurrences on.
 _COMMON_IN_BLOCK = 4
@@ -118,8 +119,9 @@ def plan_layout(texts: DataFrame, sizes: Sizes) -> Layout:
         for documents, hashes in _hashed_blocks(batches, sizes.block_tokens):
             hashes.sort()
             bounds = run_bounds(hashes)
-            common = np.diff(bounds) >= _COMMON_IN_BLOCK
-            yield pa.record_batch({"word": hashes[bounds[:-1][common]].view(np.int64), "count": np.diff(bounds)[common]})
+            counts = np.diff(bounds)
+            found = pa.record_batch({"word": hashes[bounds[:-1]].view(np.int64), "count": counts})
+            yield found.filter(counts >= _COMMON_IN_BLOCK)
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(hashes) + len(documents)]})
 
     counted = map_batches(texts.select("text", "trains"), common_words, "word bigint, count bigint")
@@ -129,4 +131,5 @@ def plan_layout(texts: DataFrame, sizes: Sizes) -> Layout:
     counts, common = leading["count"].to_numpy(), leading["word"].drop_null().to_numpy().view(np.uint64)
     hot = int((counts[1:] > sizes.shard_tokens / 16).sum())
     last_hot = hot if hot < sizes.short_codes else np.iinfo(np.uint64).max
-    return Layout(sizes, common, last_hot, max(ceil(counts.max(initial=0) / sizes.shard_tokens), 2 * _BIGRAM_SHARDS_PER_WORD_SHARD))
+    shards = max(ceil(counts.max(initial=0) / sizes.shard_tokens), _LEAST_SHARDS)
+    return Layout(sizes, common, last_hot, shards)

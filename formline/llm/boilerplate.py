@@ -31,7 +31,7 @@ def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """The ``line_hash`` of the ``hashed_lines`` on ``min_sites`` or more ``sites``, and whether that count is ``exact``."""
+    """Each ``line_hash`` that is on ``min_sites`` or more ``sites``, and whether that count is ``exact``."""
     margin = max(1.0, min_sites * _TRUSTED_ERRORS * 1.04 / 2 ** (sketch_bits / 2))
     sited = lines.where(F.col("site").isNotNull()).select("line_hash", "site")
     # Hashed, because the sketch would pass over an empty string.
@@ -39,8 +39,8 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     sites = F.col("sites")
     likely = stored(sited.groupBy("line_hash").agg(estimate.alias("sites")).where(sites >= min_sites - margin))
 
-    doubtful = likely.where(sites < min_sites + margin)
-    counted = sited.join(doubtful, "line_hash", "semi").groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
+    doubtful = sited.join(likely.where(sites < min_sites + margin), "line_hash", "semi")
+    counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
     certain = likely.where(sites >= min_sites + margin).withColumn("exact", F.lit(False))
     return certain.unionByName(counted.where(sites >= min_sites).withColumn("exact", F.lit(True)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.arrays import GOLDEN, bounds_of, factorize, matrix_array, owners, row_sums, struct_array, take_rows
-from formline.llm.runtime import chunk_slices, id_and_text, map_column, stored, text_or_empty
+from formline.llm.runtime import chunk_slices, id_and_text, literal_map, map_column, stored, text_or_empty
 from formline.llm.words import LetterWords, is_letter, lower_code_points
 
 UNDETERMINED = "und"
@@ -176,8 +176,8 @@ def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values.")
-    shares = [(lang, max_documents / len(sizes) / size) for lang, size in sizes]
-    share = F.create_map(*(F.lit(value) for pair in shares for value in pair)).cast("map<string, double>")[F.col("lang")]
+    shares = {lang: max_documents / len(sizes) / size for lang, size in sizes}
+    share = literal_map(shares, "map<string, double>")[F.col("lang")]
     draws = labelled.withColumn("draw", F.xxhash64("doc_id", "text"))
     drawn = draws.where((F.col("draw") / 2.0**64 + 0.5 < share) & F.col("text").rlike(r"\p{L}"))
     drawn = stored(drawn.groupBy("draw", "text").agg(F.min("lang").alias("lang")))
@@ -204,7 +204,8 @@ def fit_language_identifier(docs: DataFrame, training: Training = Training()) ->
         return F.substring("text", (1 + F.pmod(F.xxhash64("draw", F.lit(length)), starts)).cast("int"), length)
 
     passages = F.explode(F.array(*map(passage, training.passage_lengths))).alias("passage")
-    examples = sample.where(~held).select("lang", passages).toArrow().sort_by([("passage", "ascending"), ("lang", "ascending")])
+    examples = sample.where(~held).select("lang", passages).toArrow()
+    examples = examples.sort_by([("passage", "ascending"), ("lang", "ascending")])
     languages = tuple(sorted(firsts))
     labels = np.array([languages.index(lang) for lang in examples["lang"].to_pylist()])
     weights = _descend(examples["passage"].combine_chunks(), labels, len(languages), training)

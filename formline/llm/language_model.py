@@ -17,7 +17,7 @@ from formline.llm.arrays import factorize, mix
 from formline.llm.bigrams import Layout, Sizes, blocks, plan_layout
 from formline.llm.parcels import SCHEMA, Inbox, deliver, of_kind, parcel
 from formline.llm.pitman_yor import Chain, Franchise, Model
-from formline.llm.runtime import id_and_text, map_batches, stored
+from formline.llm.runtime import id_and_text, literal_map, map_batches, stored
 
 # What the baseline adds to every word's count.
 BASE_SMOOTHING = 0.1
@@ -71,10 +71,13 @@ class _Scoring:
         users, figures = inbox.read("users"), inbox.read("vocabulary")
         for sample in range(len(self.franchises)):
             figures |= {f"{name}{sample}": values for name, values in inbox.read(f"seating{sample}").items()}
-        described = {name: values.astype(np.min_scalar_type(values.max()))[users["word"]] for name, values in figures.items()}
+        narrowed = {name: values.astype(np.min_scalar_type(values.max())) for name, values in figures.items()}
+        described = {name: values[users["word"]] for name, values in narrowed.items()}
         yield from self.layout.to_shards("figures").send(users["shard"], place=users["place"], **described)
 
-    def _log_chances(self, inbox: Inbox, keys: np.ndarray, count: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def _log_chances(
+        self, inbox: Inbox, keys: np.ndarray, count: np.ndarray, size: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For a shard's bigrams: the count of the word, and log10 of the probability averaged over the samples."""
         figures, repeated = inbox.read("figures"), inbox.read("repeated")
         context, word = np.argsort(figures["place"]).astype(np.int32)[np.array(np.divmod(keys, size))]
@@ -87,9 +90,10 @@ class _Scoring:
         for sample, franchise in enumerate(self.franchises):
             tables = count.copy()
             tables[at[here]] = inbox.read(f"tables{sample}")["tables"][here]
-            parent = franchise.parent_chance(word_count - figures[f"joined_as_word{sample}"], figures[f"parent_tables{sample}"])
+            parent_customers = word_count - figures[f"joined_as_word{sample}"]
+            parent = franchise.parent_chance(parent_customers, figures[f"parent_tables{sample}"])[word]
             all_tables = word_count - figures[f"joined_after{sample}"]
-            chances += franchise.context_prior.predict(count, tables, word_count[context], all_tables[context], parent[word])
+            chances += franchise.context_prior.predict(count, tables, word_count[context], all_tables[context], parent)
         return word_count[word], np.log10(chances / len(self.franchises))
 
     def score_tokens(self, inbox: Inbox) -> Iterator[pa.RecordBatch]:
@@ -97,7 +101,8 @@ class _Scoring:
         if not (tokens := inbox.read("tokens")):
             return
         rows, trains = np.divmod(tokens.pop("row_and_trains"), 2)
-        codes, places = factorize(np.concatenate([tokens.pop("context"), tokens.pop("word"), *inbox.read("codes").values()]))
+        all_codes = inbox.read("codes").values()
+        codes, places = factorize(np.concatenate([tokens.pop("context"), tokens.pop("word"), *all_codes]))
         contexts, words = places[: 2 * len(rows)].reshape(2, -1)
         keys, bigram = np.unique(contexts * np.int64(len(codes)) + words, return_inverse=True)
         word_count, log_chance = self._log_chances(inbox, keys, np.bincount(bigram, trains), len(codes))
@@ -107,9 +112,9 @@ class _Scoring:
         documents, document = factorize(block.astype(np.int64) << 32 | rows)
         per_token = word_count > 0, np.log10((word_count + BASE_SMOOTHING) / base_total), log_chance
         known, base, score = (np.bincount(document, values[bigram]) for values in per_token)
-        block = numbers[documents >> 32]
+        block, row = numbers[documents >> 32], documents.astype(np.int32)
         sums = {"n_known": known.astype(np.int32), "base_score": base, "score": score.astype(np.float32)}
-        yield from self.layout.to_shards("scores").send(self._home(block), block=block, row=documents.astype(np.int32), **sums)
+        yield from self.layout.to_shards("scores").send(self._home(block), block=block, row=row, **sums)
 
 
 def _add_up(inbox: Inbox) -> Iterator[pa.RecordBatch]:
@@ -136,7 +141,7 @@ def _of_samples(model: Model, kind: str) -> Iterator[DataFrame]:
 
 
 def _to_replicas(parcels: DataFrame, model: Model) -> DataFrame:
-    needed = F.create_map(*(F.lit(value) for pair in model.replicas.items() for value in pair)).cast("map<bigint, bigint>")
+    needed = literal_map(model.replicas, "map<bigint, bigint>")
     address, shards = F.col("address"), F.lit(model.layout.shards).cast("bigint")
     last = address + shards * (F.coalesce(needed[address], F.lit(1)) - 1)
     return parcels.withColumn("address", F.explode(F.sequence(address, last, shards)))
@@ -145,13 +150,14 @@ def _to_replicas(parcels: DataFrame, model: Model) -> DataFrame:
 def _score(texts: DataFrame, model: Model) -> DataFrame:
     layout = model.layout
     scoring = _Scoring(layout, [franchise for franchise, _ in model.samples], model.train_tokens, model.replicas)
-    words = deliver(scoring.describe_words, of_kind(model.counts, "users", "vocabulary"), *_of_samples(model, "seating"))
-    figures = layout.to_shards("figures").arrived(words)
+    words = of_kind(model.counts, "users", "vocabulary"), *_of_samples(model, "seating")
+    figures = layout.to_shards("figures").arrived(deliver(scoring.describe_words, *words))
     needed = figures, of_kind(model.counts, "repeated", "codes"), *_of_samples(model, "tables")
     # Sorted, so that a task that runs again cuts the same blocks.
     ordered = texts.sortWithinPartitions(F.xxhash64("doc_id", "text", "trains"))
     tokens = scoring.token_route.arrived(map_batches(ordered, scoring.send_tokens, SCHEMA))
-    scores = deliver(scoring.score_tokens, tokens, *(_to_replicas(part, model) for part in needed), pass_on=["documents"])
+    replicated = (_to_replicas(part, model) for part in needed)
+    scores = deliver(scoring.score_tokens, tokens, *replicated, pass_on=["documents"])
     return stored(deliver(_add_up, layout.to_shards("scores").arrived(scores), schema=_SCORES))
 
 

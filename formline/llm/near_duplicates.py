@@ -186,7 +186,8 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
 def _grouped_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per row: its key as ``row``, ``n_shingles``, and the least key of its group as ``first_row``."""
     sketch = map_column(F.col("text"), partial(_sketch, likeness=likeness), _SKETCH)
-    sketches = stored(id_and_text(docs).select(_row_key().alias("row"), sketch.alias("sketch")).select("row", "sketch.*"))
+    sketched = id_and_text(docs).select(_row_key().alias("row"), sketch.alias("sketch"))
+    sketches = stored(sketched.select("row", "sketch.*"))
     same = (F.first(name).alias(name) for name in ("n_shingles", "buckets", "bitmap"))
     distinct = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("row").alias("first_row"), *same)
     # Sorted, so that a task that runs again gives the same numbers.

@@ -33,7 +33,7 @@ _SUMMED_AT_ONCE = 2000
 
 
 def pack(records: Records) -> bytes:
-    """Columns of floats, flags or non-negative integers. Bytes of equal significance go together, as they compress best."""
+    """Columns of floats, flags or non-negative integers. Bytes of equal significance are compressed together."""
     compressor, parts = zstandard.ZstdCompressor(level=1), []
     for name, values in records.items():
         narrow = np.min_scalar_type(values.max(initial=0)) if values.dtype.kind in "iu" else values.dtype

@@ -154,5 +154,5 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null text is empty. Repeated rows and null ids are encoded like any other. Nothing is shuffled.
     """
     encoded = id_and_text(docs).withColumn("ids", model.encode("text"))
-    round_trip = model.decode(F.col("ids")) == F.col("text")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), round_trip.alias("round_trip"))
+    round_trip = (model.decode(F.col("ids")) == F.col("text")).alias("round_trip")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), round_trip)

@@ -57,8 +57,9 @@ class Model:
 
     ``counts`` has, per bigram shard, its ``repeated`` bigrams by their words' places in the shard's sorted
     codes; and per word shard its ``vocabulary`` and the ``users``: which shard has which word at which place.
-    The ``movers`` are the users whose word takes part in the sweeps. Each sample has the ``tables`` of the repeated bigrams and the ``seating`` of the words. ``replicas`` names
-    the shards that a very common bigram makes too large for one task to score, and how many tasks they need.
+    The ``movers`` are the users whose word takes part in the sweeps. Each sample has the ``tables`` of the
+    repeated bigrams and the ``seating`` of the words. ``replicas`` names the shards that a very common bigram
+    makes too large for one task to score, and how many tasks they need.
     """
 
     layout: Layout
@@ -77,7 +78,8 @@ def _send_bigrams(batches, layout: Layout) -> Iterator[pa.RecordBatch]:
         bounds = block.bigram_bounds
         context, word = block.contexts[bounds[:-1]], block.words[bounds[:-1]]
         count = row_sums(block.trains.astype(np.int32), bounds)
-        records = {"context": context, "word": word, "count": count, "untrained": np.diff(bounds).astype(np.int32) - count}
+        untrained = np.diff(bounds).astype(np.int32) - count
+        records = {"context": context, "word": word, "count": count, "untrained": untrained}
         yield from layout.to_shards("bigrams").send(layout.shard_of(context, word), **records)
 
 
@@ -158,7 +160,8 @@ class _Sweep:
         appetite = self.franchise.context_prior.draw_appetites(count - state["joined_after"][moving], random)
         # A Dirichlet draw. Its normaliser, a sum over all words, is as good as equal to its mean.
         mass = self.franchise.parent_prior.strength + self.franchise.parent_customers
-        chance = random.gamma(mass * self.franchise.parent_chance(count - state["joined_as_word"][moving], tables)) / mass
+        mean = self.franchise.parent_chance(count - state["joined_as_word"][moving], tables)
+        chance = random.gamma(mass * mean) / mass
         rates = {"appetite": appetite[word].astype(np.float32), "chance": chance[word].astype(np.float32)}
         yield from self.layout.to_shards("rates").send(
             movers["shard"], place=movers["place"], home=np.full(len(word), inbox.address), word=movers["word"], **rates

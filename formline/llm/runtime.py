@@ -59,6 +59,10 @@ def id_and_text(docs: DataFrame, **more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"), *others)
 
 
+def literal_map(entries: dict, map_type: str) -> Column:
+    return F.create_map(*(F.lit(value) for entry in entries.items() for value in entry)).cast(map_type)
+
+
 def chunk_slices(values: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive rows with about ``size`` bytes of text, or list items. A row is never divided."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -100,7 +104,9 @@ def map_batches(rows: DataFrame, function: Callable, schema: str, keeps_cache: b
     return rows.mapInArrow(task, schema)
 
 
-def map_column(values: Column, function: Callable[[pa.Array], pa.Array], result: str, size: int = CHUNK_BYTES) -> Column:
+def map_column(
+    values: Column, function: Callable[[pa.Array], pa.Array], result: str, size: int = CHUNK_BYTES
+) -> Column:
     """Apply ``function`` to a column of texts or lists, one bounded chunk at a time."""
     ship_library(SparkSession.active())
 

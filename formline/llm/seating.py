@@ -119,7 +119,7 @@ def restaurant_evidence(customers: np.ndarray, tables: np.ndarray) -> np.ndarray
         return (_log_gamma(start + steps) - _log_gamma(start)) @ counts
 
     arrivals = log_rising(strengths, customers)
-    openings = [np.log(discount) * (tables @ counts) + log_rising(strengths / discount, tables) for discount in DISCOUNTS]
+    openings = [np.log(d) * (tables @ counts) + log_rising(strengths / d, tables) for d in DISCOUNTS]
     return (np.array(openings) - arrivals).ravel()
 
 

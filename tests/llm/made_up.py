@@ -58,7 +58,9 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
     """A table from rows of ``doc_id``, ``text``, and optionally ``lang`` and ``source``, with clashing columns."""
     full = [(*row, None, None)[:4] for row in rows]
     table = spark.createDataFrame(full, "doc_id bigint, text string, lang string, source string").coalesce(partitions)
-    return table.withColumns({"n_chars": F.length("text").cast("bigint")} | dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))
+    return table.withColumns(
+        {"n_chars": F.length("text").cast("bigint")} | dict.fromkeys(CLASHING_COLUMNS, F.lit("extra"))
+    )
 
 
 def in_order(rows) -> list[tuple]:

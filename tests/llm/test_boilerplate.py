@@ -26,7 +26,9 @@ def plain_removal(rows: list[tuple], min_sites: int) -> list[tuple]:
 def test_removal_matches_plain_python_on_odd_rows(spark):
     draw, sources = random.Random(1), [None, "", *"abcdef", *"hhhh"]
     lines = ["", " ", *(f"{pad}line {number}{pad}" for number in range(150) for pad in ("", " \r"))]
-    rows = [(100 + n, "\n".join(draw.choices(lines, k=draw.randint(1, 6))), None, draw.choice(sources)) for n in range(250)]
+    rows = [
+        (100 + n, "\n".join(draw.choices(lines, k=draw.randint(1, 6))), None, draw.choice(sources)) for n in range(250)
+    ]
     rows += [(*row, None, draw.choice(sources)) for row in odd_rows()] + rows[:5]
     expected = plain_removal(rows, 4)
     assert 100 < sum(row[3] for row in expected) < 700
@@ -35,7 +37,10 @@ def test_removal_matches_plain_python_on_odd_rows(spark):
 
 def test_only_lines_near_the_threshold_are_counted_exactly(spark):
     """Line n is on n sites. A coarse sketch errs by several sites, and still no line is misjudged."""
-    rows = [(site, "\n".join(f"line {spread}" for spread in range(site + 1, 400)), None, f"site {site}") for site in range(400)]
+    rows = [
+        (site, "\n".join(f"line {spread}" for spread in range(site + 1, 400)), None, f"site {site}")
+        for site in range(400)
+    ]
     found = widespread_lines(hashed_lines(documents(spark, rows)), min_sites=150, sketch_bits=8).collect()
     exact = sorted(row.sites for row in found if row.exact)
     assert len(found) == 250 and exact[:20] == list(range(150, 170)) and len(exact) < 100
@@ -43,8 +48,15 @@ def test_only_lines_near_the_threshold_are_counted_exactly(spark):
 
 def test_one_site_may_repeat_itself_and_emptied_documents_go(spark):
     rows = [(number, f"menu\ntext {number}\nfooter", "north", "hot") for number in range(50)]
-    rows += [(50, "footer\n \nfooter", None, "a"), (51, "footer\nown", None, "b"), (52, "", None, "c"), (53, None, None, None)]
-    expected = [(number, f"menu\ntext {number}", "north", "hot") for number in range(50)] + [(51, "own", None, "b"), *rows[-2:]]
+    rows += [
+        (50, "footer\n \nfooter", None, "a"),
+        (51, "footer\nown", None, "b"),
+        (52, "", None, "c"),
+        (53, None, None, None),
+    ]
+    expected = [
+        (number, f"menu\ntext {number}", "north", "hot") for number in range(50)
+    ] + [(51, "own", None, "b"), *rows[-2:]]
     found = drop_boilerplate(documents(spark, rows), min_sites=3)
     assert found.dtypes == documents(spark, rows).dtypes
     assert in_order(found.collect()) == in_order(documents(spark, expected).collect())

@@ -33,11 +33,17 @@ def test_shingle_sets_overlap_as_the_plain_ones_do(texts, width):
 
 def test_containment_is_estimated_between_very_unequal_texts(spark):
     inside, outside, rest = prose(600, 1), prose(600, 2), prose(40_000, 3)
-    texts = spark.createDataFrame([(inside, f"{inside} {outside}", outside, f"{rest} {inside}")], ["a", "b", "c", "book"])
+    texts = spark.createDataFrame(
+        [(inside, f"{inside} {outside}", outside, f"{rest} {inside}")], ["a", "b", "c", "book"]
+    )
     sketches = texts.select(*(sketch(name).alias(name) for name in texts.columns))
     book = F.col("book")
-    found = sketches.select(*(containment(F.col(name), book) for name in "abc"), resemblance(F.col("a"), book), F.size(book))
-    assert tuple(found.first()) == (1.0, pytest.approx(0.5, abs=0.12), 0.0, pytest.approx(0.015, abs=0.01), pytest.approx(5075, rel=0.06))
+    found = sketches.select(
+        *(containment(F.col(name), book) for name in "abc"), resemblance(F.col("a"), book), F.size(book)
+    )
+    assert tuple(found.first()) == (
+        1.0, pytest.approx(0.5, abs=0.12), 0.0, pytest.approx(0.015, abs=0.01), pytest.approx(5075, rel=0.06)
+    )
 
 
 def test_sketches_merge_and_coarsen_without_the_text(spark):
@@ -55,7 +61,9 @@ def test_sketches_merge_and_coarsen_without_the_text(spark):
 def test_containment_in_a_merged_collection(spark):
     library = fingerprint_documents(documents(spark, [(number, prose(400, number)) for number in range(5)]))
     asked = [(1, prose(400, 1)), (2, prose(400, 2) + " " + prose(400, 99)), (3, prose(400, 98)), (4, None)]
-    found = fingerprints.containment_in(fingerprint_documents(documents(spark, asked)), fingerprints.merge_groups(library))
+    found = fingerprints.containment_in(
+        fingerprint_documents(documents(spark, asked)), fingerprints.merge_groups(library)
+    )
     assert dict(found.collect()) == {1: 1.0, 2: pytest.approx(0.5, abs=0.15), 3: 0.0, 4: 0.0}
 
 
@@ -66,7 +74,9 @@ def test_odd_rows(spark):
         (doc_id, len(plain.shingles(text, 5))) for doc_id, text in rows
     )
     own, nothing = F.col("sketch"), F.array().cast("array<bigint>")
-    for row in found.select(F.size(own), containment(own, own), resemblance(own, own), containment(nothing, own)).collect():
+    for row in found.select(
+        F.size(own), containment(own, own), resemblance(own, own), containment(nothing, own)
+    ).collect():
         assert tuple(row[1:]) == (1.0, 1.0, float(row[0] == 0))
 
 

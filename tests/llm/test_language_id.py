@@ -63,7 +63,12 @@ def test_empty_table_and_no_labels(spark):
 
 
 def test_held_out_accuracy_and_calibration(spark, medium_tables):
-    found = predicted_languages(spark, medium_tables).where("held_out").join(read_documents(spark, medium_tables), "doc_id")
-    shares = (F.avg(value.cast("double")) for value in (F.col("lang") == F.col("lang_pred"), F.col("score"), F.col("rejected")))
+    found = predicted_languages(spark, medium_tables).where("held_out").join(
+        read_documents(spark, medium_tables), "doc_id"
+    )
+    shares = (
+        F.avg(value.cast("double"))
+        for value in (F.col("lang") == F.col("lang_pred"), F.col("score"), F.col("rejected"))
+    )
     accuracy, confidence, rejected = found.agg(*shares).first()
     assert accuracy > 0.97 and confidence == pytest.approx(accuracy, abs=0.03) and rejected < 0.02

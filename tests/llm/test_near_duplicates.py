@@ -12,7 +12,9 @@ from formline.llm.near_duplicates import Likeness, drop_near_duplicates, group_n
 from tests.llm import plain
 from tests.llm.made_up import documents, in_order, odd_rows, prose, words
 
-HASH_SETS = st.lists(st.sets(st.integers(0, 2**64 - 1) | st.integers(0, 300), min_size=1, max_size=80), min_size=2, max_size=4)
+HASH_SETS = st.lists(
+    st.sets(st.integers(0, 2**64 - 1) | st.integers(0, 300), min_size=1, max_size=80), min_size=2, max_size=4
+)
 
 
 def ragged(sets) -> tuple[np.ndarray, np.ndarray]:
@@ -59,13 +61,21 @@ def test_bitmaps_never_overstate_a_difference(sets):
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1))
 def test_union_find(links):
     nodes, roots = union_find(*np.array(links).T)
-    assert dict(zip(nodes.tolist(), roots.tolist())) == plain.least_reachable({n for link in links for n in link}, links)
+    assert dict(zip(nodes.tolist(), roots.tolist())) == plain.least_reachable(
+        {n for link in links for n in link}, links
+    )
 
 
 def test_long_chains_and_stars_are_joined_across_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     path = random.Random(1).sample(range(1000), 1000)
-    links = [*zip(path, path[1:]), *((9999, leaf) for leaf in range(2000, 3000)), (5000, 5001), (5001, 5000), (7000, 7000)]
+    links = [
+        *zip(path, path[1:]),
+        *((9999, leaf) for leaf in range(2000, 3000)),
+        (5000, 5001),
+        (5001, 5000),
+        (7000, 7000),
+    ]
     random.Random(2).shuffle(links)
     expected = plain.least_reachable({node for link in links for node in link}, links)
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
@@ -76,7 +86,11 @@ def test_groups_match_all_pairs(spark):
     """Copies on both sides of the threshold, a drifting chain, and a passage that many unlike texts share."""
     draw, texts = random.Random(1), []
     texts += [edited(words(120, 1), draw.randint(0, 5), draw) for _ in range(150)]
-    texts += [edited(words(size, size), draw.randint(0, 1 + size // 25), draw) for size in (9, 30, 66, 133, 900) for _ in range(12)]
+    texts += [
+        edited(words(size, size), draw.randint(0, 1 + size // 25), draw)
+        for size in (9, 30, 66, 133, 900)
+        for _ in range(12)
+    ]
     texts += [words(200, 2) + words(draw.randint(15, 45), 100 + seed) for seed in range(60)]
     for _ in range(25):
         texts.append(edited(texts[-1], 3, draw))
@@ -94,9 +108,12 @@ def test_odd_rows(spark):
     docs = documents(spark, rows)
     groups = {20: None, 21: 6}
     assert in_order(group_near_duplicates(docs).collect()) == in_order(
-        (doc_id, len(plain.shingles(text, 5)), groups.get(doc_id, doc_id), doc_id not in groups) for doc_id, text in rows
+        (doc_id, len(plain.shingles(text, 5)), groups.get(doc_id, doc_id), doc_id not in groups)
+        for doc_id, text in rows
+    )
+    assert in_order(drop_near_duplicates(docs).collect()) == in_order(
+        {row for row in docs.collect() if row.doc_id not in groups}
     )
-    assert in_order(drop_near_duplicates(docs).collect()) == in_order({row for row in docs.collect() if row.doc_id not in groups})
 
 
 def test_empty_table(spark):

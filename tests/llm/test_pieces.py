@@ -25,15 +25,17 @@ def model() -> PieceModel:
 
 @pytest.fixture(scope="module")
 def unigram_file(model, tmp_path_factory) -> str:
-    """The same pieces and scores as a unigram model file, which the sentencepiece library then cuts by its own Viterbi."""
+    """The same pieces and scores as a unigram model file, for the sentencepiece library's own Viterbi."""
     source = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_TOKENIZER))
 
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(number: int) -> bytes:
-        kind = UNKNOWN if source.is_unknown(number) else CONTROL if source.is_control(number) else BYTE if source.is_byte(number) else NORMAL
-        return field(1, field(1, source.id_to_piece(number).encode()) + struct.pack("<BfBB", 0x15, model.scores[number], 0x18, kind))
+        tests = {UNKNOWN: source.is_unknown, CONTROL: source.is_control, BYTE: source.is_byte}
+        kind = next((kind for kind, holds in tests.items() if holds(number)), NORMAL)
+        score_and_kind = struct.pack("<BfBB", 0x15, model.scores[number], 0x18, kind)
+        return field(1, field(1, source.id_to_piece(number).encode()) + score_and_kind)
 
     unigram_with_byte_fallback, keep_all_spaces = field(2, b"\x18\x01\x98\x02\x01"), field(3, b"\x20\x00")
     file = tmp_path_factory.mktemp("pieces") / "unigram.model"
@@ -47,7 +49,10 @@ def test_the_double_array_finds_every_key(keys, data):
     text = b"".join(data.draw(st.lists(st.sampled_from([*sorted(keys), b"a", b"\xff", b"\x00"]), max_size=10)))
     found = DoubleArray.of(entries).find_all(np.frombuffer(text, np.uint8), np.full(len(text), len(text)))
     assert {(start, length, value) for length, starts, values in found for start, value in zip(starts, values)} == {
-        (start, len(key), value) for key, value in entries.items() for start in range(len(text)) if text.startswith(key, start)
+        (start, len(key), value)
+        for key, value in entries.items()
+        for start in range(len(text))
+        if text.startswith(key, start)
     }
 
 
@@ -58,12 +63,16 @@ def test_any_text_comes_back(model, texts):
 
 
 def test_cuts_are_those_of_the_sentencepiece_library(unigram_file):
-    texts = [prose(15, seed, lang) for seed in range(100) for lang in LANGUAGES] + ["", " a  b\t🦜 漢字\u0001", "Hello, world!"]
+    texts = [
+        prose(15, seed, lang) for seed in range(100) for lang in LANGUAGES
+    ] + ["", " a  b\t🦜 漢字\u0001", "Hello, world!"]
     expected = sentencepiece.SentencePieceProcessor(model_file=unigram_file).encode(texts)
     model = PieceModel.from_file(unigram_file)
     found = model.encode_chunk(pa.array(texts)).to_pylist()
     # Equally good cuts, such as the same pieces in another order, may be chosen differently.
-    assert [model.scores[ids].sum() for ids in found] == pytest.approx([model.scores[ids].sum() for ids in expected], abs=1e-3)
+    assert [model.scores[ids].sum() for ids in found] == pytest.approx(
+        [model.scores[ids].sum() for ids in expected], abs=1e-3
+    )
     assert sum(own == other for own, other in zip(found, expected)) > 0.97 * len(texts)
 
 

@@ -14,7 +14,9 @@ from tests.llm.made_up import LANGUAGES, documents, in_order, odd_rows, prose, w
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return fit_references(documents(spark, [(seed, prose(300, seed, lang), lang) for seed in range(20) for lang in LANGUAGES]))
+    return fit_references(
+        documents(spark, [(seed, prose(300, seed, lang), lang) for seed in range(20) for lang in LANGUAGES])
+    )
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -29,7 +31,9 @@ def plain_counts(text: str | None) -> tuple:
 
 def test_counts_match_plain_python_on_odd_rows(spark, references):
     draw = random.Random(1)
-    noise = [(100 + n, "".join(draw.choices(["a", "A", "é", "#|", " ", " ", "\n", "\r\n", "\t"], k=n))) for n in range(300)]
+    noise = [
+        (100 + n, "".join(draw.choices(["a", "A", "é", "#|", " ", " ", "\n", "\r\n", "\t"], k=n))) for n in range(300)
+    ]
     rows = odd_rows() + noise
     found = judge_quality(documents(spark, rows), references).collect()
     assert in_order(row[:7] for row in found) == in_order((doc_id, *plain_counts(text)) for doc_id, text in rows)
@@ -55,7 +59,9 @@ def test_references_hold_each_languages_common_words(references):
     assert {reference.lang: set(reference.words[:6]) for reference in references} == {
         lang: set(common) for lang, (common, _) in LANGUAGES.items()
     }
-    assert all(sum(reference.word_shares) == pytest.approx(1) == sum(reference.class_shares) for reference in references)
+    assert all(
+        sum(reference.word_shares) == pytest.approx(1) == sum(reference.class_shares) for reference in references
+    )
 
 
 def test_prose_stays_and_junk_goes(spark, references):

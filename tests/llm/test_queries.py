@@ -42,7 +42,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     sequences = sorted(corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows, labels)).collect())
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
-    expected = [token for text in clean.values() for token in [*tokenizer.encode(text, add_special_tokens=False).ids, 1]]
+    expected = [
+        token for text in clean.values() for token in [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    ]
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == set(clean)
     assert [token for row in sequences for token in np.frombuffer(row.ids, "<u4")[: row.n_tokens].tolist()] == expected
 

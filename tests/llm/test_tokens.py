@@ -57,7 +57,9 @@ def unpacked(data: bytes) -> list[int]:
 def test_remembered_words_give_the_ids_of_whole_texts(encoder_and_model, texts):
     encoder, model = encoder_and_model
     ids, bounds = encoder.encode(pa.array(texts))
-    assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == [model.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == [
+        model.encode(text, add_special_tokens=False).ids for text in texts
+    ]
 
 
 def test_a_full_word_cache_starts_afresh(stream, ids_of, monkeypatch):
@@ -74,7 +76,9 @@ def test_sequences_are_the_stream_cut_at_fixed_places(stream, corpus):
     found = sorted(sequences.collect())
     assert [row.sequence_id for row in found] == list(range(-(-len(flat) // 100)))
     assert [token for row in found for token in unpacked(row.ids)[: row.n_tokens]] == flat
-    assert all([piece.offset for piece in row.pieces] == [0, *accumulate(p.length for p in row.pieces)][:-1] for row in found)
+    assert all(
+        [piece.offset for piece in row.pieces] == [0, *accumulate(p.length for p in row.pieces)][:-1] for row in found
+    )
 
     rebuilt = []
     for piece in sorted(pieces_of(sequences).collect(), key=lambda piece: (piece.sequence_id, piece.offset)):
@@ -134,7 +138,9 @@ def test_checksums_of_both_queries(spark, small_tables, ids_of):
 
     texts = dict(queries.read_documents(spark, small_tables).select("doc_id", "text").collect())
     filed = queries.token_file_contents(spark, small_tables).collect()
-    assert {row.doc_id: row.ids_crc32 for row in filed} == {doc_id: checksum(ids_of(text, 2)) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.ids_crc32 for row in filed} == {
+        doc_id: checksum(ids_of(text, 2)) for doc_id, text in texts.items()
+    }
     packed = queries.packed_pieces(spark, small_tables).collect()
     assert sum(row.length for row in packed) == sum(row.n_tokens for row in filed)
     assert all(row.ids_crc32 == checksum(ids_of(texts[row.doc_id], 1)[row.start :][: row.length]) for row in packed)

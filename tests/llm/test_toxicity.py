@@ -33,15 +33,27 @@ def with_words(extra: list[str], seed: int) -> str:
 def test_the_automata_find_what_edit_distances_find(terms, asked):
     asked, lexicon = [*sorted(asked), "ab" * 40], Lexicon(dict.fromkeys(terms, 1.0))
     found = LetterWords.of(*lower_code_points(pa.array(asked)))
-    matches = {(asked[w], lexicon.terms[t], edits) for w, t, edits in lexicon.matches(found.letters, found.letter_bounds).T}
+    matches = {
+        (asked[w], lexicon.terms[t], edits) for w, t, edits in lexicon.matches(found.letters, found.letter_bounds).T
+    }
     stems = {(word, term, 0) for word in asked for term in terms if term[-1] == "*" and word.startswith(term[:-1])}
     pairs = ((word, term, plain.edit_distance(word, term)) for word in asked for term in terms if term[-1] != "*")
-    assert matches == stems | {(word, term, edits) for word, term, edits in pairs if word[0] == term[0] and edits <= allowed_edits(term)}
+    assert matches == stems | {
+        (word, term, edits) for word, term, edits in pairs if word[0] == term[0] and edits <= allowed_edits(term)
+    }
 
 
 def test_misspellings_and_look_alikes_are_found():
     found = assess("NUMBSKULL!", "numskul", "blokhead", "n1tw1t", "nitwit$$$", "bock", "once")
-    assert [(row["n_hits"], row["n_misspelt"]) for row in found] == [(1, 0), (1, 1), (1, 1), (1, 0), (1, 0), (0, 0), (0, 0)]
+    assert [(row["n_hits"], row["n_misspelt"]) for row in found] == [
+        (1, 0),
+        (1, 1),
+        (1, 1),
+        (1, 0),
+        (1, 0),
+        (0, 0),
+        (0, 0),
+    ]
 
 
 def test_quotation_is_told_from_abuse():
@@ -80,24 +92,32 @@ def test_odd_rows(spark):
     rows = [*odd_rows(), (20, prose(3000, 1) + " you nitwit" * 60)]
     docs = documents(spark, rows)
     found = score_toxicity(docs, MODEL).collect()
-    assert in_order((row.doc_id, row.predicted) for row in found) == in_order((doc_id, int(doc_id == 20)) for doc_id, _ in rows)
+    assert in_order((row.doc_id, row.predicted) for row in found) == in_order(
+        (doc_id, int(doc_id == 20)) for doc_id, _ in rows
+    )
     assert all(0 < row.score <= 1 for row in found)
     assert in_order(drop_toxic(docs, MODEL).collect()) == in_order(row for row in docs.collect() if row.doc_id != 20)
 
 
 @pytest.mark.parametrize("labels", [[], [(4, 1)], [(1, 1), (2, 0)], [(5, 1), (10, 0), (11, 1), (None, None)]])
 def test_too_few_labels_leave_the_known_terms(spark, labels):
-    model = fit_toxicity(documents(spark, odd_rows()), spark.createDataFrame(labels, "doc_id bigint, toxic int"), ["Dunce"])
+    model = fit_toxicity(
+        documents(spark, odd_rows()), spark.createDataFrame(labels, "doc_id bigint, toxic int"), ["Dunce"]
+    )
     assert model.lexicon.terms == ["dunce"]
 
 
 def test_empty_table(spark):
     docs = documents(spark, [])
-    assert score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))).collect() == []
+    assert score_toxicity(
+        docs, fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
+    ).collect() == []
 
 
 def test_held_out_accuracy(spark, data_root):
     tables = str(data_root / "sf0.1")
     held_out = toxicity_scores(spark, tables).where("held_out").join(read_labels(spark, tables), "doc_id")
-    counts = {(row.toxic, row.predicted): row["count"] for row in held_out.groupBy("toxic", "predicted").count().collect()}
+    counts = {
+        (row.toxic, row.predicted): row["count"] for row in held_out.groupBy("toxic", "predicted").count().collect()
+    }
     assert counts[1, 1] > 0.93 * (counts[1, 1] + max(counts.get((1, 0), 0), counts.get((0, 1), 0)))
