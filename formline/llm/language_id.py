@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from formline.llm.arrays import GOLDEN, bounds_of, factorize, matrix_array, owners, row_sums, struct_array, take_rows
 from formline.llm.runtime import chunk_slices, id_and_text, literal_map, map_column, stored, text_or_empty
 from formline.llm.words import LetterWords, is_letter, lower_code_points
+from formline.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -185,6 +186,7 @@ def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
     return drawn.join(F.broadcast(chosen), "draw", "semi")
 
 
+@scratch_scope()
 def fit_language_identifier(docs: DataFrame, training: Training = Training()) -> LanguageIdentifier:
     """Learn the values of ``lang`` from a bounded sample of the texts; see ``Training``.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from formline.llm import superminhash
 from formline.llm.arrays import binary_array, bytes_of, matrix_array, mix, row_sums, struct_array
 from formline.llm.components import connected_components
-from formline.llm.runtime import id_and_text, map_batches, map_column, stored, text_chunks, text_or_empty
+from formline.llm.runtime import id_and_text, map_batches, map_column, stored, stored_alone, text_chunks, text_or_empty
 from formline.llm.words import shingle_sets
 
 _SKETCH = "digest binary, n_shingles bigint, buckets array<bigint>, bitmap binary"
@@ -220,6 +220,6 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each group of ``group_near_duplicates``, with the least id, and all its columns as they are."""
-    keepers = stored(_grouped_rows(docs, likeness).select(F.col("first_row").alias("row")).distinct())
+    keepers = stored_alone(lambda: _grouped_rows(docs, likeness).select(F.col("first_row").alias("row")).distinct())
     rows = docs.select(_row_key().alias("row"), F.struct("*").alias("columns")).dropDuplicates(["row"])
     return rows.join(keepers, "row", "semi").select("columns.*")

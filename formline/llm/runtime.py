@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.llm.arrays import run_bounds
-from formline.sources.scratch import ScratchTable
+from formline.sources.scratch import ScratchTable, scratch_scope
 from formline.sources.shipping import ship_library
 
 CHUNK_BYTES = 1 << 20
@@ -48,6 +49,13 @@ def stored(rows: DataFrame, table: ScratchTable | None = None) -> DataFrame:
         return (table or ScratchTable()).update(rows)
 
 
+def stored_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``compute`` gives, and remove the steps that it stored on its way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stored, compute())
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """A null text reads as empty, and bytes that are not UTF-8 as the replacement character."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

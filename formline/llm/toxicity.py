@@ -21,6 +21,7 @@ from formline.llm.arrays import owners, run_bounds, struct_array
 from formline.llm.lexicon import MAX_TERM_LETTERS, STEM_MARK, Lexicon
 from formline.llm.runtime import id_and_text, map_batches, map_column, stored, text_chunks, text_or_empty
 from formline.llm.words import LetterWords, is_letter, lower_code_points
+from formline.sources.scratch import scratch_scope
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 200_000
@@ -226,6 +227,7 @@ def _fit_curve(inputs: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     return tuple(curve.round(8).tolist())
 
 
+@scratch_scope()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
