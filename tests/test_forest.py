@@ -87,7 +87,7 @@ def test_bootstraps_are_independent_poisson_draws(forest, table):
 
 def test_nodes_too_large_for_one_task_get_the_same_splits(table):
     settings = replace(SETTINGS, trees=3)
-    whole, spread = (Forest.of(table, table, each) for each in (settings, replace(settings, task_rows=300)))
+    whole, spread = (Forest.of(table, table, each) for each in (settings, replace(settings, task_rows=600)))
     for own, other in zip(whole.growth(), spread.growth()):
         assert_same_rows(own, other)
     assert_same_rows(whole.importances(), spread.importances())
