@@ -19,12 +19,13 @@ COMMON_WORDS = 16
 MAX_LANGUAGES = 1000
 
 _WHITE = r"\x20\x09-\x0D"
+_PLACE_BITS = 2**30 - 1
 _SYMBOL = r"[#*$%&|<>]"
 # The classes after a-z and the space: other small or caseless letters, capitals, digits, other white space
 # and the punctuation of sentences. A last class takes every other character.
 _RARER_CLASSES = r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]", r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\s\p{Z}]", r"[.,;:'\x22()\-\p{Pi}\p{Pf}]"
 _CLASSES = len(_RARER_CLASSES) + 3
-_REFERENCES = "array<struct<lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>>"
+_REFERENCE = "lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>"
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,8 @@ def class_counts(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_WHITE}]+"), "")
+    # Splitting at one plain character needs no regular expression.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def jensen_shannon(counts: Column, shares: Column) -> Column:
@@ -89,25 +91,42 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
     def term(own: Column, other: Column) -> Column:
         return F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (own + other)))
 
-    own_shares = _let(counts, lambda some: _let(_total(some), lambda size: F.transform(some, lambda n: F.try_divide(n, size))))
+    def as_shares(some: Column) -> Column:
+        return _let(_total(some), lambda size: F.transform(some, lambda count: F.try_divide(count, size)))
+
+    own_shares = _let(counts, as_shares)
     return F.sqrt(F.abs(_total(F.zip_with(own_shares, shares, lambda p, q: term(p, q) + term(q, p)))) / 2)
 
 
+def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another one. Sorting puts those side by side."""
+
+    def repeated(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: key(own).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1))))
+
+    return _let(F.sort_array(items), repeated)
+
+
 def _repeat_words(words: Column) -> Column:
-    """The words that lie in a three-word window which occurs twice or more. Sorting puts such windows together."""
+    """The words that lie in a three-word window which occurs twice or more.
 
-    def window(place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[place], words[place + 1], words[place + 2]).alias("text"), place.alias("at"))
+    Numbers sort far faster than text, so windows are first matched by a hash that leaves room for their place.
+    Only those that match are then compared word for word.
+    """
 
-    def covered(windows: Column) -> Column:
-        def repeats(own: Column, place: Column) -> Column:
-            return (own["text"] == F.get(windows, place - 1)["text"]) | (own["text"] == F.get(windows, place + 1)["text"])
+    def window(place: Column) -> list[Column]:
+        return [words[place], words[place + 1], words[place + 2]]
 
-        places = F.transform(F.filter(windows, repeats), lambda own: F.sequence(own["at"], own["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelt(marked: Column) -> Column:
+        place = marked.bitwiseAND(_PLACE_BITS).cast("int")
+        return F.struct(F.concat_ws(" ", *window(place)).alias("text"), place.alias("at"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, _let(windows, covered)).otherwise(0)
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    hashed = F.transform(places, lambda place: F.xxhash64(*window(place)).bitwiseAND(~_PLACE_BITS).bitwiseOR(place))
+    suspects = F.transform(_with_equal_neighbour(hashed, lambda marked: marked.bitwiseOR(_PLACE_BITS)), spelt)
+    repeated = _with_equal_neighbour(suspects, lambda own: own["text"])
+    covered = F.flatten(F.transform(repeated, lambda own: F.array(own["at"], own["at"] + 1, own["at"] + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -129,7 +148,8 @@ def fit_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> list[Re
     # Spark keeps only each task's leading words before it shuffles for this window.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     leading = words.withColumn("rank", rank).where(F.col("rank") <= common_words)
-    common = leading.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "count")))
+    common = leading.groupBy("lang").agg(in_order.alias("common"))
     totals = words.groupBy("lang").agg(F.sum("count").alias("total"))
     languages = classes.join(common, "lang").join(totals, "lang").orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(languages) > MAX_LANGUAGES:
@@ -138,14 +158,15 @@ def fit_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> list[Re
     def reference(lang: str, characters: list[float], top: list, total: int) -> Reference:
         counts = [count for _, _, count in top]
         word_shares = [count / total for count in [*counts, total - sum(counts)]]
-        return Reference(lang, [count / sum(characters) for count in characters], [word for _, word, _ in top], word_shares)
+        class_shares = [count / sum(characters) for count in characters]
+        return Reference(lang, class_shares, [word for _, word, _ in top], word_shares)
 
     return [reference(*language) for language in languages]
 
 
 def _nearest_reference(references: list[Reference], lang: Column, classes: Column, words: Column) -> Column:
     """The distances to the reference of ``lang``, or to the nearest one if there is none for it."""
-    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
+    known = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), f"array<struct<{_REFERENCE}>>")
     own = F.filter(known, lambda reference: reference["lang"] == lang)
 
     def distances(reference: Column) -> Column:
@@ -196,7 +217,9 @@ def judge_quality(docs: DataFrame, references: list[Reference], rules: Rules = R
     n_words, n_characters = F.col("n_words"), F.col("n_characters")
     word_bins = max((len(reference.word_shares) for reference in references), default=1)
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    odd_classes = too_far("class_distance", rules.max_class_distance, n_characters, rules.min_characters_to_judge, _CLASSES)
+    odd_classes = too_far(
+        "class_distance", rules.max_class_distance, n_characters, rules.min_characters_to_judge, _CLASSES
+    )
     odd_words = too_far("word_distance", rules.max_word_distance, n_words, rules.min_words_to_judge, word_bins)
     return measured.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
