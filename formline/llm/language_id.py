@@ -131,6 +131,8 @@ def _descend(passages: pa.Array, labels: np.ndarray, classes: int, training: Tra
         features.append(buckets)
         lengths.append(np.diff(word_bounds[words.bounds]))
     features, bounds = np.concatenate(features), bounds_of(np.concatenate(lengths))
+    # A subword counts as known if its vector is not zero. With a single language no gradient would make it so.
+    embeddings[features, 0] = np.finfo(np.float32).eps
 
     for rate in np.linspace(training.learning_rate, 0, training.steps, endpoint=False).tolist():
         batch = random.integers(len(labels), size=training.batch_size)

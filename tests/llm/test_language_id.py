@@ -55,6 +55,12 @@ def test_the_fit_does_not_depend_on_the_partitioning_and_keeps_a_rare_language(s
     assert identify(first, prose(50, 7, "east"))[0]["lang_pred"] == "east"
 
 
+def test_a_corpus_of_one_language_keeps_its_documents(spark):
+    docs = documents(spark, [(seed, prose(100, seed), "north") for seed in range(30)])
+    found = identify(fit_language_identifier(docs, BRIEF), prose(50, 99), prose(50, 99, "east"))
+    assert [row["rejected"] for row in found] == [False, True]
+
+
 def test_empty_table_and_no_labels(spark):
     assert identify_languages(documents(spark, []), fit_language_identifier(documents(spark, []))).collect() == []
     unlabelled = documents(spark, odd_rows())
