@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.operators.entries import has_names
-from formline.operators.groups import Groups, reduce_by_key
-from formline.operators.merge import stored_matches
+from formline.operators.entries import has_names, reduce_by_start
+from formline.operators.groups import Groups
 from formline.operators.ordering import in_batches, with_row_number
 from formline.plans.entries import QUARANTINE
-from formline.rules import START_KEY
+from formline.rules import EVENT_KEY, START_KEY
 from formline.session import in_parallel
 from formline.sources.scratch import materialize, scratch_scope
 from formline.sources.store import Load, Store
@@ -26,10 +25,11 @@ def merge_results(load: Load, rows: DataFrame) -> DataFrame:
     """
     values = F.struct(*(name for name in rows.columns if name not in (*START_KEY, "row_id")))
     arrived, ids = rows.withColumn("first_row_id", F.col("row_id")), F.struct("row_id", "first_row_id")
-    known = stored_matches(load, CURRENT_RESULTS, arrived, START_KEY).withColumns({"old": values, "old_ids": ids})
-    merged = reduce_by_key(
+    # A stored start that the batch does not name comes out unchanged, so it takes no join to leave it out.
+    stored = load.read_around(CURRENT_RESULTS, rows, EVENT_KEY) if load.has(CURRENT_RESULTS) else arrived.limit(0)
+    known = stored.dropna(subset=START_KEY).withColumns({"old": values, "old_ids": ids})
+    merged = reduce_by_start(
         known.unionByName(arrived, allowMissingColumns=True),
-        START_KEY,
         F.max("row_id").alias("row_id"),
         F.min("first_row_id").alias("first_row_id"),
         F.max_by(values, "row_id").alias("latest"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formline.plans.entries import run_validation
+from formline.plans.race_table import CURRENT_RESULTS, run_upsert
 from tests.test_update_costs import FIELD, made_up_rows
 
 EVENTS = 300
@@ -51,3 +52,10 @@ def test_validation_shuffles_sound_rows_only_once(results, store, rows_shuffled)
     quali, race = results
     assert 0 < rows_shuffled(lambda: run_validation(quali, race.where(F.col("row_id") > 2), store)) < 2.5 * STARTS
     assert [row.reason for row in store.read("quarantine").collect()] == ["no_partner"] * 3
+
+
+def test_an_upsert_shuffles_only_the_events_of_its_batch(results, store, rows_shuffled):
+    race = results[1]
+    run_upsert(race.where("row_id > 0"), store)
+    assert 0 < rows_shuffled(lambda: run_upsert(race.where("row_id < 2"), store)) < 3 * FIELD
+    assert store.read(CURRENT_RESULTS).count() == STARTS
