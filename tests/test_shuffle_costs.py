@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from formline.operators.features import timed_entries
 from formline.plans.entries import run_validation
+from formline.plans.feature_updates import run_amendments, run_feature_merge
 from formline.plans.race_table import CURRENT_RESULTS, run_upsert
 from tests.test_update_costs import FIELD, made_up_rows
 
@@ -59,3 +61,11 @@ def test_an_upsert_shuffles_only_the_events_of_its_batch(results, store, rows_sh
     run_upsert(race.where("row_id > 0"), store)
     assert 0 < rows_shuffled(lambda: run_upsert(race.where("row_id < 2"), store)) < 3 * FIELD
     assert store.read(CURRENT_RESULTS).count() == STARTS
+
+
+def test_a_first_load_compares_nothing_and_an_amendment_moves_only_its_groups(results, store, rows_shuffled):
+    quali, race = results
+    entries = timed_entries(quali, race)
+    assert rows_shuffled(lambda: run_feature_merge(entries, entries, store)) < 4 * STARTS
+    amended = race.where("row_id = 0").withColumns({"row_id": F.lit(STARTS).cast("long"), "pos": F.lit("9")})
+    assert 0 < rows_shuffled(lambda: run_amendments(amended, quali, race.union(amended), store)) < STARTS / 2
