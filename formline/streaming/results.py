@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from formline.functions import values
-from formline.operators.entries import OUTCOME_COLUMNS, has_names, only_entries, pair_starts
+from formline.operators.entries import OUTCOME_COLUMNS, SESSIONS, has_names, only_entries, pair_starts
 from formline.operators.features import latest_rows
 from formline.operators.merge import add_to_counts
 from formline.plans.race_table import CURRENT_RESULTS, merge_results
@@ -21,10 +21,12 @@ from formline.streaming.runner import changes_into_store, into_store, replay
 def entries_job(quali: DataFrame, race: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``entries`` equal to the batch job's. A row waits in Spark's state until its partner comes."""
     kept = ["row_id", "race_row_id", *START_KEY, "team", *OUTCOME_COLUMNS]
-    starts = pair_starts(quali, race).select(*kept, "is_entry")
+    # A lap time matters here only if it cannot be read, so the others stay out of the shuffle and the state.
+    unreadable = {name: F.when(~values.is_session_result(F.col(name)), F.col(name)) for name in SESSIONS}
+    starts = pair_starts(quali.withColumns(unreadable), race).select(*kept, "is_entry")
 
     def apply(changed: DataFrame, load: Load) -> None:
-        load.replace_keys("entries", START_KEY, only_entries(changed), clear=changed)
+        load.replace_keys("entries", START_KEY, only_entries(changed), clear=changed.where("NOT is_entry"))
 
     return changes_into_store(starts, store, apply)
 
