@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from formline.operators.features import timed_entries
 from formline.plans.entries import run_validation
 from formline.plans.feature_updates import run_amendments, run_feature_merge
+from formline.plans.model_inputs import Design
 from formline.plans.race_table import CURRENT_RESULTS, run_upsert
+from formline.sources.tables import Tables
 from formline.streaming.picks import tip_scoreboard_job
 from formline.streaming.results import entries_job
 from formline.streaming.runner import drain, read_arrivals
@@ -89,3 +91,25 @@ def test_a_streamed_entry_is_written_as_one_row(spark, store, tmp_path):
 
     deliver(0)
     assert rows_written(store, lambda: deliver(1)) == FIELD
+
+
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory) -> Tables:
+    """One long made-up championship, so that its names are few beside its entries."""
+    folder, seat = tmp_path_factory.mktemp("championship"), F.col("row_id") % FIELD
+    names = {"driver": seat.cast("string"), "team": (seat % 10).cast("string"), "q1": F.lit("1:20.500")}
+    for table in ("quali_results", "race_results"):
+        rows = made_up_rows(spark, table, 0, EVENTS).withColumns(names)
+        season = F.when(F.col("row_id") < STARTS / 2, 2020).otherwise(2024)
+        rows.withColumn("season", season).write.parquet(f"{folder}/{table}.parquet")
+    spark.sql("SELECT '1' AS raw_name, '0' AS standard_name").write.parquet(f"{folder}/team_aliases.parquet")
+    return Tables(spark, str(folder))
+
+
+@pytest.fixture(scope="module")
+def entries(tables):
+    return timed_entries(tables.quali, tables.race)
+
+
+def test_names_are_looked_up_on_the_shuffles_of_the_history(tables, entries, rows_shuffled):
+    assert 0 < rows_shuffled(lambda: Design.of(entries, tables.aliases)) < 5 * STARTS
