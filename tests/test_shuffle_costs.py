@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from formline.models.weights import LinearModel
 from formline.operators.features import timed_entries
 from formline.plans.entries import run_validation
 from formline.plans.feature_updates import run_amendments, run_feature_merge
 from formline.plans.model_inputs import Design
 from formline.plans.race_table import CURRENT_RESULTS, run_upsert
+from formline.sources.scratch import materialize
 from formline.sources.tables import Tables
 from formline.streaming.picks import tip_scoreboard_job
 from formline.streaming.results import entries_job
@@ -113,3 +115,37 @@ def entries(tables):
 
 def test_names_are_looked_up_on_the_shuffles_of_the_history(tables, entries, rows_shuffled):
     assert 0 < rows_shuffled(lambda: Design.of(entries, tables.aliases)) < 5 * STARTS
+
+
+@pytest.fixture
+def shuffled_schemas(configure, monkeypatch):
+    """Runs a job, and lists the columns of every shuffle for the scratch tables that it writes."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    found, write = [], DataFrameWriter.parquet
+
+    def note(plan) -> None:
+        if plan.nodeName() == "Exchange":
+            found.append(plan.schema().catalogString())
+        for place in range(plan.children().size()):
+            note(plan.children().apply(place))
+
+    def noted(writer, *args, **options):
+        note(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *args, **options)
+
+    def measure(job) -> list[str]:
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", noted)
+            job()
+        assert found
+        return found
+
+    return measure
+
+
+def test_scoring_shuffles_the_margin_instead_of_the_inputs(spark, shuffled_schemas):
+    model = LinearModel(1.0, {"recent_form": 2.0}, spark.range(2).selectExpr("id AS slot", "0.5d AS weight"))
+    rows = spark.range(3).selectExpr("id AS driver_slot", "double(id) AS recent_form")
+    margins = model.with_margin(rows, ["driver_slot"]).select("margin")
+    assert not any("recent_form" in schema for schema in shuffled_schemas(lambda: materialize(margins)))
+    assert sorted(margin for (margin,) in margins.collect()) == [1.5, 3.5, 5.0]
