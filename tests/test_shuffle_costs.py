@@ -149,3 +149,8 @@ def test_scoring_shuffles_the_margin_instead_of_the_inputs(spark, shuffled_schem
     margins = model.with_margin(rows, ["driver_slot"]).select("margin")
     assert not any("recent_form" in schema for schema in shuffled_schemas(lambda: materialize(margins)))
     assert sorted(margin for (margin,) in margins.collect()) == [1.5, 3.5, 5.0]
+
+
+def test_lap_times_are_read_before_the_pairing(tables, entries, shuffled_schemas):
+    assert not any("q1" in schema for schema in shuffled_schemas(lambda: timed_entries(tables.quali, tables.race)))
+    assert entries.select("q3", "best_time").distinct().collect() == [(80.5, 80.5)]
