@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formline.models.weights import LinearModel
+from formline.operators.encoding import Encoding
 from formline.operators.features import timed_entries
 from formline.plans.entries import run_validation
 from formline.plans.feature_updates import run_amendments, run_feature_merge
@@ -154,3 +155,11 @@ def test_scoring_shuffles_the_margin_instead_of_the_inputs(spark, shuffled_schem
 def test_lap_times_are_read_before_the_pairing(tables, entries, shuffled_schemas):
     assert not any("q1" in schema for schema in shuffled_schemas(lambda: timed_entries(tables.quali, tables.race)))
     assert entries.select("q3", "best_time").distinct().collect() == [(80.5, 80.5)]
+
+
+def test_no_entry_is_shuffled_to_learn_the_standard_team_names(tables, entries, rows_shuffled, monkeypatch):
+    monkeypatch.setattr("formline.operators.ordering.checkpoint", materialize)
+    fitted = []
+    assert 0 < rows_shuffled(lambda: fitted.append(Encoding.fit(entries, tables.aliases))) < STARTS / 2
+    teams = dict(fitted[0].vocabulary.levels.where("field = 'team'").select("level", "rows").collect())
+    assert teams == {"0": 4 * EVENTS} | {str(team): 2 * EVENTS for team in range(2, 10)}
