@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from formline.models.weights import LinearModel
 from formline.operators.encoding import Encoding
 from formline.operators.features import timed_entries
+from formline.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from formline.plans.entries import run_validation
 from formline.plans.feature_updates import run_amendments, run_feature_merge
 from formline.plans.model_inputs import Design
@@ -163,3 +164,10 @@ def test_no_entry_is_shuffled_to_learn_the_standard_team_names(tables, entries,
     assert 0 < rows_shuffled(lambda: fitted.append(Encoding.fit(entries, tables.aliases))) < STARTS / 2
     teams = dict(fitted[0].vocabulary.levels.where("field = 'team'").select("level", "rows").collect())
     assert teams == {"0": 4 * EVENTS} | {str(team): 2 * EVENTS for team in range(2, 10)}
+
+
+def test_only_keys_of_full_buckets_are_counted_to_find_hot_groups(spark, configure, rows_shuffled):
+    configure({MAX_GROUP_ROWS_SETTING: "100"})
+    rows, found = spark.range(STARTS).selectExpr("if(id < 101, -1, if(id < 201, -2, id)) AS key"), []
+    assert 0 < rows_shuffled(lambda: found.append(Groups.of(rows, "key"))) < 100
+    assert found[0].hot_keys.collect() == [(-1,)]
