@@ -17,3 +17,12 @@ def test_only_a_hot_event_is_divided_among_tasks(spark, configure):
     events = {name: (rows, tasks) for name, rows, tasks in counted}
     assert events.pop("hot") == (10 * FIELD, 8)
     assert list(events.values()) == [(FIELD, 1)] * 20
+
+
+def test_the_seasons_of_an_ordinary_race_stay_together(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    event = F.col("race").cast("int")
+    names = {"season": 2000 + event % 10, "race": F.floor(event / 10).cast("string")}
+    quali, race = (made_up_rows(spark, f"{kind}_results", 0, 30).withColumns(names) for kind in ("quali", "race"))
+    entries = checkpoint(entries_of(quali, race)).withColumn("task", F.spark_partition_id())
+    assert [row["count"] for row in entries.groupBy("race", "task").count().collect()] == [10 * FIELD] * 3
