@@ -8,6 +8,7 @@ from formline.models.weights import LinearModel
 from formline.operators.encoding import Encoding
 from formline.operators.features import timed_entries
 from formline.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
+from formline.operators.picks import with_pick_flag
 from formline.plans.entries import run_validation
 from formline.plans.feature_updates import run_amendments, run_feature_merge
 from formline.plans.model_inputs import Design
@@ -171,3 +172,10 @@ def test_only_keys_of_full_buckets_are_counted_to_find_hot_groups(spark, configu
     rows, found = spark.range(STARTS).selectExpr("if(id < 101, -1, if(id < 201, -2, id)) AS key"), []
     assert 0 < rows_shuffled(lambda: found.append(Groups.of(rows, "key"))) < 100
     assert found[0].hot_keys.collect() == [(-1,)]
+
+
+def test_flagging_the_picks_leaves_the_other_rows_in_place(spark, store, rows_shuffled):
+    scored = spark.range(STARTS).selectExpr("id AS row_id", f"id div {FIELD} AS race_number", "-id AS score")
+    assert 0 < rows_shuffled(lambda: store.publish(flagged=with_pick_flag(scored))) < STARTS / 2
+    flags = store.read("flagged").select("row_id", "is_pick").collect()
+    assert sorted(flags) == [(row, row % FIELD == FIELD - 1) for row in range(STARTS)]
