@@ -149,4 +149,4 @@ def ratings_of(entries: DataFrame) -> DataFrame:
 def driver_team_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings of all drivers and teams, in which a driver's rating allows for the cars they drove."""
     tables = Tables(spark, tables_dir)
-    return ratings_of(with_standard_team(entries_of(tables.quali, tables.race), tables.aliases))
+    return ratings_of(with_standard_team(entries_of(tables.quali, tables.race, laps={}), tables.aliases))

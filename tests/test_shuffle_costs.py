@@ -13,6 +13,7 @@ from formline.plans.entries import run_validation
 from formline.plans.feature_updates import run_amendments, run_feature_merge
 from formline.plans.model_inputs import Design
 from formline.plans.race_table import CURRENT_RESULTS, run_upsert
+from formline.plans.standings import driver_team_effects
 from formline.sources.scratch import materialize
 from formline.sources.tables import Tables
 from formline.streaming.picks import tip_scoreboard_job
@@ -179,3 +180,7 @@ def test_flagging_the_picks_leaves_the_other_rows_in_place(spark, store, rows_sh
     assert 0 < rows_shuffled(lambda: store.publish(flagged=with_pick_flag(scored))) < STARTS / 2
     flags = store.read("flagged").select("row_id", "is_pick").collect()
     assert sorted(flags) == [(row, row % FIELD == FIELD - 1) for row in range(STARTS)]
+
+
+def test_ratings_move_no_lap_times(spark, tables, shuffled_schemas):
+    assert not any("q3" in schema for schema in shuffled_schemas(lambda: driver_team_effects(spark, tables.folder)))
