@@ -9,7 +9,7 @@ from formline.operators.encoding import Encoding
 from formline.operators.features import timed_entries
 from formline.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from formline.operators.picks import with_pick_flag
-from formline.plans.entries import run_validation
+from formline.plans.entries import run_cleaning, run_validation
 from formline.plans.feature_updates import run_amendments, run_feature_merge
 from formline.plans.model_inputs import Design
 from formline.plans.race_table import CURRENT_RESULTS, run_upsert
@@ -184,3 +184,9 @@ def test_flagging_the_picks_leaves_the_other_rows_in_place(spark, store, rows_sh
 
 def test_ratings_move_no_lap_times(spark, tables, shuffled_schemas):
     assert not any("q3" in schema for schema in shuffled_schemas(lambda: driver_team_effects(spark, tables.folder)))
+
+
+def test_cleaning_moves_no_lap_times(tables, store, shuffled_schemas):
+    schemas = shuffled_schemas(lambda: run_cleaning(tables.quali, tables.race, store))
+    assert not any("q3" in schema for schema in schemas)
+    assert store.read("entries").count() == STARTS
