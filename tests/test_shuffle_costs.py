@@ -10,7 +10,7 @@ from formline.operators.features import timed_entries
 from formline.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from formline.operators.picks import with_pick_flag
 from formline.plans.entries import run_cleaning, run_validation
-from formline.plans.feature_updates import run_amendments, run_feature_merge
+from formline.plans.feature_updates import SETTLED_COLUMNS, run_amendments, run_feature_merge, run_season_append
 from formline.plans.model_inputs import Design
 from formline.plans.race_table import CURRENT_RESULTS, run_upsert
 from formline.plans.standings import driver_team_effects
@@ -190,3 +190,10 @@ def test_cleaning_moves_no_lap_times(tables, store, shuffled_schemas):
     schemas = shuffled_schemas(lambda: run_cleaning(tables.quali, tables.race, store))
     assert not any("q3" in schema for schema in schemas)
     assert store.read("entries").count() == STARTS
+
+
+def test_appending_a_season_sets_aside_only_the_columns_that_it_stores(tables, store, monkeypatch):
+    kept = []
+    monkeypatch.setattr("formline.plans.feature_updates.materialize", lambda rows: kept.extend(rows.columns) or rows)
+    run_season_append(tables.quali, tables.race, tables.aliases, store)
+    assert kept == [*SETTLED_COLUMNS, "race_number"]
