@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from formline.models.weights import LinearModel
 from formline.operators.encoding import Encoding
-from formline.operators.features import timed_entries
+from formline.operators.features import entry_features, timed_entries
 from formline.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from formline.operators.picks import with_pick_flag
 from formline.plans.entries import run_cleaning, run_validation
@@ -197,3 +197,16 @@ def test_appending_a_season_sets_aside_only_the_columns_that_it_stores(tables, s
     monkeypatch.setattr("formline.plans.feature_updates.materialize", lambda rows: kept.extend(rows.columns) or rows)
     run_season_append(tables.quali, tables.race, tables.aliases, store)
     assert kept == [*SETTLED_COLUMNS, "race_number"]
+
+
+@pytest.mark.parametrize("listed_keys", [0, 1000])
+def test_a_hot_team_gets_the_same_features_without_repeated_shuffles(
+    tables, entries, store, configure, monkeypatch, rows_shuffled, listed_keys
+):
+    crowded = materialize(entries.withColumn("team", F.expr("if(team < '3', '1', team)")))
+    expected = entry_features(crowded, tables.aliases).collect()
+    configure({MAX_GROUP_ROWS_SETTING: str(2 * EVENTS)})
+    monkeypatch.setattr("formline.operators.groups._MAX_LISTED_KEYS", listed_keys, raising=False)
+    shuffled = rows_shuffled(lambda: store.publish(features=entry_features(crowded, tables.aliases)))
+    assert sorted(store.read("features").collect()) == sorted(expected)
+    assert not listed_keys or 0 < shuffled < 4.5 * STARTS
