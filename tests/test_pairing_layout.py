@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from formline.operators.entries import entries_of
+from formline.operators.features import with_race_number
 from formline.operators.groups import MAX_GROUP_ROWS_SETTING
 from formline.sources.scratch import checkpoint
 from tests.test_update_costs import FIELD, made_up_rows
@@ -26,3 +27,11 @@ def test_the_seasons_of_an_ordinary_race_stay_together(spark, configure):
     quali, race = (made_up_rows(spark, f"{kind}_results", 0, 30).withColumns(names) for kind in ("quali", "race"))
     entries = checkpoint(entries_of(quali, race)).withColumn("task", F.spark_partition_id())
     assert [row["count"] for row in entries.groupBy("race", "task").count().collect()] == [10 * FIELD] * 3
+
+
+def test_numbering_the_events_keeps_the_seasons_of_a_race_together(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = spark.range(30).selectExpr("id AS row_id", "int(2000 + id div 3) AS season", "string(id % 3) AS race")
+    rows = checkpoint(with_race_number(entries)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.row_id, row.race_number) for row in rows) == [(row, row + 1) for row in range(30)]
+    assert len({(row.race, row.task) for row in rows}) == 3
