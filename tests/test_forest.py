@@ -175,3 +175,14 @@ def test_an_untimed_entry_takes_the_largest_real_gap_of_its_event(result_of, sma
     assert models.gap_weight.dropna().to_dict() == {
         "logistic_regression": pytest.approx(exact.logistic_weights(train)[2], abs=0.01)
     }
+
+
+def test_trees_with_the_same_first_splits_share_one_copy_of_the_rows(spark, table, monkeypatch):
+    settings = replace(SETTINGS, trees=18 * spark.sparkContext.defaultParallelism, min_split_rows=200)
+    train, asked = table.where("driver_slot IS DISTINCT FROM 7").coalesce(1), table.where("row_id < 30")
+    whole, spread = (Forest.of(train, asked, each) for each in (settings, replace(settings, task_rows=900)))
+    expected, copies, deal = whole.growth(), [], type(table).repartitionById
+    monkeypatch.setattr(type(table), "repartitionById", lambda *args: copies.append(args[1]) or deal(*args))
+    for own, other in zip(spread.growth(), expected):
+        assert_same_rows(own, other)
+    assert 0 < sum(copies) < settings.trees
