@@ -157,9 +157,12 @@ def with_page_cells(events: DataFrame, pages: DataFrame, kind: str) -> DataFrame
     return events.join(usable.hint("merge"), url).drop(url)
 
 
-def complete_events(events: DataFrame, pages: DataFrame) -> DataFrame:
-    """The calendar's events that have both of their tables, so that none ends up in just one result table."""
-    return with_page_cells(with_page_cells(events, pages, QUALI), pages, RACE)
+def complete_events(events: DataFrame, pages: DataFrame, race_pages: DataFrame | None = None) -> DataFrame:
+    """The calendar's events that have both of their tables, so that none ends up in just one result table.
+
+    A caller that can tell the ``race_pages`` from the others saves shuffling every page for both kinds.
+    """
+    return with_page_cells(with_page_cells(events, pages, QUALI), pages if race_pages is None else race_pages, RACE)
 
 
 def without_header(cells: Column | str, width: Column | int) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from formline.operators import pages as page_ops
 from formline.operators.merge import apply_differences, differences, stored_matches, stored_or_empty
 from formline.operators.pages import CELLS, DEFAULT_MARKUP, LINKS, SiteMarkup
+from formline.operators.sieve import matches
 from formline.plans.ingest import ingested_rows
 from formline.rules import FIRST_TEST_SEASON, KINDS, QUALI, RESULT_FIELDS, SEASONS
 from formline.session import in_parallel
@@ -75,22 +76,23 @@ def run_crawl_merge(
     in ``calendar``, and a digest of every event's rows in ``events``. Only an event with a newly fetched
     page or index is looked at again, and it is replaced as a whole if its digest or its place changed.
     """
-    parsed = page_ops.current_pages(new_fetches, CELLS + LINKS, markup)
+    renewed = page_ops.current_pages(new_fetches, CELLS + LINKS, markup)
     with store.load() as load:
-        renewed = materialize(page_ops.newer_pages(parsed, stored_matches(load, "pages", parsed, ["url"])))
+        if load.has("pages"):
+            renewed = materialize(page_ops.newer_pages(renewed, stored_matches(load, "pages", renewed, ["url"])))
         load.replace_keys("pages", ["url"], renewed)
         relisted = _update_calendar(load, sites, seasons)
         refetched = page_ops.event_urls(load.read("calendar")).join(renewed, "url", "left_semi")
         touched = materialize(relisted.union(refetched.select(*SITE_EVENT_KEY)).distinct())
 
         listed = materialize(load.read("calendar").join(touched, SITE_EVENT_KEY, "left_semi"))
-        pages = materialize(load.read("pages").join(page_ops.event_urls(listed), "url", "left_semi"))
-        events = materialize(_with_digest(page_ops.complete_events(listed, pages)))
+        pages = (load.read_around("pages", listed.selectExpr(f"{kind}_url AS url"), ["url"]) for kind in KINDS)
+        events = materialize(_with_digest(page_ops.complete_events(listed, *pages)))
         summary = events.select(*SITE_EVENT_KEY, "event_seq", "rows", "digest")
         before = stored_or_empty(load, "events", summary)
         changes = materialize(_compare_events(before.join(touched, SITE_EVENT_KEY, "left_semi"), summary))
         outdated = changes.where("outdated")
-        replacing = events.join(outdated, SITE_EVENT_KEY, "left_semi")
+        replacing = matches(events, outdated, SITE_EVENT_KEY) if load.has("events") else events
         tables = {kind: page_ops.event_rows(replacing, kind) for kind in KINDS}
         tables["events"] = replacing.select(*summary.columns)
         writes = (partial(load.replace_keys, table, SITE_EVENT_KEY, rows, outdated) for table, rows in tables.items())

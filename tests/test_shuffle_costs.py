@@ -11,6 +11,7 @@ from formline.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from formline.operators.picks import with_pick_flag
 from formline.plans.entries import run_cleaning, run_validation
 from formline.plans.feature_updates import SETTLED_COLUMNS, run_amendments, run_feature_merge, run_season_append
+from formline.plans.ingest_updates import run_crawl_merge
 from formline.plans.model_inputs import Design
 from formline.plans.race_table import CURRENT_RESULTS, run_upsert
 from formline.plans.standings import driver_team_effects
@@ -210,3 +211,9 @@ def test_a_hot_team_gets_the_same_features_without_repeated_shuffles(
     shuffled = rows_shuffled(lambda: store.publish(features=entry_features(crowded, tables.aliases)))
     assert sorted(store.read("features").collect()) == sorted(expected)
     assert not listed_keys or 0 < shuffled < 4.5 * STARTS
+
+
+def test_a_first_crawl_shuffles_cells_only_to_choose_and_to_pair_pages(spark, store, small_tables, shuffled_schemas):
+    given = Tables(spark, small_tables)
+    schemas = shuffled_schemas(lambda: run_crawl_merge(given.sites, given.fetches, store))
+    assert 0 < sum("cells" in schema for schema in schemas) <= 4
