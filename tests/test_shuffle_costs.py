@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from formline.catalog import find_queries
 from formline.models.weights import LinearModel
 from formline.operators.encoding import Encoding
 from formline.operators.features import entry_features, timed_entries
@@ -217,3 +218,13 @@ def test_a_first_crawl_shuffles_cells_only_to_choose_and_to_pair_pages(spark, st
     given = Tables(spark, small_tables)
     schemas = shuffled_schemas(lambda: run_crawl_merge(given.sites, given.fetches, store))
     assert 0 < sum("cells" in schema for schema in schemas) <= 4
+
+
+@pytest.mark.parametrize(
+    "name, copies",
+    [
+        ("assemble_features", 6),
+    ],
+)
+def test_features_take_three_shuffles_after_both_tables_are_paired(spark, tables, rows_shuffled, name, copies):
+    assert 0 < rows_shuffled(lambda: materialize(find_queries()[name](spark, tables.folder))) < copies * STARTS
