@@ -224,6 +224,7 @@ def test_a_first_crawl_shuffles_cells_only_to_choose_and_to_pair_pages(spark, st
     "name, copies",
     [
         ("assemble_features", 6),
+        ("preview", 5.5),
     ],
 )
 def test_features_take_three_shuffles_after_both_tables_are_paired(spark, tables, rows_shuffled, name, copies):
