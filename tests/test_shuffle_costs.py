@@ -227,6 +227,7 @@ def test_a_first_crawl_shuffles_cells_only_to_choose_and_to_pair_pages(spark, st
         ("preview", 5.5),
         ("baseline_hit_rates", 5.5),
         ("feature_correlations", 5.5),
+        ("feature_profile", 5.5),
     ],
 )
 def test_features_take_three_shuffles_after_both_tables_are_paired(spark, tables, rows_shuffled, name, copies):
