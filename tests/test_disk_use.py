@@ -1,5 +1,7 @@
 """Shuffle files go as soon as their result is kept elsewhere. All rows are made up for these tests."""
 
+import time
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,10 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from formline.models import solver, sparse_sums
+from formline.plans.model_inputs import design_of
+from formline.sources.scratch import SHUFFLE_CLEANUP_SETTING
+from formline.sources.tables import Tables
+from tests.test_update_costs import FIELD, made_up_rows
 
 
 @pytest.fixture
@@ -49,3 +55,23 @@ def test_lost_shards_are_computed_again_without_the_files_of_their_passes(spark,
 
     monkeypatch.setattr(solver._Passes, "accept", accept_and_lose)
     assert fitted_weights(spark, 14) == expected
+
+
+def test_a_stored_design_leaves_no_shuffled_entries_behind(spark, tmp_path, new_shuffle_files):
+    def are_gone() -> bool:
+        # A shuffle of the entries takes over 20 bytes for each. Files are removed in the background.
+        with suppress(FileNotFoundError):
+            return sum(file.stat().st_size for file in new_shuffle_files()) < 10 * starts
+        return False
+
+    starts, seat = 2000 * FIELD, F.col("row_id") % 200
+    names = {"race": F.expr("string(row_id div 200)"), "driver": seat.cast("string"), "team": F.hex(seat % 100)}
+    for table in ("quali_results", "race_results"):
+        made_up_rows(spark, table, 0, 2000).withColumns(names).write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.sql("SELECT '1' AS raw_name, '0' AS standard_name").write.parquet(f"{tmp_path}/team_aliases.parquet")
+    design, deadline = design_of(Tables(spark, str(tmp_path))), time.monotonic() + 3
+    while not are_gone():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+    assert design.rows.count() == starts
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
