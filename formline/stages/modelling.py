@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formline.models.weights import log_loss
 from formline.operators import picks
@@ -51,7 +52,8 @@ def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry's input vector, as one row per slot that it stores."""
     design = design_of(Tables(spark, tables_dir))
-    assembled = materialize(*with_vector_fields(design.rows, design.width))
+    rows, schema = with_vector_fields(design.rows, design.width)
+    assembled = materialize(rows.select("row_id", "inputs"), StructType([schema["row_id"], schema["inputs"]]))
     vectors = assembled.select("row_id", F.unwrap_udt("inputs").alias("vector"))
     stored = vectors.select("row_id", F.inline(F.arrays_zip("vector.indices", "vector.values")))
     return stored.toDF("row_id", "slot", "value")

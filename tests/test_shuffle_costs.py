@@ -232,3 +232,18 @@ def test_a_first_crawl_shuffles_cells_only_to_choose_and_to_pair_pages(spark, st
 )
 def test_features_take_three_shuffles_after_both_tables_are_paired(spark, tables, rows_shuffled, name, copies):
     assert 0 < rows_shuffled(lambda: materialize(find_queries()[name](spark, tables.folder))) < copies * STARTS
+
+
+def test_the_pairing_shuffles_flat_rows_with_numeric_positions(tables, shuffled_schemas):
+    (schema,) = shuffled_schemas(lambda: timed_entries(tables.quali, tables.race))
+    assert "pos:int" in schema and schema.count("struct<") == 1
+
+
+def test_vectors_are_set_aside_without_a_second_copy_of_their_inputs(spark, tables, monkeypatch):
+    kept = []
+    monkeypatch.setattr(
+        "formline.stages.modelling.materialize",
+        lambda rows, schema: kept.extend(rows.columns) or materialize(rows, schema),
+    )
+    assert find_queries()["assemble_features"](spark, tables.folder).where("slot = 0").count() == STARTS
+    assert kept == ["row_id", "inputs"]
