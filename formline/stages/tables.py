@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.operators.entries import stack_kinds
+from formline.operators.features import first_features, timed_entries
 from formline.operators.ordering import in_batches, with_row_number
 from formline.plans.entries import PREVIEW_ROWS, join_results
-from formline.plans.features import unscaled_features
 from formline.plans.files import append_csv_rows, create_csv_tables, run_file_load, unpack_files
 from formline.rules import KINDS, QUALI, RACE, START_KEY
 from formline.sources.store import Store
@@ -55,4 +55,5 @@ def multi_key_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, tables_dir: str, rows: int = PREVIEW_ROWS["joined"]) -> DataFrame:
     """The first rows of the feature table, in scrape order."""
-    return unscaled_features(Tables(spark, tables_dir)).orderBy("row_id").limit(rows)
+    tables = Tables(spark, tables_dir)
+    return first_features(timed_entries(tables.quali, tables.race), tables.aliases, rows)

@@ -247,3 +247,11 @@ def test_vectors_are_set_aside_without_a_second_copy_of_their_inputs(spark, tabl
     )
     assert find_queries()["assemble_features"](spark, tables.folder).where("slot = 0").count() == STARTS
     assert kept == ["row_id", "inputs"]
+
+
+def test_a_preview_takes_no_lap_times_through_the_history(spark, tables, entries, shuffled_schemas):
+    shown = []
+    schemas = shuffled_schemas(lambda: shown.append(materialize(find_queries()["preview"](spark, tables.folder))))
+    assert not any("best_time" in schema for schema in schemas if "position_race" in schema)
+    expected = entry_features(entries, tables.aliases).orderBy("row_id").limit(50)
+    assert (shown[0].dtypes, shown[0].collect()) == (expected.dtypes, expected.collect())
