@@ -10,6 +10,7 @@ from formline.operators.groups import Groups
 from formline.operators.picks import best_by, hit_rates
 from formline.plans.entries import numbered_entries
 from formline.plans.features import unscaled_features
+from formline.rules import FIRST_TEST_SEASON
 from formline.sources.tables import Tables
 
 FORM_LENGTHS = range(1, 11)
@@ -27,8 +28,7 @@ def baseline_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = {name: F.col(name) for name in ("position_quali", "quali_delta", "recent_form", "team_season_dnf")}
     scores["season_points"] = F.struct(F.col("season_points").isNull(), -F.col("season_points"))
     picks = (
-        unscaled_features(Tables(spark, tables_dir))
-        .where(~is_training())
+        unscaled_features(Tables(spark, tables_dir), since=FIRST_TEST_SEASON)
         .groupBy("race_number")
         .agg(*(best_by(score, "position_race")["position_race"].alias(rule) for rule, score in scores.items()))
         .unpivot("race_number", list(scores), "rule", "position_race")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from formline.catalog import find_queries
 from formline.models.weights import LinearModel
 from formline.operators.encoding import Encoding
-from formline.operators.features import entry_features, timed_entries
+from formline.operators.features import Lookups, entry_features, timed_entries
 from formline.operators.groups import MAX_GROUP_ROWS_SETTING, Groups
 from formline.operators.picks import with_pick_flag
 from formline.plans.entries import run_cleaning, run_validation
@@ -255,3 +255,23 @@ def test_a_preview_takes_no_lap_times_through_the_history(spark, tables, entries
     assert not any("best_time" in schema for schema in schemas if "position_race" in schema)
     expected = entry_features(entries, tables.aliases).orderBy("row_id").limit(50)
     assert (shown[0].dtypes, shown[0].collect()) == (expected.dtypes, expected.collect())
+
+
+@pytest.fixture
+def history_input(spark, tables, monkeypatch):
+    """The entries that a query sends through the shuffles of the history."""
+    sent, features = [], Lookups.features
+    monkeypatch.setattr(Lookups, "features", lambda own, rows, *more: sent.append(rows) or features(own, rows, *more))
+
+    def of(name: str):
+        find_queries()[name](spark, tables.folder)
+        return sent[-1]
+
+    return of
+
+
+def test_baselines_move_only_the_finishes_of_the_training_seasons(tables, entries, history_input):
+    filled = history_input("baseline_hit_rates").agg(*map(F.count, ["position_race", "best_time", "points"])).first()
+    assert filled == (STARTS, STARTS / 2, STARTS / 2)
+    expected = entry_features(entries, tables.aliases).where("season >= 2021").collect()
+    assert sorted(entry_features(entries, tables.aliases, since=2021).collect()) == sorted(expected)
