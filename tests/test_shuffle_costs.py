@@ -275,3 +275,10 @@ def test_baselines_move_only_the_finishes_of_the_training_seasons(tables, entrie
     assert filled == (STARTS, STARTS / 2, STARTS / 2)
     expected = entry_features(entries, tables.aliases).where("season >= 2021").collect()
     assert sorted(entry_features(entries, tables.aliases, since=2021).collect()) == sorted(expected)
+
+
+def test_correlations_move_no_test_entries_through_the_history(tables, entries, history_input):
+    assert history_input("feature_correlations").groupBy("season").count().collect() == [(2020, STARTS / 2)]
+    late_first = entries.withColumn("row_id", -F.col("row_id"))
+    expected = entry_features(late_first, tables.aliases).where("season < 2021").collect()
+    assert sorted(entry_features(late_first, tables.aliases, before=2021).collect()) == sorted(expected)
