@@ -282,3 +282,8 @@ def test_correlations_move_no_test_entries_through_the_history(tables, entries,
     late_first = entries.withColumn("row_id", -F.col("row_id"))
     expected = entry_features(late_first, tables.aliases).where("season < 2021").collect()
     assert sorted(entry_features(late_first, tables.aliases, before=2021).collect()) == sorted(expected)
+
+
+def test_a_profile_takes_no_row_ids_through_the_history(spark, tables, shuffled_schemas):
+    schemas = shuffled_schemas(lambda: find_queries()["feature_profile"](spark, tables.folder))
+    assert ["row_id" in schema for schema in schemas if "position_race" in schema] == [False] * 3
