@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from formline.models import forest as forest_module
 from formline.models.forest import Forest
@@ -58,3 +59,15 @@ def test_importances_do_not_depend_on_how_the_trees_are_divided(table, monkeypat
     monkeypatch.setattr(forest_module, "_SAMPLE_PER_TASK", 2 * forest.train_rows)
     monkeypatch.setattr(forest_module, "_NUMBERS_PER_CALL", 1)
     assert_same_rows(forest.importances(), expected)
+
+
+@pytest.mark.parametrize("rare_name_matters", [False, True])
+def test_large_nodes_add_up_rare_names_only_if_one_might_win(table, monkeypatch, rare_name_matters):
+    outlier = f"position_race + IF(driver_slot IN (5, 6), {1000 * rare_name_matters}, 0)"
+    train, asked = table.withColumn("position_race", F.expr(outlier)), table.limit(0)
+    settings, in_full, find = replace(SETTINGS, trees=2), [], Forest._splits
+    monkeypatch.setattr(forest_module, "_FREQUENT_SHARE", 0.1)
+    monkeypatch.setattr(Forest, "_splits", lambda *args: in_full.append(len(args) == 3) or find(*args))
+    spread = Forest.of(train, asked, replace(settings, task_rows=800)).importances()
+    assert in_full == [False] + [True] * rare_name_matters
+    assert_same_rows(spread, Forest.of(train, asked, settings).importances())
