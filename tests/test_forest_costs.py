@@ -1,6 +1,7 @@
 """What keeps the forest affordable, and that none of it changes a tree."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from formline.models import forest as forest_module
 from formline.models.forest import Forest
 from formline.operators.encoding import NUMERIC_INPUTS, SLOT_COLUMNS
+from formline.plans.diagnostics import forest_growth
 from tests.compare import assert_same_rows
 from tests.test_forest import SETTINGS, draws_of, plain_tree
 
@@ -71,3 +73,17 @@ def test_large_nodes_add_up_rare_names_only_if_one_might_win(table, monkeypatch,
     spread = Forest.of(train, asked, replace(settings, task_rows=800)).importances()
     assert in_full == [False] + [True] * rare_name_matters
     assert_same_rows(spread, Forest.of(train, asked, settings).importances())
+
+
+def test_growth_is_scored_a_few_trees_at_a_time(table, monkeypatch):
+    test = table.withColumn("race_number", F.col("row_id") % 40)
+    scored = Forest.of(table, test, FEW_TREES).growth()[1].toPandas().sort_values("row_id")
+    means = pd.DataFrame(np.cumsum(list(scored.predictions), axis=1) / [1, 2, 3, 4], scored.index)
+    hits = [(scored.position_race[means[tree].groupby(scored.race_number).idxmin()] == 1).sum() for tree in means]
+    errors = (means.sub(scored.position_race, axis=0) ** 2).mean()
+    steps, grow = [], Forest._grow
+    monkeypatch.setattr(forest_module, "_SAMPLE_PER_SUM", 2 * table.count())
+    monkeypatch.setattr(Forest, "_grow", lambda *args: steps.append(args[1]) or grow(*args))
+    found = forest_growth(SimpleNamespace(train=table, test=test), FEW_TREES).toPandas().sort_values("tree_no")
+    assert steps == [[((), [0, 1])], [((), [2, 3])]]
+    assert list(found.hits) == hits and list(found.test_error) == pytest.approx(list(errors))
