@@ -13,6 +13,7 @@ from formline.models import forest as forest_module
 from formline.models.forest import Forest
 from formline.operators.encoding import NUMERIC_INPUTS, SLOT_COLUMNS
 from formline.plans.diagnostics import forest_growth
+from formline.session import in_parallel
 from tests.compare import assert_same_rows
 from tests.test_forest import SETTINGS, draws_of, plain_tree
 
@@ -98,3 +99,11 @@ def test_scores_travel_in_blocks_and_equal_inputs_stay_equal(spark, table, monke
     assert (scores.size() == 4).all() and (scores.nunique() == 1).all()
     predicted = Forest.of(table, table, FEW_TREES).growth()[1].toPandas().sort_values("row_id")
     assert np.allclose(scores.first(), predicted.predictions.map(np.mean))
+
+
+def test_forests_grow_side_by_side_in_a_new_session(spark, rows):
+    session = spark.newSession()
+    table = session.createDataFrame(pa.Table.from_pandas(rows)).coalesce(1)
+    one, other = in_parallel(session, [lambda: Forest.of(table, table, FEW_TREES).scores()] * 2)
+    assert session.catalog.functionExists("formline_models_growtrees")
+    assert_same_rows(one, other)
