@@ -1,5 +1,6 @@
 """What keeps the forest affordable, and that none of it changes a tree."""
 
+import threading
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from formline.models import forest as forest_module
 from formline.models.forest import Forest
 from formline.operators.encoding import NUMERIC_INPUTS, SLOT_COLUMNS
+from formline.plans import training
 from formline.plans.diagnostics import forest_growth
 from formline.session import in_parallel
 from tests.compare import assert_same_rows
@@ -107,3 +109,11 @@ def test_forests_grow_side_by_side_in_a_new_session(spark, rows):
     one, other = in_parallel(session, [lambda: Forest.of(table, table, FEW_TREES).scores()] * 2)
     assert session.catalog.functionExists("formline_models_growtrees")
     assert_same_rows(one, other)
+
+
+def test_the_rescaled_logistic_fit_runs_once_and_beside_the_others(spark, small_tables, monkeypatch):
+    threads = []
+    monkeypatch.setattr(training, "three_models", dict)
+    monkeypatch.setattr(training, "fit_logistic", lambda *_: threads.append(threading.current_thread()))
+    training.rescaled_gap_hit_rates(spark, small_tables)
+    assert len(threads) == 1 and threads[0] is not threading.current_thread()
